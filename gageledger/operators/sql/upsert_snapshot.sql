@@ -1,0 +1,3 @@
+SELECT serial_number, if(action = 'inserted', NULL, id) AS id,
+    * EXCLUDE (serial_number, id, updated_at, action, src_file, src_row)
+FROM snapshot_after_sync
