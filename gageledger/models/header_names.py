@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.functions.text import blank_to_null, trimmed
+from gageledger.operators.checks import mark_keys
 from gageledger.operators.headers import file_headers, filled_cells
 from gageledger.operators.skew import lookup
 from gageledger.runtime import materialize
@@ -22,15 +23,24 @@ def _shape(text: Column) -> Column:
 
 def _clues(rows: DataFrame, names: DataFrame) -> DataFrame:
     """How often each header `name` comes with each `clue` of each kind of `evidence`."""
-    text = trimmed("text")
-    cells = filled_cells(rows).select("src_file", "src_row", "place", text.alias("value"), _shape(text).alias("shape"))
-    from_cells = lookup(cells, names, ["src_file", "place"], spread_by=["src_row"]).unpivot(
-        "name", ["value", "shape"], "evidence", "clue"
+    cells = lookup(filled_cells(rows), names, ["src_file", "place"], spread_by=["src_row"])
+    values = materialize(cells.groupBy("name", trimmed("text").alias("text")).count())
+    recurring = values.groupBy("text").agg(F.sum("count").alias("uses")).where("uses > 1").drop("uses")
+    # A value that occurs once matches nothing, but being unique tells a serial from a master's serial.
+    from_cells = (
+        mark_keys(values, recurring, "recurs", spread_by=["name"])
+        .withColumn("shape", _shape(F.col("text")))
+        .withColumn("value", F.expr("IF(recurs, concat('is ', text), concat('unique like ', shape))"))
+        .unpivot(["name", "count"], ["value", "shape"], "evidence", "clue")
     )
     spelled = F.regexp_replace(F.concat(F.lit(" "), F.lower("name"), F.lit(" ")), r"[^\p{L}\d]+", " ")
     trigrams = F.explode(F.regexp_extract_all(spelled, F.lit("(?=(...))")))
-    from_names = names.select("name").distinct().select("name", F.lit("spelling"), trigrams)
-    return from_cells.union(from_names).groupBy("name", "evidence", F.xxhash64("evidence", "clue").alias("clue")).count()
+    from_names = names.select("name").distinct().select("name", F.lit(1), F.lit("spelling"), trigrams)
+    return (
+        from_cells.union(from_names)
+        .groupBy("name", "evidence", F.xxhash64("evidence", "clue").alias("clue"))
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def match_unknown_headers(rows: DataFrame) -> DataFrame:

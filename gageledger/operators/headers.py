@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.functions.cells import cell_value
@@ -17,17 +17,21 @@ def file_headers(rows: DataFrame) -> DataFrame:
     Names are trimmed and unnamed columns are left out. A name that is used several times stands
     for its rightmost column; `place` counts from 0.
     """
-    names = F.col("names")
-    header = F.transform(
-        F.array_distinct(F.array_compact(names)),
-        lambda name: F.struct(
-            name.alias("name"),
-            (F.array_size(names) - F.array_position(F.reverse(names), name)).cast("int").alias("place"),
-            (F.array_size(names) - F.array_size(F.array_remove(names, name))).alias("uses"),
-        ),
-    )
-    named = rows.where("src_row = 1").withColumn("names", F.transform("cells.text", blank_to_null))
-    return named.select("src_file", header.alias("header"))
+
+    def describe(names: Column) -> Column:
+        size = F.array_size(names)
+        return F.transform(
+            F.array_distinct(F.array_compact(names)),
+            lambda name: F.struct(
+                name.alias("name"),
+                (size - F.array_position(F.reverse(names), name)).cast("int").alias("place"),
+                (size - F.array_size(F.array_remove(names, name))).alias("uses"),
+            ),
+        )
+
+    # As a lambda's argument the names are trimmed once, even if Catalyst copies this into a filter.
+    header = F.transform(F.array(F.transform("cells.text", blank_to_null)), describe)[0]
+    return rows.where("src_row = 1").select("src_file", header.alias("header"))
 
 
 def filled_rows(rows: DataFrame) -> DataFrame:

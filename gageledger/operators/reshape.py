@@ -18,7 +18,7 @@ def unpivot_readings(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*ids, stacked).where("value IS NOT NULL")
 
 
-def pivot_readings(measurements: DataFrame, **totals: Column) -> DataFrame:
+def pivot_readings(measurements: DataFrame, /, **totals: Column) -> DataFrame:
     """One row per `calibration_id` with a1 to c3, the greatest value where there are several.
 
     Conditional aggregates need one shuffle, where `pivot` takes two.

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame
 from gageledger.plans.normalized import import_payloads, import_sheet_rows
 from gageledger.plans.summary import write_summary
 from gageledger.reports.summary import calibration_summary, create_summary_view
-from gageledger.schemas import NORMALIZED, SNAPSHOT, SUMMARY, Table
+from gageledger.schemas import NORMALIZED, STORED_TABLES, SUMMARY, Table
 from gageledger.store import Counts, Load, Store
 
-STORED_TABLES = (*NORMALIZED, SNAPSHOT)
-
 
 def create_tables(load: Load, *tables: Table) -> None:
     """Drop the tables, children first, and create them empty. Their ids start again from 1."""

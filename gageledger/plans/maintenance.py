@@ -19,6 +19,7 @@ from gageledger.schemas import (
     MERGED_GAGES,
     REMOVED_COPIES,
     SNAPSHOT,
+    TABLES,
     Table,
 )
 from gageledger.store import Counts, Load
@@ -123,9 +124,9 @@ def migrate_snapshot(load: Load) -> Counts:
     return count_rows(news, gages_added=F.col("new_gage"), calibrations_added=F.col("new_day"))
 
 
-def compact(load: Load, *tables: Table) -> None:
-    """Rewrite tables that many loads have added to as one folder of evenly sized files."""
-    for table in tables:
-        files = load.files(table)
-        if len(files.folders) + len(files.patches) > 1:
-            load.replace(table, load.read(table, lineage=True).hint("rebalance"))
+def compact(load: Load) -> Counts:
+    """Rewrite each table that several loads have added to as one folder of evenly sized files."""
+    scattered = [TABLES[name] for name, files in load.tables.items() if len(files.folders + files.patches) > 1]
+    for table in scattered:
+        load.replace(table, load.read(table, lineage=True).hint("rebalance"))
+    return {"tables": len(scattered)}

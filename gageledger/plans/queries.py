@@ -30,6 +30,7 @@ from gageledger.schemas import (
     SHEET_ROWS,
     SNAPSHOT,
     SNAPSHOT_COLUMNS,
+    STORED_TABLES,
     SUMMARY,
     SUMMARY_CHANGES,
     SUMMARY_COLUMNS,
@@ -204,12 +205,12 @@ def reset_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Reset a written copy of the stored tables and their view; return the row counts on either side."""
 
     def copy_tables(load: Load) -> None:
-        for table in lifecycle.STORED_TABLES:
+        for table in STORED_TABLES:
             load.replace(table, read_table(spark, dataset, table))
 
     def sizes(count_name: str) -> DataFrame:
         version = store.current()
-        relations = {table.name: version.read(table) for table in lifecycle.STORED_TABLES}
+        relations = {table.name: version.read(table) for table in STORED_TABLES}
         relations[SUMMARY.name] = spark.table(SUMMARY.name)
         counted = (
             rows.selectExpr(

@@ -147,6 +147,8 @@ SNAPSHOT = Table(
 SUMMARY = Table("calibration_summary", struct_of(calibration_id=LONG, gage_id=LONG, **_stored(SUMMARY_COLUMNS)))
 
 NORMALIZED = (GAGES, CALIBRATIONS, MEASUREMENTS)
+STORED_TABLES = (*NORMALIZED, SNAPSHOT)
+INPUT_TABLES = (SHEET_ROWS, WORKBOOKS, HEADED_ROWS, PAYLOADS, TRIAL_RECORDS, MEASUREMENT_EDITS, DELETE_REQUESTS)
 # Child table -> (its column that holds the parent's id, the parent table).
 PARENTS = {CALIBRATIONS.name: ("gage_id", GAGES), MEASUREMENTS.name: ("calibration_id", CALIBRATIONS)}
 
@@ -199,3 +201,5 @@ MASTER_ALERTS = Table(
         **_POSITION, serial_number=TEXT, date_calibrated=DATE, master_serial=TEXT, master_date=DATE, alert=TEXT
     ),
 )
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

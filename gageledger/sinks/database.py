@@ -40,8 +40,8 @@ class DatabaseUnreachable(ConnectionError):
     """No connection could be made. Nothing has been written."""
 
 
-def quoted(names: Iterable[str], alias: str = "") -> str:
-    return ", ".join(f'{alias}"{name}"' for name in names)
+def _quoted(names: Iterable[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)
 
 
 @dataclass(frozen=True)
@@ -120,11 +120,11 @@ class Database:
                 (text,) = (name for name in unique if table.schema[name].dataType == TEXT)
                 parts.append(f'"key_length" INT GENERATED ALWAYS AS (LENGTH("{text}"))')
                 unique.append("key_length")
-            parts.append(f"UNIQUE ({quoted(unique)})")
+            parts.append(f"UNIQUE ({_quoted(unique)})")
         if table.name in PARENTS:
             column, parent = PARENTS[table.name]
             parts.append(f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ("id") ON DELETE CASCADE')
-        names = quoted(table.columns)
+        names = _quoted(table.columns)
         return [
             f"CREATE TABLE {table.name} ({', '.join(parts)})",
             f"INSERT INTO {table.name} ({names}) SELECT {names} FROM {staged}",
@@ -132,13 +132,23 @@ class Database:
 
     def merge(self, table: Table, staged: str, key: str, columns: Sequence[str]) -> None:
         """Upsert the `columns` of staged rows by a text `key`. The database numbers the new rows."""
-        updates = ", ".join(f'"{name}" = s."{name}"' for name in columns if name != key)
-        self.execute(
-            f"MERGE INTO {table.name} t USING {staged} s "
-            f'ON t."{key}" = s."{key}" AND LENGTH(t."{key}") = LENGTH(s."{key}") '
-            f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({quoted(columns)}) VALUES ({quoted(columns, 's.')})"
-        )
+        names, values = _quoted(columns), _quoted(columns, "s.")
+        same_key = f't."{key}" = s."{key}" AND LENGTH(t."{key}") = LENGTH(s."{key}")'
+        if self._is_derby:
+            # Derby's MERGE fails on long texts, so the matched rows are replaced under their own ids.
+            matched = f'SELECT t."id", {values} FROM {staged} s JOIN {table.name} t ON {same_key}'
+            update = [
+                f"CREATE TABLE {staged}_matched AS {matched} WITH NO DATA",
+                f"INSERT INTO {staged}_matched {matched}",
+                f'DELETE FROM {table.name} WHERE "id" IN (SELECT "id" FROM {staged}_matched)',
+                f'INSERT INTO {table.name} ("id", {names}) SELECT * FROM {staged}_matched',
+                f"DROP TABLE {staged}_matched",
+            ]
+        else:
+            settings = ", ".join(f'"{name}" = s."{name}"' for name in columns if name != key)
+            update = [f"MERGE INTO {table.name} t USING {staged} s ON {same_key} WHEN MATCHED THEN UPDATE SET {settings}"]
+        unmatched = f'SELECT {values} FROM {staged} s LEFT JOIN {table.name} t ON {same_key} WHERE t."id" IS NULL'
+        self.execute(*update, f"INSERT INTO {table.name} ({names}) {unmatched}")
 
     @property
     def _is_derby(self) -> bool:

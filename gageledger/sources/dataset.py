@@ -1,28 +1,32 @@
-"""A dataset is a folder that holds one Parquet table per name, as `<name>.parquet`."""
+"""A dataset is a folder with one Parquet table per name, as `<name>.parquet`, or the root of a store."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gageledger.runtime import spread, work_folder
-from gageledger.schemas import INPUT_ORDER, SHEET_ROWS, TRIAL_RECORDS, WORKBOOKS, Table
+from gageledger.schemas import INPUT_ORDER, INPUT_TABLES, SHEET_ROWS, STORED_TABLES, TRIAL_RECORDS, WORKBOOKS, Table
 from gageledger.sources.landing import Landing
-from gageledger.store import Store, adopt_tables
+from gageledger.store import Store, TableFiles, Version, adopt_tables
 
 # Loads into a working store are stamped with a fixed time, which keeps their results repeatable.
 LOAD_TIME = datetime(2027, 1, 1)
 
 
-def table_path(dataset: str, table: Table) -> str:
-    return f"{dataset}/{table.name}.parquet"
+def open_dataset(spark: SparkSession, dataset: str) -> Version:
+    """The tables of the store in the folder, if there is one, and the plain tables beside them."""
+    version = Store(spark, dataset).current()
+    plain = {table.name: TableFiles([f"{table.name}.parquet"]) for table in (*INPUT_TABLES, *STORED_TABLES)}
+    return replace(version, tables=plain | version.tables)
 
 
 def read_table(spark: SparkSession, dataset: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table_path(dataset, table))
+    return open_dataset(spark, dataset).read(table)
 
 
 def read_tables(spark: SparkSession, dataset: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, dataset, table) for table in tables]
+    return list(map(open_dataset(spark, dataset).read, tables))
 
 
 def read_sheet_rows(spark: SparkSession, dataset: str) -> DataFrame:
@@ -39,7 +43,7 @@ def working_store(spark: SparkSession, dataset: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts out as the dataset's `tables` and never changes them."""
     store = Store(spark, work_folder(spark, "store"))
     if tables:
-        store.run(adopt_tables, {table: table_path(dataset, table) for table in tables})
+        store.run(adopt_tables, open_dataset(spark, dataset), *tables)
     return store
 
 

@@ -84,7 +84,7 @@ class Landing:
             raise ValueError("Restore into an escaped landing area, so that no path can lead out of it.")
         filesystem.make_folder(self.spark, self.root)
         files = spread(archive.select("src_file", "content"), "src_file")
-        files.foreachPartition(partial(_write, self._uri))
+        files.mapInArrow(partial(_write, self._uri), "src_file string").count()
 
     @property
     def _uri(self) -> str:
@@ -129,10 +129,12 @@ def _read(uri: str, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(files)
 
 
-def _write(uri: str, files: Iterator[tuple[str, bytes]]) -> None:
+def _write(uri: str, batches: Batches) -> Batches:
     system, root = fs.FileSystem.from_uri(uri)
-    for src_file, content in files:
-        path = f"{root}/{_escape(src_file)}"
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+    for batch in batches:
+        for src_file, content in zip(batch["src_file"], batch["content"]):
+            path = f"{root}/{_escape(src_file.as_py())}"
+            system.create_dir(path.rpartition("/")[0])
+            with system.open_output_stream(path, compression=None) as stream:
+                stream.write(content.as_buffer())
+        yield batch.select(["src_file"])

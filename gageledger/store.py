@@ -7,7 +7,7 @@ a finished load is recognized when it is started again. Nothing is overwritten o
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import reduce
@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gageledger import filesystem
 from gageledger.functions.dates import timestamp_literal
@@ -57,23 +58,26 @@ class Version:
     def read(self, table: Table, lineage: bool = False) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
         files = self.files(table)
-        rows = self._scan(table, *files.folders)
-        if files.patches:
-            patches = (self._scan(table, path).withColumn("_age", F.lit(n)) for n, path in enumerate(files.patches))
-            changed = reduce(DataFrame.unionByName, patches)
-            if len(files.patches) > 1:
-                changed = last_per_key(changed, ["id"], ["_age"])
-            rows = overlay(rows, changed.drop("_age"))
-        return rows if lineage else rows.select(*table.columns)
+        schema = table.schema_with_lineage if lineage else table.schema
+        rows = self._scan(schema, *files.folders)
+        if not files.patches:
+            return rows
+        patches = [self._scan(schema, folder).withColumn("_turn", F.lit(n)) for n, folder in enumerate(files.patches)]
+        changed = reduce(DataFrame.union, patches)
+        if len(patches) > 1:
+            changed = last_per_key(changed, ["id"], ["_turn"])
+        return overlay(rows, changed.drop("_turn"))
 
     def added_since(self, earlier: "Version", table: Table) -> DataFrame:
         """The rows, with lineage, whose ids were given out after an earlier version."""
         return self.read(table, lineage=True).where(F.col("id") > earlier.files(table).last_id)
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        # The store's own folders are relative to its root; adopted ones are full URIs.
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema_with_lineage).parquet(*paths)
+    def locate(self, folder: str) -> str:
+        """The store's own folders are listed relative to its root, adopted ones as full URIs."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
 
 @dataclass
@@ -98,13 +102,13 @@ class Load(Version):
         """Add rows to a table, and return them as written."""
         folder = self._write(table, rows)
         self._update(table, folders=[*self.files(table).folders, folder])
-        return self._scan(table, folder)
+        return self._scan(table.schema_with_lineage, folder)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return them as written."""
         folder = self._write(table, rows)
         self._update(table, folders=[folder], patches=[])
-        return self._scan(table, folder)
+        return self._scan(table.schema_with_lineage, folder)
 
     def put(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace or add rows by id, and return them as written."""
@@ -112,7 +116,7 @@ class Load(Version):
         self._update(table, patches=[*self.files(table).patches, folder])
         if not self.streaming or len(self.files(table).patches) > MAX_PATCHES:
             self.replace(table, self.read(table, lineage=True))
-        return self._scan(table, folder)
+        return self._scan(table.schema_with_lineage, folder)
 
     def drop(self, table: Table) -> None:
         """Take a table out of the store. Earlier versions can still read its files."""
@@ -197,19 +201,24 @@ class Store:
         return number
 
 
-def adopt_tables(load: Load, locations: Mapping[Table, str]) -> None:
-    """Make existing Parquet tables part of a store. Their files are neither copied nor changed.
+def adopt_tables(load: Load, source: Version, *tables: Table) -> None:
+    """Make tables that lie elsewhere part of a store. Their files are neither copied nor changed.
 
     New ids start above every id that is stored or pointed to, so that no orphan gains a parent.
     """
+
+    def uris(folders: list[str]) -> list[str]:
+        return [filesystem.qualified(load.spark, source.locate(folder)) for folder in folders]
+
     used = []
-    for table, location in locations.items():
-        load.tables[table.name] = TableFiles([filesystem.qualified(load.spark, location)])
-        rows = load.read(table)
-        used.append(rows.select(F.lit(table.name).alias("owner"), "id"))
+    for table in tables:
+        rows = source.read(table)
+        used.append(rows.selectExpr(f"'{table.name}' AS owner", "id"))
         if table.name in PARENTS:
             column, parent = PARENTS[table.name]
-            used.append(rows.select(F.lit(parent.name), column))
+            used.append(rows.selectExpr(f"'{parent.name}'", column))
     highest = dict(reduce(DataFrame.union, used).groupBy("owner").max("id").collect())
-    for table in locations:
-        load.reserve_ids(table, max(highest.get(table.name) or 0, 0))
+    for table in tables:
+        files = source.files(table)
+        last_id = max(highest.get(table.name) or 0, files.last_id)
+        load.tables[table.name] = TableFiles(uris(files.folders), uris(files.patches), last_id)

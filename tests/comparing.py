@@ -6,31 +6,24 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
+import pytest
 
-from gageledger import schemas
-from gageledger.sources.dataset import table_path
+from gageledger.schemas import INPUT_TABLES, STORED_TABLES
 
-DATASET_TABLES = (
-    schemas.SHEET_ROWS,
-    schemas.WORKBOOKS,
-    schemas.HEADED_ROWS,
-    schemas.PAYLOADS,
-    schemas.TRIAL_RECORDS,
-    schemas.MEASUREMENT_EDITS,
-    schemas.DELETE_REQUESTS,
-    *schemas.NORMALIZED,
-    schemas.SNAPSHOT,
-)
+
+def on_both_datasets(query: str):
+    """Run a test of one query on the sample dataset and on the odd one."""
+    return pytest.mark.parametrize(("query", "dataset"), [(query, "sample"), (query, "odd")])
 
 
 def run_sql(dataset: str, sql: str, **replacements: pa.Table) -> pa.Table:
     """Run SQL over a dataset's tables, some of which may be replaced."""
     with duckdb.connect() as connection:
-        for table in DATASET_TABLES:
+        for table in (*INPUT_TABLES, *STORED_TABLES):
             if table.name in replacements:
                 connection.register(table.name, replacements[table.name])
             else:
-                connection.read_parquet(table_path(dataset, table)).create_view(table.name)
+                connection.read_parquet(f"{dataset}/{table.name}.parquet").create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
