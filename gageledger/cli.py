@@ -104,7 +104,7 @@ def _database(spark: SparkSession) -> Database:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the normalized tables into the configured database."""
     tables = map(Store(spark, args.store).current().read, schemas.NORMALIZED)
-    publish.publish_store(_database(spark), *tables, args.held_back).show(truncate=False)
+    publish.publish_store(_database(spark), *tables, args.held_back, refresh=args.refresh).show(truncate=False)
 
 
 def _publish_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "dataset", "store")
     add("preview", _preview, "landing", "output")
     add("export", _export, "store", "output")
-    add("publish", _publish, "store", "held_back")
+    copy = add("publish", _publish, "store", "held_back")
+    copy.add_argument("--refresh", action="store_true", help="make an earlier copy equal to the store again")
     add("publish-snapshot", _publish_snapshot, "store")
     add("sync-database", _sync_database, "rows", "rejects")
     stream = add("stream", _stream, "folder", "store", names=_STREAMS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gageledger.functions.text import ColumnOrName, trimmed
+from gageledger.functions.text import ColumnOrName, is_ascii, trimmed
 from gageledger.schemas import READING
 
 PLAIN_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -18,11 +18,13 @@ def reading(text: Column) -> Column:
     double, because rescaling `1e-999999999` exactly would stall the task.
     """
     clean = trimmed(text)
-    return (
-        F.when(text.rlike(r"\A[-.0-9]++\z"), text.try_cast(READING))
-        .when(clean.rlike(rf"\A{PLAIN_DECIMAL}(?:[eE][+-]?0*\d)?\z"), clean.try_cast(READING))
+    checked = (
+        F.when(clean.rlike(rf"\A{PLAIN_DECIMAL}(?:[eE][+-]?0*\d)?\z"), clean.try_cast(READING))
         .when(clean.rlike(rf"\A{PLAIN_DECIMAL}[eE][+-]?\d+\z"), clean.try_cast("double").try_cast(READING))
     )
+    # Most readings are bare digits, which need no pattern: nothing else casts once `e0` is appended.
+    looks_bare = text.between("+", ":") & ~text.contains("e") & is_ascii(text)
+    return F.coalesce(F.when(looks_bare, F.concat(text, F.lit("e0")).try_cast(READING)), checked)
 
 
 def reading_or_zero(text: Column) -> Column:

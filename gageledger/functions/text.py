@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Unicode white space and the separators U+001C to U+001F. The last of them is U+3000.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_ASCII_WHITESPACE = "".join(filter(str.isascii, _WHITESPACE))
+
+
+def is_ascii(text: ColumnOrName) -> Column:
+    return F.octet_length(text) == F.char_length(text)
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    """Text without white space at either end. Null stays null and blank becomes ''."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    """Text without white space at either end. Null stays null and blank becomes ''.
+
+    Trimming costs in proportion to the characters to look for, so ASCII text gets the short list.
+    """
+    return F.btrim(text, F.when(is_ascii(text), _ASCII_WHITESPACE).otherwise(_WHITESPACE))
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -36,7 +44,8 @@ def exceeds(text: ColumnOrName, limit: int) -> Column:
 
     The byte length is known without reading the text, so nearly all values skip the trim.
     """
-    return F.isnotnull(text) & (F.octet_length(text) > limit) & (F.char_length(trimmed(text)) > limit)
+    length = F.char_length(F.btrim(text, F.lit(_WHITESPACE)))
+    return F.isnotnull(text) & (F.octet_length(text) > limit) & (length > limit)
 
 
 def ascii_upper(text: ColumnOrName) -> Column:

@@ -44,10 +44,11 @@ def infer_gage_type(gages: DataFrame) -> DataFrame:
 
     # One imagined dissenter keeps a tiny group from looking certain.
     confidence = "(count - INT(label <=> given_type)) / (voters - INT(given_type IS NOT NULL) + 1)"
-    options = lookup(members, ballots, ["group"], "left", spread_by=["gage_id"]).withColumn("confidence", F.expr(confidence))
+    options = lookup(members, ballots, ["group"], "left", spread_by=["gage_id"])
     best = F.max(F.when(F.col("confidence") > 0, F.struct("confidence", "label"))).alias("best")
     return (
-        options.groupBy("gage_id", "given_type")
+        options.withColumn("confidence", F.expr(confidence))
+        .groupBy("gage_id", "given_type")
         .agg(best)
         .selectExpr("gage_id", "given_type", "best.label AS predicted_type", "best.confidence")
     )

@@ -85,8 +85,8 @@ def repair_headers(rows: DataFrame, matches: DataFrame, least_confidence: float
 
     Of several headers of a file with the same target, only the most confident is renamed.
     """
-    confident = matches.where(F.col("confidence") >= least_confidence).selectExpr("header AS name", "target", "confidence")
-    names = file_headers(rows).select("src_file", F.col("header.name").alias("names"), F.explode("header.name").alias("name"))
+    confident = matches.selectExpr("header AS name", "target", "confidence").where(f"confidence >= {least_confidence}")
+    names = file_headers(rows).selectExpr("src_file", "header.name AS names", "explode(header.name) AS name")
     renames = (
         lookup(names, confident, ["name"], spread_by=["src_file"])
         .where("NOT array_contains(names, target)")

@@ -111,7 +111,8 @@ def score_unusual_calibrations(
         .when(other >= _GROSS_FACTOR * normal["other"], "wrong_unit")
         .otherwise("damage")
     )
-    scored = judged.withColumn("norm", F.expr(f"IF(model_norm.peers >= {_LEAST_PEERS}, model_norm, class_norm)")).select(
+    best_known = F.expr(f"IF(model_norm.peers >= {_LEAST_PEERS}, model_norm, class_norm)")
+    scored = judged.withColumn("norm", best_known).select(
         "calibration_id", "gage_id", "serial_number", "model_number", "date_calibrated", "worst_deviation",
         median.alias("normal_deviation"), score.alias("score"), suspicion.alias("suspicion"),
     )

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gageledger.models import bias, gage_types, header_names, notes, profiles, wear
-from gageledger.schemas import CALIBRATIONS, GAGES, HEADED_ROWS, NORMALIZED
-from gageledger.sources.dataset import read_table, read_tables
+from gageledger.plans.headers import import_by_header
+from gageledger.runtime import materialize
+from gageledger.schemas import BATCH_LOG, CALIBRATIONS, GAGES, HEADED_ROWS, NORMALIZED, SNAPSHOT
+from gageledger.sources.dataset import LOAD_TIME, read_table, read_tables, working_store
 
 # The last year of the stored history is held out to test the forecasts on.
 CUTOFF = date(2025, 1, 1)
@@ -55,3 +57,12 @@ def group_failure_notes(spark: SparkSession, dataset: str) -> DataFrame:
 def match_unknown_headers(spark: SparkSession, dataset: str) -> DataFrame:
     """The column of the flat table that each unknown sheet header most likely means."""
     return header_names.match_unknown_headers(read_table(spark, dataset, HEADED_ROWS))
+
+
+def import_repaired_headers(spark: SparkSession, dataset: str) -> DataFrame:
+    """Rename the unknown headers that can be matched, insert the sheets, and return each batch's outcome."""
+    rows = read_table(spark, dataset, HEADED_ROWS)
+    repaired = materialize(header_names.repair_headers(rows, header_names.match_unknown_headers(rows)))
+    store = working_store(spark, dataset, SNAPSHOT)
+    store.run(import_by_header, repaired, load_time=LOAD_TIME)
+    return store.current().read(BATCH_LOG)

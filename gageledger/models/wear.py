@@ -96,7 +96,8 @@ def forecast_deviation(gages: DataFrame, calibrations: DataFrame, measurements:
     is_past = F.col("date_calibrated") < cutoff
     training, later = examples.where(is_past), examples.where(~is_past)
     if training.where("label != 0 AND usual_deviation != 0").count() > len(terms):
-        later = LinearRegression(regParam=1e-3, solver="normal", predictionCol="forecast").fit(training).transform(later)
+        model = LinearRegression(regParam=1e-3, solver="normal", predictionCol="forecast").fit(training)
+        later = model.transform(later)
     else:
         later = later.withColumn("forecast", expected_deviation())
     predictions = later.selectExpr("calibration_id", "gage_id", "deviation AS actual", "forecast")

@@ -14,7 +14,7 @@ Rules = Mapping[str, Column]
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def first_broken(rules: Rules) -> Column:

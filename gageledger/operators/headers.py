@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gageledger.functions.cells import cell_value
 from gageledger.functions.text import blank_to_null, is_filled
 from gageledger.operators.skew import lookup
+from gageledger.runtime import spread
 from gageledger.schemas import INPUT_ORDER
 
 
@@ -48,7 +49,7 @@ def filled_cells(rows: DataFrame) -> DataFrame:
 def headed_records(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """The filled rows of files that name a column, each with its file's columns of `headers`."""
     named = headers.where(F.array_size("header") > 0)
-    return lookup(filled_rows(rows), named, ["src_file"], spread_by=["src_row"])
+    return lookup(spread(filled_rows(rows), *INPUT_ORDER), named, ["src_file"], spread_by=["src_row"])
 
 
 def record_fields(rows: DataFrame) -> DataFrame:
@@ -63,17 +64,16 @@ def select_by_header(rows: DataFrame, columns: Sequence[str], defaults: Mapping[
     A column that a file omits takes its default or null; an empty cell is null either way. Names
     are resolved to places once per file, so each row only indexes into its cells.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: F.try_element_at("place_of", name))
-    headers = (
-        file_headers(rows)
-        .withColumn("place_of", F.map_from_arrays("header.name", "header.place"))
-        .withColumn("places", places)
+    listed = ", ".join(f"'{name}'" for name in columns)
+    headers = file_headers(rows).selectExpr(
+        "*", f"transform(array({listed}), name -> get(filter(header, h -> h.name = name), 0).place) AS places"
     )
     picked = headed_records(rows, headers).withColumn("picked", F.expr("transform(places, p -> get(cells, p))"))
     values = {name: F.get("values", index) for index, name in enumerate(columns)}
-    for name, default in defaults.items():
-        values[name] = F.when(F.get("places", columns.index(name)).isNull(), default).otherwise(values[name])
-    kinds = F.struct(*(F.get("picked.kind", index).alias(name) for index, name in enumerate(columns)))
+    for name in defaults.keys() & values.keys():
+        is_omitted = F.get("places", columns.index(name)).isNull()
+        values[name] = F.when(is_omitted, defaults[name]).otherwise(values[name])
+    kinds = F.struct(*(F.expr(f"picked[{index}].kind AS {name}") for index, name in enumerate(columns)))
     return picked.withColumn("values", F.transform("picked", cell_value)).select(
         *INPUT_ORDER, *(value.alias(name) for name, value in values.items()), kinds.alias("kinds")
     )

@@ -104,7 +104,7 @@ class Timeline:
         ordinary = self.ordinary.withColumns(columns(self._by_key))
         if self.blocks is None:
             return replace(self, ordinary=ordinary)
-        placed = self.blocks.withColumns({
+        placed = self._dealt_out(self.blocks).withColumns({
             "_opens": F.row_number().over(self._by_block) <= reach,
             "_closes": F.lead("_block", reach).over(self._by_block).isNull(),
         })
@@ -136,12 +136,17 @@ class Timeline:
         )
         # Blocks are ranges, so there are at most two carries per shuffle partition to broadcast.
         carried = (
-            blocks.withColumn(name, over_earlier(value, self._by_block))
+            self._dealt_out(blocks)
+            .withColumn(name, over_earlier(value, self._by_block))
             .join(F.broadcast(carries), ["_key", "_block"])
             .withColumn(name, combine(F.col(name), F.col("_carry")))
         )
         return replace(self, ordinary=ordinary, blocks=carried.drop("_key", "_carry"))
 
+    def _dealt_out(self, blocks: DataFrame) -> DataFrame:
+        # Sorted rows of one key compress so well that adaptive execution would put the blocks together again.
+        return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "_block")
+
     @property
     def _by_key(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)

@@ -118,7 +118,8 @@ def check_required(spark: SparkSession, dataset: str) -> DataFrame:
 
 def check_lengths(spark: SparkSession, dataset: str) -> DataFrame:
     """The found sheet rows with text beyond a column's limit, and the names of those columns."""
-    return sheets.snapshot_rejects(read_table(spark, dataset, SHEET_ROWS)).select(*INPUT_ORDER, "serial_number", "errors")
+    refused = sheets.snapshot_rejects(read_table(spark, dataset, SHEET_ROWS))
+    return refused.select(*INPUT_ORDER, "serial_number", "errors")
 
 
 def split_rows(spark: SparkSession, dataset: str) -> DataFrame:
@@ -166,7 +167,8 @@ def _merged(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 def resolve_parent_keys(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored gage that each found sheet row belongs to; null where its serial is new."""
-    rows = sheets.judge_rows(read_table(spark, dataset, SHEET_ROWS)).where("found").select(*INPUT_ORDER, "serial_number")
+    judged = sheets.judge_rows(read_table(spark, dataset, SHEET_ROWS))
+    rows = judged.where("found").select(*INPUT_ORDER, "serial_number")
     ids = merge.gage_ids(read_table(spark, dataset, GAGES))
     return lookup(rows, ids, ["serial_number"], "left", spread_by=INPUT_ORDER).select(*rows.columns, "gage_id")
 

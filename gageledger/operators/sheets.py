@@ -102,8 +102,11 @@ def snapshot_valid(rows: DataFrame) -> DataFrame:
 
 def snapshot_rejects(rows: DataFrame) -> DataFrame:
     """The raw sheet rows that the flat table refuses. It never looks at dates or readings for that."""
-    refused = judge_rows(rows).where("found AND too_long")
-    return refused.selectExpr(*INPUT_ORDER, "serial_number", "raw_date", "reason", "long_columns AS errors")
+    might_be_long = F.expr(" OR ".join(f"octet_length({name}) > {TEXT_LIMITS[name]}" for name in LIMITED_COLUMNS))
+    refused = where_computed(judge_rows(rows.where(might_be_long & is_found())), F.col("too_long"))
+    return refused.selectExpr(
+        *INPUT_ORDER, "serial_number", "raw_date", "'too_long' AS reason", "long_columns AS errors"
+    )
 
 
 def winning_rows(rows: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS[1:], **totals: Column) -> DataFrame:

@@ -6,7 +6,8 @@ WITH cleaned AS (
     FROM measurement_edits
 ), checked AS (
     SELECT *,
-        coalesce(linked AND length(checkpoint) <= 1 AND reading_number IS NOT NULL AND value IS NOT NULL, false) AS accepted
+        coalesce(linked AND length(checkpoint) <= 1 AND reading_number IS NOT NULL AND value IS NOT NULL, false)
+            AS accepted
     FROM cleaned
 )
 SELECT *,

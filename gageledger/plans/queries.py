@@ -138,7 +138,7 @@ def preview_by_header(spark: SparkSession, dataset: str) -> DataFrame:
 def header_batch_checks(spark: SparkSession, dataset: str) -> DataFrame:
     """Count, for each header-named sheet, the faults that would keep it out of the flat table."""
     rows, stored = read_tables(spark, dataset, HEADED_ROWS, SNAPSHOT)
-    return headers.check_batches(rows, headers.snapshot_records(rows), stored)
+    return headers.check_batches(rows, headers.typed_records(rows), stored)
 
 
 def upsert_measurements(spark: SparkSession, dataset: str) -> DataFrame:
@@ -243,8 +243,8 @@ def resume_stopped_import(spark: SparkSession, dataset: str) -> DataFrame:
     Returns each gage of the final store with its totals, which equal those of one unbroken import.
     """
 
-    def stop_before_measurements(written: Table) -> None:
-        if written is CALIBRATIONS:
+    def stop_after_gages(written: Table) -> None:
+        if written is GAGES:
             raise InterruptedError
 
     rows = read_table(spark, dataset, SHEET_ROWS)
@@ -253,7 +253,7 @@ def resume_stopped_import(spark: SparkSession, dataset: str) -> DataFrame:
     store = working_store(spark, dataset, *NORMALIZED)
     store.run(normalized.import_sheet_rows, loads["first"], load_id="first")
     with suppress(InterruptedError):
-        store.run(normalized.import_sheet_rows, loads["second"], load_id="second", on_write=stop_before_measurements)
+        store.run(normalized.import_sheet_rows, loads["second"], load_id="second", on_write=stop_after_gages)
     log.info("Stopped. Finished loads: %s", list(store.current().loads))
 
     restarted = Store(spark, store.root)

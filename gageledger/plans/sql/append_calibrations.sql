@@ -1,7 +1,8 @@
 SELECT * FROM calibrations
 UNION ALL
 SELECT
-    position + (SELECT greatest(max(id), (SELECT max(calibration_id) FROM calibration_measurements), 0) FROM calibrations),
+    position
+        + (SELECT greatest(max(id), (SELECT max(calibration_id) FROM calibration_measurements), 0) FROM calibrations),
     coalesce(
         g.id,
         min(position) OVER (PARTITION BY serial_number)

@@ -1,5 +1,6 @@
 SELECT src_file, src_row,
-    position + (SELECT greatest(max(id), (SELECT max(calibration_id) FROM calibration_measurements), 0) FROM calibrations)
+    position
+        + (SELECT greatest(max(id), (SELECT max(calibration_id) FROM calibration_measurements), 0) FROM calibrations)
         AS calibration_id,
     coalesce(
         g.id,

@@ -5,7 +5,8 @@ WITH edited AS (
     GROUP BY calibration_id
 ), compared AS (
     SELECT calibration_id, serial_number, [a1, a2, a3, b1, b2, b3, c1, c2, c3] AS was, if(
-        calibration_id IN (SELECT calibration_id FROM delete_requests) OR gage_id IN (SELECT gage_id FROM delete_requests),
+        calibration_id IN (SELECT calibration_id FROM delete_requests)
+            OR gage_id IN (SELECT gage_id FROM delete_requests),
         NULL,
         [
             coalesce(v['A1'], a1), coalesce(v['A2'], a2), coalesce(v['A3'], a3),

@@ -71,7 +71,9 @@ def store_integrity_audit(gages: DataFrame, calibrations: DataFrame, measurement
                 "unknown_calibration": F.isnotnull("calibration_id") & unlinked,
             },
         ),
-        _tally(keys, {"repeated_key": F.expr("calibration_id IS NOT NULL AND rows > 1"), "outside_summary": ~in_summary}),
+        _tally(
+            keys, {"repeated_key": F.expr("calibration_id IS NOT NULL AND rows > 1"), "outside_summary": ~in_summary}
+        ),
         _tally(keys.selectExpr("nulls AS rows", "first_null AS id"), {"null_value": F.col("rows") > 0}),
     )
     return reduce(DataFrame.unionByName, findings)

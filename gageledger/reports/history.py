@@ -82,6 +82,24 @@ def overdue_gages(
     )
 
 
+def upcoming_workload(
+    gages: DataFrame, calibrations: DataFrame, report_date: date, interval_days: int = INTERVAL_DAYS
+) -> DataFrame:
+    """How many gages of each type fall due in each month from `report_date` on.
+
+    Gages that are overdue, stand failed or were never calibrated are due at once, as `backlog`.
+    """
+    today = F.lit(report_date)
+    latest = latest_calibrations(calibrations.where(F.col("date_calibrated") <= today), "status")
+    due_date = F.when(~is_failed("status"), F.date_add("date_calibrated", interval_days))
+    return (
+        gages.withColumnRenamed("id", "gage_id")
+        .join(latest, "gage_id", "left")
+        .groupBy(F.trunc(F.greatest(due_date, today), "month").alias("month_start"), "gage_type")
+        .agg(F.count("*").alias("gages_due"), F.count_if(due_date.isNull() | (due_date < today)).alias("backlog"))
+    )
+
+
 def calibration_intervals(calibrations: DataFrame, interval_days: int = INTERVAL_DAYS) -> DataFrame:
     """Each calibration that has a predecessor, with the days between them and both statuses."""
     timeline = Timeline.of(gage_history(calibrations, "status"), ["gage_id"], HISTORY_ORDER)

@@ -142,6 +142,11 @@ def overdue_gages(spark: SparkSession, dataset: str) -> DataFrame:
     return history.overdue_gages(*read_tables(spark, dataset, GAGES, CALIBRATIONS), REPORT_DATE)
 
 
+def upcoming_workload(spark: SparkSession, dataset: str) -> DataFrame:
+    """The gages of each type that fall due in each coming month, to plan the lab's capacity."""
+    return history.upcoming_workload(*read_tables(spark, dataset, GAGES, CALIBRATIONS), REPORT_DATE)
+
+
 def calibration_intervals(spark: SparkSession, dataset: str) -> DataFrame:
     """For each calibration, the time since the gage's previous one and both statuses."""
     return history.calibration_intervals(read_table(spark, dataset, CALIBRATIONS))
@@ -242,6 +247,11 @@ def traceability_networks(spark: SparkSession, dataset: str) -> DataFrame:
     return traceability.traceability_networks(*read_tables(spark, dataset, GAGES, CALIBRATIONS))
 
 
+def master_accuracy_ratios(spark: SparkSession, dataset: str) -> DataFrame:
+    """How often each master was used on gages that are not four times coarser than itself."""
+    return traceability.master_accuracy_ratios(*read_tables(spark, dataset, GAGES, CALIBRATIONS))
+
+
 def approx_distinct_gages(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimates of how many different gages the sheets cover, per month and to date."""
     return sketches.approx_distinct_gages(read_table(spark, dataset, SHEET_ROWS))

@@ -21,6 +21,7 @@ def approx_distinct_gages(rows: DataFrame) -> DataFrame:
     # The sketch would pass over an empty text, but not over its hash.
     sketch = F.hll_sketch_agg(F.xxhash64(trimmed("serial_number")), _DISTINCT_SKETCH_BITS)
     months = rows.where(is_found()).groupBy(month).agg(F.count("*").alias("found"), sketch.alias("sketch"))
+    # The running union passes over one sketch per month.
     return months.select(
         "month_start",
         "found",

@@ -5,7 +5,8 @@ WITH lives AS (
     GROUP BY g.id, gage_type
 ), steps AS (
     SELECT gage_type, days,
-        (SELECT count(*) FROM lives o WHERE o.gage_type IS NOT DISTINCT FROM l.gage_type AND o.days >= l.days) AS at_risk,
+        (SELECT count(*) FROM lives o WHERE o.gage_type IS NOT DISTINCT FROM l.gage_type AND o.days >= l.days)
+            AS at_risk,
         count(*) AS failures
     FROM lives l
     WHERE failed_on IS NOT NULL

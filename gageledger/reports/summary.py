@@ -62,7 +62,8 @@ def newest_calibrations(
         .limit(page_size)
         .withColumn("position", F.row_number().over(Window.orderBy(_newest_first())))
     )
-    readings = pivot_readings(measurements.join(page.select("calibration_id"), "calibration_id", "left_semi"))
+    ids = F.broadcast(page.select("calibration_id").limit(page_size))
+    readings = pivot_readings(measurements.join(ids, "calibration_id", "left_semi"))
     return (
         page.join(readings, "calibration_id", "left")
         .select("position", "calibration_id", *SUMMARY_COLUMNS)

@@ -12,6 +12,7 @@ from gageledger.operators.merge import gage_ids
 from gageledger.operators.ordered import nearest_entry
 from gageledger.operators.skew import lookup
 from gageledger.reports.history import gage_history, latest_calibrations
+from gageledger.reports.readings import graduated_gages
 from gageledger.runtime import materialize
 from gageledger.schemas import INTERVAL_DAYS, MASTER
 
@@ -113,7 +114,8 @@ def traceability_chains(gages: DataFrame, calibrations: DataFrame) -> DataFrame:
         f"nullif({MASTER}, '') AS outside_serial",
     )
     return lookup(follow_chains(links), tops, ["top"], "left", spread_by=["node"]).selectExpr(
-        "node AS gage_id", "coalesce(ending, 'cycle') AS ending", "top AS top_gage_id", "hops AS depth", "outside_serial"
+        "node AS gage_id", "coalesce(ending, 'cycle') AS ending",
+        "top AS top_gage_id", "hops AS depth", "outside_serial"
     )
 
 
@@ -138,3 +140,23 @@ def traceability_networks(gages: DataFrame, calibrations: DataFrame) -> DataFram
     return lookup(members, sizes, ["network_id"], "left", spread_by=["gage_id"]).selectExpr(
         "gage_id", "network_id", "coalesce(network_size, 1) AS network_size"
     )
+
+
+def master_accuracy_ratios(gages: DataFrame, calibrations: DataFrame, least_ratio: int = 4) -> DataFrame:
+    """Per master, how often it calibrated a gage that is less than `least_ratio` times coarser than itself.
+
+    A master that is hardly finer than the gage cannot vouch for it; four to one is the customary rule.
+    Only pairs in which both graduations are usable count.
+    """
+    pairs = calibrations.groupBy("gage_id", MASTER).agg(F.count("*").alias("uses"))
+    checked = materialize(lookup(pairs, graduated_gages(gages), ["gage_id"], spread_by=[MASTER]))
+    masters = graduated_gages(gages.where("serial_number != ''"), "serial_number").toDF("master_id", "fine", MASTER)
+    return (
+        lookup(checked, masters, [MASTER], spread_by=["gage_id"])
+        .groupBy("master_id", F.col(MASTER).alias("serial_number"))
+        .agg(
+            F.sum("uses").alias("calibrations"),
+            F.expr(f"sum(IF(step < {least_ratio} * fine, uses, 0))").alias("below_ratio"),
+            F.expr("min(DOUBLE(step / fine))").alias("worst_ratio"),
+        )
+    )

@@ -24,6 +24,7 @@ MASTER = "sn_gage_used_to_cal"
 ATTRIBUTES = ("gage_type", "manufacturer", "model_number", "graduation", "procedure", "procedure_number")
 EVENT_FIELDS = (MASTER, "date_calibrated", "calibrated_by", *NOMINALS.values(), "status", "notes")
 MEASUREMENT_KEY = ("calibration_id", "checkpoint", "reading_number")
+TIMESTAMPS = ("created_at", "updated_at")
 # Sheet rows take effect in this order, which decides who wins an upsert.
 INPUT_ORDER = ("src_file", "src_row")
 
@@ -87,16 +88,26 @@ def _stored(names: Iterable[str]) -> dict[str, T.DataType]:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table. Its `lineage` columns say which input set a row and are read only on request."""
+    """A named table with its constraints.
+
+    The `lineage` columns say which input set a row; they are stored with it but read only on request.
+    """
 
     name: str
     schema: T.StructType
+    unique: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     lineage: T.StructType = field(default_factory=T.StructType)
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def data_columns(self) -> list[str]:
+        """The columns that come from the input, as opposed to the id and the load time."""
+        return [name for name in self.columns if name not in ("id", *TIMESTAMPS)]
+
     @property
     def schema_with_lineage(self) -> T.StructType:
         return T.StructType(self.schema.fields + self.lineage.fields)
@@ -129,19 +140,28 @@ DELETE_REQUESTS = Table(
 GAGES = Table(
     "gages",
     struct_of(id=LONG, serial_number=TEXT, **_stored(ATTRIBUTES), created_at=TIME),
+    unique=("serial_number",),
+    required=("serial_number",),
     lineage=struct_of(**_POSITION, seq=LONG, event_number=INT),
 )
 CALIBRATIONS = Table(
     "calibrations",
     struct_of(id=LONG, gage_id=LONG, **_stored(EVENT_FIELDS), created_at=TIME),
+    required=("date_calibrated",),
     lineage=struct_of(**_POSITION, seq=LONG, event_number=INT, repeats=LONG),
 )
 MEASUREMENTS = Table(
-    "calibration_measurements", struct_of(id=LONG, **_KEY, value=READING), lineage=struct_of(edit_id=LONG)
+    "calibration_measurements",
+    struct_of(id=LONG, **_KEY, value=READING),
+    unique=MEASUREMENT_KEY,
+    required=("checkpoint", "reading_number"),
+    lineage=struct_of(edit_id=LONG),
 )
 SNAPSHOT = Table(
     "gage_snapshot",
     struct_of(id=LONG, **_stored(SNAPSHOT_COLUMNS), updated_at=TIME),
+    unique=("serial_number",),
+    required=("serial_number",),
     lineage=struct_of(**_POSITION),
 )
 SUMMARY = Table("calibration_summary", struct_of(calibration_id=LONG, gage_id=LONG, **_stored(SUMMARY_COLUMNS)))

@@ -14,24 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gageledger.runtime import is_single_process
-from gageledger.schemas import MEASUREMENT_KEY, PARENTS, SHEET_STATUS, TEXT, TEXT_LIMITS, TIME, Table
+from gageledger.schemas import PARENTS, SHEET_STATUS, TEXT, TEXT_LIMITS, TIME, TIMESTAMPS, Table
 
 SETTINGS = "spark.gageledger.jdbc"
 
-# The constraints and defaults that the relational tables declare.
-_UNIQUE = {
-    "gages": ("serial_number",),
-    "calibration_measurements": MEASUREMENT_KEY,
-    "gage_snapshot": ("serial_number",),
-}
-_REQUIRED = {
-    "gages": ("serial_number",),
-    "calibrations": ("date_calibrated",),
-    "calibration_measurements": ("checkpoint", "reading_number"),
-    "gage_snapshot": ("serial_number",),
-}
-_DEFAULTS = {"status": f"'{SHEET_STATUS}'", "created_at": "CURRENT_TIMESTAMP", "updated_at": "CURRENT_TIMESTAMP"}
-
 # Derby counts lengths in UTF-16 units, so it gets its widest type and the jobs enforce the limits.
 _DERBY_TEXT = "VARCHAR(32672)"
 
@@ -106,15 +92,18 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {name}")
 
-    def create_from(self, table: Table, staged: str) -> list[str]:
+    def create_statements(self, table: Table, staged: str) -> list[str]:
         """Statements that create a table with its keys and fill it. Later ids follow the staged ones."""
         (last_id,) = self.numbers(f'SELECT MAX("id") FROM {staged}')
         parts = [f'"id" BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {max(last_id, 0) + 1}) PRIMARY KEY']
+        defaults = {"status": f" DEFAULT '{SHEET_STATUS}'"}
+        if not self._is_derby:
+            # Derby cannot MERGE into a table with this default. The jobs never rely on it.
+            defaults |= dict.fromkeys(TIMESTAMPS, " DEFAULT CURRENT_TIMESTAMP")
         for column in table.schema.fields[1:]:
-            required = " NOT NULL" if column.name in _REQUIRED[table.name] else ""
-            default = f" DEFAULT {_DEFAULTS[column.name]}" if column.name in _DEFAULTS else ""
-            parts.append(f'"{column.name}" {self._column_type(column)}{required}{default}')
-        if unique := list(_UNIQUE.get(table.name, ())):
+            required = " NOT NULL" if column.name in table.required else ""
+            parts.append(f'"{column.name}" {self._column_type(column)}{required}{defaults.get(column.name, "")}')
+        if unique := list(table.unique):
             if self._is_derby:
                 # Derby ignores trailing spaces when it compares text; the length tells such keys apart.
                 (text,) = (name for name in unique if table.schema[name].dataType == TEXT)
@@ -130,25 +119,20 @@ class Database:
             f"INSERT INTO {table.name} ({names}) SELECT {names} FROM {staged}",
         ]
 
-    def merge(self, table: Table, staged: str, key: str, columns: Sequence[str]) -> None:
-        """Upsert the `columns` of staged rows by a text `key`. The database numbers the new rows."""
-        names, values = _quoted(columns), _quoted(columns, "s.")
-        same_key = f't."{key}" = s."{key}" AND LENGTH(t."{key}") = LENGTH(s."{key}")'
-        if self._is_derby:
-            # Derby's MERGE fails on long texts, so the matched rows are replaced under their own ids.
-            matched = f'SELECT t."id", {values} FROM {staged} s JOIN {table.name} t ON {same_key}'
-            update = [
-                f"CREATE TABLE {staged}_matched AS {matched} WITH NO DATA",
-                f"INSERT INTO {staged}_matched {matched}",
-                f'DELETE FROM {table.name} WHERE "id" IN (SELECT "id" FROM {staged}_matched)',
-                f'INSERT INTO {table.name} ("id", {names}) SELECT * FROM {staged}_matched',
-                f"DROP TABLE {staged}_matched",
-            ]
-        else:
-            settings = ", ".join(f'"{name}" = s."{name}"' for name in columns if name != key)
-            update = [f"MERGE INTO {table.name} t USING {staged} s ON {same_key} WHEN MATCHED THEN UPDATE SET {settings}"]
-        unmatched = f'SELECT {values} FROM {staged} s LEFT JOIN {table.name} t ON {same_key} WHERE t."id" IS NULL'
-        self.execute(*update, f"INSERT INTO {table.name} ({names}) {unmatched}")
+    def upsert_statements(self, table: Table, staged: str, key: str, columns: Sequence[str]) -> list[str]:
+        """Statements that upsert the `columns` of staged rows by `key`; others keep their value or default."""
+        same_key = f't."{key}" = s."{key}"'
+        if table.schema[key].dataType == TEXT:
+            same_key += f' AND LENGTH(t."{key}") = LENGTH(s."{key}")'
+        # Derby's MERGE needs the casts, and cannot insert into a table with an identity column.
+        settings = ", ".join(
+            f'"{name}" = CAST(s."{name}" AS {self._column_type(table.schema[name])})' for name in columns if name != key
+        )
+        return [
+            f"MERGE INTO {table.name} t USING {staged} s ON {same_key} WHEN MATCHED THEN UPDATE SET {settings}",
+            f"INSERT INTO {table.name} ({_quoted(columns)}) SELECT {_quoted(columns, 's.')} "
+            f'FROM {staged} s LEFT JOIN {table.name} t ON {same_key} WHERE t."id" IS NULL',
+        ]
 
     @property
     def _is_derby(self) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gageledger import filesystem
-from gageledger.runtime import shuffle_partitions, spread
+from gageledger.runtime import spread
 
 # The task functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES = 16 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
+_OPENING_COST_BYTES = 16 * 2**10
 
 
 def folder_of(src_file: str) -> Column:
@@ -55,13 +57,15 @@ class Landing:
         entries = self.spark.sql("SELECT '' AS path, 0L AS size, true AS is_folder")
         entries = entries.mapInArrow(partial(_expand, self._uri, False), schema)
         for recursive in (False, True):
-            entries = entries.repartition(shuffle_partitions(self.spark), "path")
+            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
             entries = entries.mapInArrow(partial(_expand, self._uri, recursive), schema)
         return entries.where("NOT is_folder").select(self._src_file(F.col("path")), "path", "size")
 
     def read(self, files: DataFrame) -> DataFrame:
-        """`src_file` and `content` of the chosen rows of `files()`."""
-        paths = files.select("path").repartition(shuffle_partitions(self.spark), "path")
+        """`src_file` and `content` of chosen rows of `files()`, which should be materialized."""
+        work = files.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+        tasks = max(work // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        paths = files.select("path").repartition(tasks, "path")
         contents = paths.mapInArrow(partial(_read, self._uri), "path string, content binary")
         return contents.select(self._src_file(F.col("path")), "content")
 

@@ -27,7 +27,7 @@ def select_workbooks(spark: SparkSession, dataset: str) -> DataFrame:
 def scan_workbook_cells(spark: SparkSession, dataset: str) -> DataFrame:
     """Every non-empty cell of every readable file in the landing area. The others are listed aside."""
     landing = restored_landing(spark, dataset)
-    parts = materialize(workbooks.decode_sheets(landing.read(landing.files()), or_active=True))
+    parts = materialize(workbooks.decode_sheets(landing.read(materialize(landing.files())), or_active=True))
     unreadable, folder = parts.where("error IS NOT NULL").select("src_file", "error"), work_folder(spark, "unreadable")
     unreadable.write.parquet(folder)
     log.info("%d files are no readable workbooks; they are listed in %s.", unreadable.count(), folder)
@@ -53,18 +53,16 @@ def scan_sheet_header(spark: SparkSession, dataset: str) -> DataFrame:
 
 def scan_sheet_fallback(spark: SparkSession, dataset: str) -> DataFrame:
     """The sheet that the header import reads in each workbook: the input sheet, else the active one."""
-    return _archived_sheets(spark, dataset, or_active=True).where("part = 0 AND error IS NULL").select(
-        "src_file", "sheet_name", (F.col("sheet_name") != workbooks.INPUT_SHEET).alias("fell_back"), "width", "data_rows"
-    )
+    readable = _archived_sheets(spark, dataset, or_active=True).where("part = 0 AND error IS NULL")
+    fell_back = F.col("sheet_name") != workbooks.INPUT_SHEET
+    return readable.select("src_file", "sheet_name", fell_back.alias("fell_back"), "width", "data_rows")
 
 
 def filter_short_rows(spark: SparkSession, dataset: str) -> DataFrame:
     """The data rows of the input sheets that reach as far as the serial's column, with that cell."""
     place = SHEET_LAYOUT.index("serial_number")
-    rows = workbooks.cell_rows(_archived_sheets(spark, dataset)).where("src_row > 1")
-    return rows.where(F.array_size("cells") > place).select(
-        *INPUT_ORDER, F.get("cells", place)["text"].alias("serial_number")
-    )
+    rows = workbooks.cell_rows(_archived_sheets(spark, dataset).where(F.col("width") > place)).where("src_row > 1")
+    return rows.select(*INPUT_ORDER, F.get("cells", place)["text"].alias("serial_number"))
 
 
 def project_positional(spark: SparkSession, dataset: str) -> DataFrame:

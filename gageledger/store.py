@@ -23,7 +23,7 @@ from gageledger.operators.checks import with_defaults
 from gageledger.operators.merge import overlay
 from gageledger.operators.ordered import last_per_key
 from gageledger.runtime import scratch_space
-from gageledger.schemas import PARENTS, Table
+from gageledger.schemas import PARENTS, TIMESTAMPS, Table
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +129,7 @@ class Load(Version):
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex}"
         present = set(rows.columns)
         lineage = [name for name in table.lineage.fieldNames() if name in present]
-        stamps = {name: self.timestamp for name in ("created_at", "updated_at") if name in table.columns}
+        stamps = {name: self.timestamp for name in TIMESTAMPS if name in table.columns}
         with_defaults(rows, stamps).select(*table.columns, *lineage).write.parquet(f"{self.root}/{folder}")
         if self.on_write:
             self.on_write(table)

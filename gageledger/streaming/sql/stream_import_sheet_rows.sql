@@ -1,5 +1,6 @@
 WITH incoming AS (
-    SELECT serial_number, final_attributes, count(*) AS events, sum(list_count(readings)) AS n, max(date_calibrated) AS day
+    SELECT serial_number, final_attributes, count(*) AS events, sum(list_count(readings)) AS n,
+        max(date_calibrated) AS day
     FROM valid_rows
     GROUP BY ALL
 ), known AS (

@@ -17,17 +17,19 @@ from gageledger import schemas
 from gageledger.schemas import ATTRIBUTES, MASTER, NOMINALS, READINGS, SHEET_LAYOUT, SNAPSHOT_COLUMNS, Table
 from tests.xlsx_files import workbook
 
-TEXTS = [None, "", " ", "\t padded ", "​zero width", "é" * 20, "🔧" * 20, 'say "x"\\\n', "x" * 21, "y" * 101]
+TEXTS = [
+    None, "", " ", "\t padded\u00a0", "\u200bzero width", "é" * 20, "🔧" * 20, 'say "x"\\\n', "x" * 21, "y" * 101,
+]
 DATES = [
-    None, "", "2/29/2025", "2/29/2024", "1-2-2026", "2026-1-2", " 03/04/2026　", "6/1/69", "6/1/68", "2/29/00",
+    None, "", "2/29/2025", "2/29/2024", "1-2-2026", "2026-1-2", " 03/04/2026\u3000", "6/1/69", "6/1/68", "2/29/00",
     "1/1/0001", "1/1/0000", "12/31/9999", "1/2-2026", "2026-03-04 08:15:00", "46183", "٣/٤/٢٠٢٦", "13/1/2026",
 ]
 NUMBERS = [
-    None, "", " ", "0", "+1", ".5", "2.", "4E-5", "0.000035", "-0.000015", " -0.1\n", "99999.99999",
+    None, "", " ", "0", "+1", ".5", "2.", "4E-5", "0.000035", "-0.000015", "\u2003-0.1\n", "99999.99999",
     "99999.999995", "100000", "nan", "inf", "1d", "0x1p3", "1_0", "1,5", "-", ".", "1.2.3", "１", "True", "1e-30",
 ]
 STATUSES = ["PASSED", "PASSED", "READY", "FAILED", "failed", "Failed", " FAILED", None, "", "faıled"]
-SERIALS = ["", " ", "g-1", "G1 ", "#G1", "G​2", "Ä1", "ä1", "--", "0"]
+SERIALS = ["", " ", "g-1", "G1 ", "#G1", "G\u200b2", "Ä1", "ä1", "--", "0"]
 
 
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
@@ -177,7 +179,8 @@ class OddData(random.Random):
 
         def register(*serials) -> list[list]:
             header = [" serial_number", None, "notes", "date_calibrated", "notes"]
-            return [header, [" "], *([serial, 1, "lost", self.moment(), self.choice([*TEXTS, 2.0, True])] for serial in serials)]
+            notes = [*TEXTS, 2.0, True]
+            return [header, [" "], *([serial, 1, "lost", self.moment(), self.choice(notes)] for serial in serials)]
 
         template = "calibration_template_v2.xlsx"
         files = {
@@ -211,7 +214,8 @@ class OddData(random.Random):
         def value(name: str | None, number: int, place: int) -> dict | None:
             if name == "serial_number":
                 # Neighbouring files share a serial, so whether one loads depends on the one before.
-                return cell(self.mostly(f"N{number + place}" if place < 2 else f"N{number}-{place}", [None, "G12", "N0"]))
+                serial = f"N{number + place}" if place < 2 else f"N{number}-{place}"
+                return cell(self.mostly(serial, [None, "G12", "N0"]))
             if name == "date_calibrated":
                 return self.mostly(cell(str(self.moment()), "datetime"), [cell(text, None) for text in DATES])
             return cell(self.mostly(f"{name} 1"[:12], TEXTS, 0.1))
@@ -254,7 +258,8 @@ class OddData(random.Random):
         text = json.dumps(sound)
         wrong = [{"gage_type": 5}, {"graduation": {"a": "b"}}, {"history": "x"}, {"history": [3]}, {"checkpoints": []}]
         wrong.append({"history": [entry | {"readings": {"A": [0.1], "B": [], "C": []}}]})
-        broken = [None, "", "null", "{}", "[]", f"[{text}]", text[:-9], f"{text} x", f"{text},{text}", text.replace('"', "'")]
+        broken = [None, "", "null", "{}", "[]", f"[{text}]", text[:-9], f"{text} x", f"{text},{text}"]
+        broken.append(text.replace('"', "'"))
         documents = [self.document() for _ in range(150)] + [sound | change for change in wrong]
         return [*map(json.dumps, documents), *broken, text, f" {text}\n"]
 
@@ -264,8 +269,8 @@ class OddData(random.Random):
         return self.sample(numbered, len(numbered))
 
     def trial_records(self) -> list[dict]:
-        nominals = ["0_5", "0.5", "0.50", ".5", "10", "9_5", "-4", "-5", "-4.5", "-10", "+2", "-0", "0", "0.011", "1_2_3"]
-        nominals += ["", "a", "B", "é", "1e3", " 7", "1.0000000000000000002", "1.0000000000000000001"]
+        nominals = ["0_5", "0.5", "0.50", ".5", "10", "9_5", "-4", "-5", "-4.5", "-10", "+2", "-0", "0", "0.011"]
+        nominals += ["1_2_3", "", "a", "B", "é", "1e3", " 7", "1.0000000000000000002", "1.0000000000000000001"]
 
         def field() -> dict | None:
             name = self.choice(nominals) + self.choice(["_1", "_1", "_2", "_3", "_4", "_1 ", "_1\n", "1"])

@@ -23,7 +23,7 @@ def tables(frame):
     day, key = date(2025, 1, 1), {"checkpoint": "A", "reading_number": 1}
     return (
         frame(GAGES, [{"id": 1, "serial_number": "G", "gage_type": ""}, {"id": 2, "serial_number": "x" * 51}]),
-        frame(CALIBRATIONS, [{"id": n, "gage_id": gage, "date_calibrated": day} for n, gage in enumerate([1, 2, None])]),
+        frame(CALIBRATIONS, [{"id": n, "gage_id": of, "date_calibrated": day} for n, of in enumerate([1, 2, None])]),
         frame(MEASUREMENTS, [{"id": n, "calibration_id": of, **key} for n, of in enumerate([0, 0, 1, None, None])]),
     )
 
@@ -69,7 +69,8 @@ def test_rows_that_a_retried_task_sends_twice_are_staged_once(database, tables,
 
 def test_sync_keeps_ids_stamps_only_written_rows_and_can_be_repeated(database, frame, tmp_path):
     then, now = datetime(2025, 1, 1), datetime(2027, 1, 1)
-    existing = [{"id": n, "serial_number": serial, "notes": "old", "updated_at": then} for n, serial in ((4, "G"), (7, "G "))]
+    old = {"notes": "old", "updated_at": then}
+    existing = [{"id": 4, "serial_number": "G", **old}, {"id": 7, "serial_number": "G ", **old}]
     create_filled(database, {SNAPSHOT: frame(SNAPSHOT, existing)})
     rows = frame(SHEET_ROWS, [sheet_row(2, "G"), sheet_row(3, "H", notes="")])
     for attempt, action in enumerate(["inserted", "updated"]):
@@ -79,3 +80,21 @@ def test_sync_keeps_ids_stamps_only_written_rows_and_can_be_repeated(database, f
             (7, "G ", "old", then, "kept"),
             (8, "H", "", now, action),
         ]
+
+
+def test_a_refresh_makes_the_copy_equal_to_the_store_again(database, frame, tmp_path):
+    def store_of(gages: dict, calibrations: dict, measurements: dict):
+        day, key = date(2025, 1, 1), {"checkpoint": "A", "reading_number": 1}
+        return (
+            frame(GAGES, [{"id": n, "serial_number": sn, "gage_type": kind} for n, (sn, kind) in gages.items()]),
+            frame(CALIBRATIONS, [{"id": n, "gage_id": of, "date_calibrated": day} for n, of in calibrations.items()]),
+            frame(MEASUREMENTS, [{"id": n, "calibration_id": of, **key} for n, of in measurements.items()]),
+        )
+
+    first = store_of({1: ("A", "old"), 2: ("a", None), 3: ("B", None)}, {1: 1, 2: 2, 3: 3}, {1: 1, 2: 2, 3: 3})
+    # Gage 2 is merged into gage 1, which gets another type; gage 3 is deleted and entered anew.
+    second = store_of({1: ("A", None), 4: ("B", "new")}, {1: 1, 2: 1, 4: 4}, {1: 1, 2: 2, 4: 4})
+    publish_store(database, *first, str(tmp_path / "first"))
+    publish_store(database, *second, str(tmp_path / "second"), refresh=True)
+    for table, rows in zip((GAGES, CALIBRATIONS, MEASUREMENTS), second):
+        assert sorted(database.read(table).collect()) == sorted(rows.collect())

@@ -15,7 +15,8 @@ from tests.comparing import on_both_datasets, run_sql
 
 
 def found_rows(dataset: str) -> list[dict]:
-    sql = f"SELECT c.*, received_at FROM ({sql_twin(QUERIES['clean_text'])}) c JOIN sheet_rows USING (src_file, src_row)"
+    cleaned = sql_twin(QUERIES["clean_text"])
+    sql = f"SELECT c.*, received_at FROM ({cleaned}) c JOIN sheet_rows USING (src_file, src_row)"
     return run_sql(dataset, sql).to_pylist()
 
 

@@ -26,7 +26,7 @@ def test_trimming_agrees_with_python(spark):
 
 
 def test_limits_count_code_points_after_trimming(spark):
-    expected = {None: False, "abc": False, "abcd": True, "🔧🔧🔧": False, "  abc ": False, "abc​": True}
+    expected = {None: False, "abc": False, "abcd": True, "🔧🔧🔧": False, "  abc ": False, "abc\u200b": True}
     assert evaluate(spark, exceeds("text", 3), expected) == expected
 
 
@@ -95,12 +95,15 @@ def test_cells_keep_their_type_in_json(spark):
     cell = F.struct("kind", "text")
     assert evaluate(spark, json_token(cell), ["5e-05", "2.0"], "float") == {"5e-05": "5e-05", "2.0": "2.0"}
     assert evaluate(spark, json_token(cell), ["True"], "bool") == {"True": "true"}
-    assert evaluate(spark, json_token(cell), [' ["a"] ', " ", "1"]) == {' ["a"] ': r'"[\"a\"]"', " ": "null", "1": '"1"'}
-    assert list(evaluate(spark, cell_value(cell), ["2026-06-10 00:00:00"], "datetime").values()) == ["2026-06-10T00:00:00"]
+    texts = {' ["a"] ': r'"[\"a\"]"', " ": "null", "1": '"1"'}
+    assert evaluate(spark, json_token(cell), texts) == texts
+    moments = {"2026-06-10 00:00:00": "2026-06-10T00:00:00"}
+    assert evaluate(spark, cell_value(cell), moments, "datetime") == moments
 
 
 def test_nominals_sort_by_exact_value_and_then_by_label(spark):
     long = "1." + "0" * 50
-    expected = ["-10", "-4.55", "-4.5", "-4", "-.5", "-0", ".05", "+.5", f"{long}1", f"{long}2", "9.5", "010", "", "B", "a"]
+    expected = ["-10", "-4.55", "-4.5", "-4", "-.5", "-0", ".05", "+.5", f"{long}1", f"{long}2", "9.5", "010"]
+    expected += ["", "B", "a"]
     rows = spark.createDataFrame([(text,) for text in sorted(expected)], "text string")
     assert [row.text for row in rows.orderBy(nominal_sort_key(F.col("text"))).collect()] == expected

@@ -1,7 +1,7 @@
 """The models, by held-out accuracy, by exact solutions, and by what must not influence them."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -69,11 +69,11 @@ def test_held_out_forecasts_halve_the_error_of_forecasting_zero(result, query, d
 @pytest.mark.parametrize(("model", "column"), [(predict_failure, "probability"), (forecast_deviation, "forecast")])
 def test_a_prediction_knows_nothing_of_its_own_day(spark, datasets, model, column):
     gages, calibrations, measurements = read_tables(spark, datasets["odd"], *NORMALIZED)
-    is_last = F.col("date_calibrated") >= date(2026, 1, 1)
+    is_last, value = F.col("date_calibrated") >= date(2026, 1, 1), F.col("value")
     last_ids = [row.id for row in calibrations.where(is_last).collect()]
     altered = (
         calibrations.withColumn("status", F.when(is_last, "FAILED").otherwise(F.col("status"))),
-        measurements.withColumn("value", F.when(F.col("calibration_id").isin(last_ids), -F.col("value")).otherwise(F.col("value"))),
+        measurements.withColumn("value", F.when(F.col("calibration_id").isin(last_ids), -value).otherwise(value)),
     )
     first, second = (
         dict(model(gages, *tables, CUTOFF).predictions.select("calibration_id", column).collect())
@@ -159,7 +159,7 @@ def test_planted_mistakes_rank_first_and_are_told_apart(frame):
     scored = score_unusual_calibrations(
         frame(GAGES, [{"id": 1}]),
         frame(CALIBRATIONS, [{"id": number, "gage_id": 1} for number in readings]),
-        frame(MEASUREMENTS, [{"calibration_id": n, "value": value} for n, values in readings.items() for value in values]),
+        frame(MEASUREMENTS, [{"calibration_id": n, "value": v} for n, values in readings.items() for v in values]),
     )
     ranking = [(row.calibration_id, row.suspicion) for row in sorted(scored.collect())]
     assert ranking[:3] == [(1, "slipped_decimal"), (2, "wrong_unit"), (3, "damage")]
@@ -172,9 +172,13 @@ def test_notes_are_grouped_by_fault_and_not_by_part(frame):
     for part in ("jaw", "anvil", "spindle") * 4:
         history += [("FAILED", f"Rust on {part}"), ("failed", f"dropped; {part} bent (job 17)")]
         history += [("PASSED", f"{part} cleaned (job 18)"), ("PASSED", f"new label on {part}")] * 2
-    calibrations = [{"id": n, "gage_id": 1, "status": status, "notes": note} for n, (status, note) in enumerate(history)]
+    calibrations = [{"id": n, "gage_id": 1, "status": said, "notes": note} for n, (said, note) in enumerate(history)]
     causes = group_failure_notes(frame(GAGES, [{"id": 1, "gage_type": "T"}]), frame(CALIBRATIONS, calibrations))
-    assert set(causes.collect()) == {("T", "rust", "rust", 12), ("T", "dropped", "dropped bent", 12), ("T", None, None, 2)}
+    assert set(causes.collect()) == {
+        ("T", "rust", "rust", 12),
+        ("T", "dropped", "dropped bent", 12),
+        ("T", None, None, 2),
+    }
 
 
 def test_headers_that_were_hidden_are_matched_and_repaired(spark, datasets):
@@ -182,7 +186,7 @@ def test_headers_that_were_hidden_are_matched_and_repaired(spark, datasets):
     disguises |= {"status": "verdict", "gage_type": "kind", "notes": "Remark", "checkpoint_b_value": "Checkpoint B"}
     rows = read_table(spark, datasets["sample"], HEADED_ROWS)
     new_name = F.create_map(*(F.lit(text) for pair in disguises.items() for text in pair))
-    renamed = F.transform("cells", lambda c: c.withField("text", F.coalesce(F.try_element_at(new_name, c.text), c.text)))
+    renamed = F.transform("cells", lambda c: c.withField("text", F.coalesce(new_name[c.text], c.text)))
     is_hidden = (F.col("src_row") == 1) & (F.pmod(F.hash("src_file"), 4) == 0)
     hidden = rows.withColumn("cells", F.when(is_hidden, renamed).otherwise(F.col("cells")))
 
@@ -196,8 +200,20 @@ def test_headers_that_were_hidden_are_matched_and_repaired(spark, datasets):
     assert usage(hidden) != usage(rows) == usage(repair_headers(hidden, matches))
 
 
+@on_sample("import_repaired_headers")
+def test_repaired_headers_let_refused_batches_load(result, query, dataset):
+    before, after = (
+        {row["src_file"]: row["reason"] for row in result(name, dataset).to_pylist()}
+        for name in ("header_batch_outcomes", query)
+    )
+    assert before.keys() == after.keys()
+    assert any(before[file] == "unknown_columns" and after[file] is None for file in before)
+    assert all(before[file] == "unknown_columns" for file in after if after[file] == "unknown_columns")
+
+
 @pytest.mark.parametrize(
-    "query", ["predict_failure", "forecast_deviation", "technician_bias", "cluster_error_profiles", "group_failure_notes"]
+    "query",
+    ["predict_failure", "forecast_deviation", "technician_bias", "cluster_error_profiles", "group_failure_notes"],
 )
 @pytest.mark.parametrize("dataset", ["empty"])
 def test_models_cope_with_nothing_to_learn_from(result, query, dataset):

@@ -158,7 +158,8 @@ def test_similar_sets_are_those_found_by_comparing_all(strained_spark):
         for a, b in combinations(sets, 2)
         if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
     ]
-    members = strained_spark.createDataFrame([(o, i) for o, items in sets.items() for i in items], "owner int, item int")
+    pairs = [(owner, item) for owner, items in sets.items() for item in items]
+    members = strained_spark.createDataFrame(pairs, "owner int, item int")
     assert rows_of(similar_sets(members, Fraction(7, 10))) == sorted(expected, key=repr)
 
 

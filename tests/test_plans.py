@@ -21,7 +21,8 @@ def plan(spark, datasets, capsys):
 
 
 def columns_read(plan_text: str) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_text) for name in re.findall(r"(\w+):", schema)}
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_text)
+    return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
 def test_choosing_workbooks_reads_no_content(plan):
@@ -55,7 +56,8 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["calibration_summary", "master_status_at_use", "mistyped_serials", "fleet_status_by_month", "payload_outcomes"]
+    "name",
+    ["calibration_summary", "master_status_at_use", "mistyped_serials", "fleet_status_by_month", "payload_outcomes"],
 )
 def test_no_growing_table_is_broadcast_and_no_row_visits_python(plan, name):
     assert not re.search("Broadcast|Cartesian|Python|MapIn", plan(name))

@@ -95,7 +95,8 @@ def test_every_cell_is_scanned(result, datasets, query, dataset):
 def test_intake_report_explains_every_file(result, datasets, query, dataset):
     expected = []
     for path, book in books(datasets[dataset]).items():
-        row = {"src_file": path, "state": "unreadable", **dict.fromkeys(["sheets", "active_sheet", "width", "data_rows"])}
+        row = {"src_file": path, "state": "unreadable"}
+        row |= dict.fromkeys(["sheets", "active_sheet", "width", "data_rows"])
         if book:
             row |= {"state": "no_sheet", "sheets": len(book[0]), "active_sheet": book[1]}
         if book and (cells := book[0].get("MAIN_INPUT")) is not None:
@@ -131,9 +132,10 @@ def test_active_sheet_stands_in_for_a_missing_one(result, datasets, query, datas
 @on_both_datasets("filter_short_rows")
 def test_rows_too_short_for_a_serial_are_left_out(result, datasets, query, dataset):
     expected = [
-        {"src_file": row["src_file"], "src_row": row["src_row"], "serial_number": (row["cells"][6] or {}).get("text")}
-        for row in cell_rows(datasets[dataset])
-        if row["src_row"] > 1 and len(row["cells"]) > 6
+        {"src_file": path, "src_row": row, "serial_number": cells.get((row, 7), (None, None))[1]}
+        for path, (_, cells) in sheets(datasets[dataset]).items()
+        for row in data_rows(cells)
+        if width(cells) >= 7
     ]
     assert_same_rows(result(query, dataset).to_pylist(), expected)
 
@@ -207,7 +209,8 @@ def test_stream_reports_every_template_once(result, datasets, query, dataset):
             state = "loaded" if width(readable[path][1]) >= 24 else "narrow"
         values = [row["value"] for row in readings if row["src_file"] == path]
         expected.append(
-            {"src_file": path, "state": state, "measurements": len(values), "value_sum": sum(values) if values else None}
+            {"src_file": path, "state": state}
+            | {"measurements": len(values), "value_sum": sum(values) if values else None}
             | {name: counts.get(path, {}).get(name, 0) for name in ("found", "imported")}
         )
     assert_same_rows(result(query, dataset).to_pylist(), expected)
