@@ -15,7 +15,7 @@ from gageledger.plans import edits, export, headers, lifecycle, maintenance, nor
 from gageledger.sinks.database import SETTINGS, Database, DatabaseUnreachable, configured_database
 from gageledger.sources.dataset import open_dataset
 from gageledger.sources.documents import read_documents
-from gageledger.sources.landing import Landing
+from gageledger.sources.landing import Archive, FileSource, Landing
 from gageledger.store import Store, adopt_tables
 from gageledger.streaming import loads, monitors
 
@@ -24,9 +24,14 @@ def _parquet(table: schemas.Table) -> Callable[[SparkSession, str], DataFrame]:
     return lambda spark, path: spark.read.schema(table.schema).parquet(path)
 
 
+def _workbooks(spark: SparkSession, path: str) -> FileSource:
+    is_archive = path.rstrip("/").endswith(".parquet")
+    return Archive(_parquet(schemas.WORKBOOKS)(spark, path)) if is_archive else Landing(spark, path)
+
+
 # Kind of input -> what its path holds, and how to open it.
 _INPUTS = {
-    "landing": ("folders of .xlsx workbooks", Landing),
+    "landing": ("folders of .xlsx workbooks, or an archive of them named *.parquet", _workbooks),
     "rows": ("sheet rows as Parquet", _parquet(schemas.SHEET_ROWS)),
     "headed_rows": ("header-named rows as Parquet", _parquet(schemas.HEADED_ROWS)),
     "payloads": ("payloads as Parquet", _parquet(schemas.PAYLOADS)),
@@ -87,7 +92,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the records that insert-workbooks would send as JSON Lines, and change nothing."""
-    print(json.dumps({"records": headers.preview_by_header(Landing(spark, args.landing), args.output)}))
+    print(json.dumps({"records": headers.preview_by_header(_workbooks(spark, args.landing), args.output)}))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

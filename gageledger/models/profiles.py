@@ -91,16 +91,17 @@ def score_unusual_calibrations(
         "calibration_id", "gage_id", "serial_number", "model_number", "graduation", "date_calibrated"
     )
     # As structs, the groups can be joined on when a model or graduation is null.
-    groups = {"model": F.struct("model_number", "graduation"), "class": F.struct("graduation")}
-    judged = measured = materialize(described.join(sizes, "calibration_id")).withColumns(groups)
-    for group in groups:
-        norm = F.struct(
-            F.count("*").alias("peers"),
-            F.expr("percentile_approx(DOUBLE(worst_deviation), array(0.5, 0.9), 1000) AS worst"),
-            F.expr("percentile_approx(other_deviation, 0.9, 1000) AS other"),
-        )
-        norms = measured.groupBy(group).agg(norm.alias(f"{group}_norm"))
-        judged = lookup(judged, norms, [group], spread_by=["calibration_id"])
+    model = F.struct("model_number", F.struct("graduation").alias("grade"))
+    measured = materialize(described.join(sizes, "calibration_id")).withColumn("model", model)
+    norm = F.struct(
+        F.expr("percentile_approx(DOUBLE(worst_deviation), array(0.5, 0.9), 1000) AS worst"),
+        F.expr("percentile_approx(other_deviation, 0.9, 1000) AS other"),
+    )
+    by_model = materialize(measured.groupBy("model", "model.grade").agg(norm.alias("own"), F.count("*").alias("peers")))
+    by_grade = measured.groupBy("model.grade").agg(norm.alias("borrowed"))
+    norms = lookup(by_model, by_grade, ["grade"], spread_by=["model"]).selectExpr(
+        "model", f"IF(peers >= {_LEAST_PEERS}, own, borrowed) AS norm"
+    )
 
     worst, other, normal = F.col("worst_deviation").cast("double"), F.col("other_deviation"), F.col("norm")
     median, high = normal["worst"][0], normal["worst"][1]
@@ -111,8 +112,7 @@ def score_unusual_calibrations(
         .when(other >= _GROSS_FACTOR * normal["other"], "wrong_unit")
         .otherwise("damage")
     )
-    best_known = F.expr(f"IF(model_norm.peers >= {_LEAST_PEERS}, model_norm, class_norm)")
-    scored = judged.withColumn("norm", best_known).select(
+    scored = lookup(measured, norms, ["model"], spread_by=["calibration_id"]).select(
         "calibration_id", "gage_id", "serial_number", "model_number", "date_calibrated", "worst_deviation",
         median.alias("normal_deviation"), score.alias("score"), suspicion.alias("suspicion"),
     )

@@ -55,25 +55,31 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _overlaps(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs among unequal sets, found by prefix filtering (Bayardo et al., 2007).
+    """The similar pairs among unequal sets, found as in PPJoin (Xiao et al., 2008).
 
     With items ordered rarest first, two sets that reach the threshold must share one of the few
-    leading items of each. A widespread item comes last and so brings no sets together.
+    leading items of each, and of even fewer of the smaller set. A widespread item comes last and
+    so brings no sets together.
     """
 
-    def reaches(part: str, whole: str) -> str:
-        return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
+    def suffices(shared: str, size: str, other_size: str) -> str:
+        return f"{shared} * {threshold.denominator} >= ({size} + {other_size} - {shared}) * {threshold.numerator}"
 
     members = materialize(members)
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
     shareable = materialize(lookup(members, frequencies, ["item"], spread_by=["owner"]))
     commonest_first = shareable.withColumn("rarity", -F.col("frequency"))
     ranked = Timeline.of(commonest_first, ["owner"], ["rarity", "item"]).sum_before("commoner", F.lit(1)).rows()
-    leading = materialize(ranked.where(reaches("commoner + 1", "size")).select("item", "owner", "size"))
+    # If an item is the first that two sets share, they share at most the `rest` from there on.
+    rests = ranked.selectExpr("item", "owner", "size", "commoner + 1 AS rest")
+    leading = materialize(rests.where(suffices("rest", "size", "rest")))
+    larger = leading.toDF("item", "b", "size_b", "rest_b")
+    smaller = leading.where(suffices("rest", "size", "size")).toDF("item", "a", "size_a", "rest_a")
     candidates = materialize(
-        lookup(leading.toDF("item", "a", "size_a"), leading.toDF("item", "b", "size_b"), ["item"], spread_by=["a"])
-        .where(f"a < b AND {reaches('least(size_a, size_b)', 'greatest(size_a, size_b)')}")
-        .drop("item")
+        lookup(larger, smaller, ["item"], spread_by=["b"])
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where(suffices("least(rest_a, rest_b)", "size_a", "size_b"))
+        .select("a", "b", "size_a", "size_b")
         .distinct()
     )
     items_of_a = lookup(shareable.selectExpr("owner AS a", "item"), candidates, ["a"], spread_by=["item"])
@@ -81,7 +87,7 @@ def _overlaps(members: DataFrame, threshold: Fraction) -> DataFrame:
         items_of_a.join(shareable.selectExpr("owner AS b", "item"), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .where(reaches("shared", "size_a + size_b - shared"))
+        .where(suffices("shared", "size_a", "size_b"))
         .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
     )
 

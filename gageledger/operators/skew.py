@@ -59,6 +59,9 @@ def lookup(
     pieces = None if will_broadcast(entries) else hot_key_pieces(rows, on)
     if pieces is None:
         return rows.join(entries, on, how)
+    # Both sides find a key's pieces by its hash, which depends on its type.
+    wanted, given = dict(rows.dtypes), dict(entries.dtypes)
+    entries = entries.withColumns({key: F.col(key).try_cast(wanted[key]) for key in on if given[key] != wanted[key]})
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     replicated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")

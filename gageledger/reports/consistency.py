@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.functions.text import is_filled
-from gageledger.operators.checks import Rules, all_broken
+from gageledger.operators.checks import all_broken
 from gageledger.operators.sheets import winning_rows
 from gageledger.reports.history import latest_calibrations
 from gageledger.runtime import materialize
@@ -29,67 +29,60 @@ def store_integrity_audit(gages: DataFrame, calibrations: DataFrame, measurement
     Measurements are reduced to their keys and then to their calibrations before any join.
     """
     in_summary = F.col("checkpoint").isin(*CHECKPOINTS) & F.col("reading_number").isin(*READING_NUMBERS)
-    keys = materialize(
-        measurements.groupBy(*MEASUREMENT_KEY).agg(
-            F.count("*").alias("rows"),
-            F.min("id").alias("id"),
-            F.count_if(F.isnull("value")).alias("nulls"),
-            F.min(F.when(F.isnull("value"), F.col("id"))).alias("first_null"),
-        )
+    keys = _singles(measurements).groupBy(*MEASUREMENT_KEY).agg(
+        _tally().alias("rows"), _tally(F.isnull("value")).alias("nulls")
     )
-    measured = keys.groupBy("calibration_id").agg(
-        F.sum("rows").alias("rows"),
-        F.min("id").alias("id"),
-        F.count_if(in_summary & F.expr("nulls < rows")).alias("cells"),
+    measured = materialize(
+        keys.groupBy("calibration_id").agg(
+            _tally().alias("rows"),
+            _tally(F.isnotnull("calibration_id") & (F.col("rows.row_count") > 1)).alias("repeated_key"),
+            _tally(~in_summary).alias("outside_summary"),
+            _tally(of="nulls").alias("null_value"),
+            F.count_if(in_summary & F.expr("nulls.row_count < rows.row_count")).alias("cells"),
+        )
     )
-    calibrated = calibrations.groupBy("gage_id").agg(F.count("*").alias("rows"), F.min("id").alias("id"))
+    calibrated = _singles(calibrations).groupBy("gage_id").agg(_tally().alias("rows"))
 
-    def with_parent(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-        return children.join(parents.selectExpr(f"id AS {column}", "true AS linked"), column, "left")
+    def findings(groups: DataFrame, **checks: Column) -> DataFrame:
+        totals = groups.agg(*(tally.alias(name) for name, tally in checks.items()))
+        return totals.unpivot([], list(checks), "check_name", "found").select("check_name", "found.*")
 
-    def single(table: DataFrame, *columns: str) -> DataFrame:
-        return table.selectExpr("id", "1L AS rows", *columns)
+    def linked(groups: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
+        return groups.join(others.selectExpr(f"{other_column} AS {column}", "true AS linked"), column, "left")
 
     unlinked = F.isnull("linked")
-    findings = (
-        _tally(
-            single(gages, "serial_number").join(calibrated.selectExpr("gage_id AS id", "true AS linked"), "id", "left"),
-            {"blank_serial": ~is_filled("serial_number"), "never_calibrated": unlinked},
-        ),
-        _tally(
-            with_parent(calibrated, "gage_id", gages),
-            {"null_gage": F.isnull("gage_id"), "unknown_gage": F.isnotnull("gage_id") & unlinked},
-        ),
-        _tally(
-            single(calibrations).join(measured.selectExpr("calibration_id AS id", "cells"), "id", "left"),
-            {"incomplete": F.zeroifnull("cells") < len(READINGS)},
+    complete = measured.where(F.col("cells") == len(READINGS))
+    parts = (
+        findings(
+            linked(_singles(gages), "id", calibrated, "gage_id"),
+            blank_serial=_tally(~is_filled("serial_number")),
+            never_calibrated=_tally(unlinked),
         ),
-        _tally(
-            with_parent(measured, "calibration_id", calibrations),
-            {
-                "null_calibration": F.isnull("calibration_id"),
-                "unknown_calibration": F.isnotnull("calibration_id") & unlinked,
-            },
+        findings(
+            linked(calibrated, "gage_id", gages, "id"),
+            null_gage=_tally(F.isnull("gage_id")),
+            unknown_gage=_tally(F.isnotnull("gage_id") & unlinked),
         ),
-        _tally(
-            keys, {"repeated_key": F.expr("calibration_id IS NOT NULL AND rows > 1"), "outside_summary": ~in_summary}
+        findings(linked(_singles(calibrations), "id", complete, "calibration_id"), incomplete=_tally(unlinked)),
+        findings(
+            linked(measured, "calibration_id", calibrations, "id"),
+            null_calibration=_tally(F.isnull("calibration_id")),
+            unknown_calibration=_tally(F.isnotnull("calibration_id") & unlinked),
+            **{name: _tally(of=name) for name in ("repeated_key", "outside_summary", "null_value")},
         ),
-        _tally(keys.selectExpr("nulls AS rows", "first_null AS id"), {"null_value": F.col("rows") > 0}),
     )
-    return reduce(DataFrame.unionByName, findings)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _tally(groups: DataFrame, checks: Rules) -> DataFrame:
-    """One row per check over `groups`, each of which stands for `rows` rows starting at `id`."""
-    results = (
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.zeroifnull(F.sum(F.when(met, F.col("rows")))).alias("row_count"),
-            F.min(F.when(met, F.col("id"))).alias("first_id"),
-        )
-        for name, met in checks.items()
-    )
-    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _singles(table: DataFrame) -> DataFrame:
+    """Add `rows`, the tally of each row by itself."""
+    return table.withColumn("rows", F.expr("struct(1L AS row_count, id AS first_id)"))
+
+
+def _tally(condition: Column | None = None, of: str = "rows") -> Column:
+    """Aggregate the tallies (row_count, first_id) of the groups that meet the condition into one."""
+    met = F.col(of) if condition is None else F.when(condition, F.col(of))
+    return F.struct(F.zeroifnull(F.sum(met["row_count"])).alias("row_count"), F.min(met["first_id"]).alias("first_id"))
 
 
 def reconcile_snapshot(snapshot: DataFrame, gages: DataFrame, calibrations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """One-pass estimates over the sheet rows. Tasks exchange fixed-size sketches instead of rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gageledger.functions.text import blank_to_null, trimmed
@@ -8,11 +8,17 @@ from gageledger.operators.reshape import unpivot_readings
 from gageledger.operators.sheets import is_found, store_valid
 from gageledger.schemas import MASTER
 
-# 2**16 registers give a standard error of 0.4 percent.
-_DISTINCT_SKETCH_BITS = 16
+# 2**15 registers give a standard error of 0.6 percent.
+_DISTINCT_SKETCH_BITS = 15
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+_SKETCHES_PER_MERGE = 1_000
+
+
+def _merge_group() -> Column:
+    """Sketches are merged by groups of tasks first, so that no task receives those of the whole input."""
+    return F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")
 
 
 def approx_distinct_gages(rows: DataFrame) -> DataFrame:
@@ -20,7 +26,13 @@ def approx_distinct_gages(rows: DataFrame) -> DataFrame:
     month = F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
     # The sketch would pass over an empty text, but not over its hash.
     sketch = F.hll_sketch_agg(F.xxhash64(trimmed("serial_number")), _DISTINCT_SKETCH_BITS)
-    months = rows.where(is_found()).groupBy(month).agg(F.count("*").alias("found"), sketch.alias("sketch"))
+    months = (
+        rows.where(is_found())
+        .groupBy(month, _merge_group())
+        .agg(F.count("*").alias("found"), sketch.alias("sketch"))
+        .groupBy("month_start")
+        .agg(F.sum("found").alias("found"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     # The running union passes over one sketch per month.
     return months.select(
         "month_start",
@@ -50,9 +62,14 @@ def approx_frequent_serials(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """
     roles = {"gage": "serial_number", "master": MASTER}
     serials = rows.where(is_found()).select(*(blank_to_null(name).alias(role) for role, name in roles.items()))
-    sketches = serials.selectExpr(
-        "count(*) AS total_rows",
-        *(f"approx_top_k({role}, {round(2 / share)}, {round(100 / share)}) AS {role}" for role in roles),
+    reported, tracked = round(2 / share), round(40 / share)
+    partial = serials.groupBy(_merge_group()).agg(
+        F.count("*").alias("found"),
+        *(F.expr(f"approx_top_k_accumulate({role}, {tracked}) AS {role}") for role in roles),
+    )
+    sketches = partial.selectExpr(
+        "sum(found) AS total_rows",
+        *(f"approx_top_k_estimate(approx_top_k_combine({role}, {tracked}), {reported}) AS {role}" for role in roles),
     )
     return (
         sketches.unpivot("total_rows", list(roles), "role", "top")

@@ -98,6 +98,24 @@ class Landing:
         return (F.url_decode(F.replace(path, F.lit("%00"))) if self.escaped else path).alias("src_file")
 
 
+@dataclass(frozen=True)
+class Archive:
+    """A landing area packed into a table of `src_file` and `content`, as suits very many small files."""
+
+    table: DataFrame
+
+    def files(self) -> DataFrame:
+        """Like `Landing.files`, but without the sizes, which would mean reading the contents."""
+        return self.table.selectExpr("src_file", "src_file AS path", "BIGINT(NULL) AS size")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        chosen = self.table.join(files.selectExpr("path AS src_file"), "src_file", "left_semi")
+        return spread(chosen.select("src_file", "content"), "src_file")
+
+
+FileSource = Landing | Archive
+
+
 def _escape(src_file: str) -> str:
     names = (quote(name, safe=" ()$") or "%00" for name in src_file.split("/"))
     return "/".join(f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names)

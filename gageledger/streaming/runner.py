@@ -36,7 +36,10 @@ def start(
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        store.run(job, batch, *inputs, load_id=None if output_mode == "complete" else name, batch=number)
+        # Batch numbers start again with a new checkpoint, and so does the query's id.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = None if output_mode == "complete" else f"{name}/{query_id}"
+        store.run(job, batch, *inputs, load_id=load_id, batch=number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

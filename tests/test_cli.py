@@ -24,6 +24,11 @@ def test_workbooks_are_imported_and_reported_on(spark, tmp_path, capsys):
     assert spark.read.parquet(str(report)).select("serial_number", "b2").collect() == [("G1", 0.5)]
 
 
+def test_an_archive_loads_like_the_files_that_it_holds(spark, result, datasets, tmp_path, capsys):
+    main(["import-workbooks", f"{datasets['odd']}/workbooks.parquet", str(tmp_path / "store")])
+    assert json.loads(capsys.readouterr().out)["imported"] == result("import_workbooks", "odd").num_rows
+
+
 def test_publishing_without_a_database_says_what_to_set(spark, tmp_path):
     with pytest.raises(SystemExit, match="spark.gageledger.jdbc.url"):
         main(["publish", str(tmp_path / "store"), str(tmp_path / "held")])

@@ -29,7 +29,7 @@ def skewed(strained_spark) -> DataFrame:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(strained_spark, skewed, how):
-    entries = strained_spark.range(60).selectExpr("id AS key", "-id AS entry")
+    entries = strained_spark.range(60).selectExpr("INT(id) AS key", "-id AS entry")
     assert rows_of(lookup(skewed, entries, ["key"], how, spread_by=["id"])) == rows_of(skewed.join(entries, "key", how))
 
 

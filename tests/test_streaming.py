@@ -97,6 +97,13 @@ def test_a_late_edit_never_undoes_a_newer_one(store, frame, deliver):
     assert sorted(stored(store, MEASUREMENTS, "value")) == [(Decimal(text),) for text in ("0.5", "0.6", "0.8")]
 
 
+def test_a_stream_that_starts_afresh_does_not_take_its_batches_for_finished_ones(store, deliver, tmp_path):
+    deliver(loads.stream_snapshot, SHEET_ROWS, [sheet_row(2, "G1")])
+    Path(store.root, "_streams").rename(tmp_path / "old progress")
+    deliver(loads.stream_snapshot, SHEET_ROWS, [sheet_row(3, "G2")])
+    assert stored(store, SNAPSHOT, "serial_number") == [("G1",), ("G2",)]
+
+
 def test_daily_counts_take_in_late_rows_and_survive_a_replayed_batch(store, deliver):
     deliver(monitors.monitor_daily_counts, SHEET_ROWS, [sheet_row(2, "G1"), sheet_row(3, "G1", a1="x")])
     forget_last_batch(store, DAILY_COUNTS.name)
