@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gageledger.functions.dates import payload_date_text
 from gageledger.operators.ordered import Timeline
+from gageledger.operators.payloads import KEEP_NULLS
 from gageledger.reports.summary import summarize
 from gageledger.runtime import materialize
 from gageledger.schemas import ATTRIBUTES, CHECKPOINTS, MASTER, NOMINALS, READINGS
@@ -48,7 +49,7 @@ def build_documents(
     )
     checkpoints = F.struct(*(F.col(name).alias(key) for key, name in NOMINALS.items())).alias("checkpoints")
     document = F.struct("serial_number", *ATTRIBUTES, MASTER, checkpoints, "history")
-    body = F.to_json(document, {"ignoreNullFields": "false"})
+    body = F.to_json(document, KEEP_NULLS)
     return documents.select("first_calibration_id", "serial_number", "events", "readings", body.alias("body"))
 
 

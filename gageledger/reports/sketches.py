@@ -57,22 +57,19 @@ def approx_deviation_quantiles(rows: DataFrame) -> DataFrame:
 def approx_frequent_serials(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """The gage and master serials that occur in about `share` of the found rows or more.
 
-    A count is off by less than a tenth of `share`. Reporting from three quarters of it therefore
+    A count is off by less than a fifth of `share`. Reporting from three quarters of it therefore
     includes every serial that reaches `share` and none that stays below half of it.
     """
     roles = {"gage": "serial_number", "master": MASTER}
     serials = rows.where(is_found()).select(*(blank_to_null(name).alias(role) for role, name in roles.items()))
-    reported, tracked = round(2 / share), round(40 / share)
-    partial = serials.groupBy(_merge_group()).agg(
+    sketches = serials.groupBy(_merge_group()).agg(
         F.count("*").alias("found"),
-        *(F.expr(f"approx_top_k_accumulate({role}, {tracked}) AS {role}") for role in roles),
+        *(F.expr(f"approx_top_k({role}, {round(10 / share)}, {round(40 / share)}) AS {role}") for role in roles),
     )
-    sketches = partial.selectExpr(
-        "sum(found) AS total_rows",
-        *(f"approx_top_k_estimate(approx_top_k_combine({role}, {tracked}), {reported}) AS {role}" for role in roles),
-    )
-    return (
-        sketches.unpivot("total_rows", list(roles), "role", "top")
-        .select("role", F.inline("top").alias("serial_number", "estimated_rows"), "total_rows")
-        .where(F.isnotnull("serial_number") & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))
+    leaders = sketches.unpivot("found", list(roles), "role", "top").select("role", "found", F.posexplode("top"))
+    # Only the first entry of a sketch carries its row count on. Nulls are entries too, so no sketch is empty.
+    counts = leaders.groupBy("role", F.col("col.item").alias("serial_number")).agg(
+        F.sum("col.count").alias("estimated_rows"), F.expr("sum(IF(pos = 0, found, 0))").alias("total_rows")
     )
+    totalled = counts.withColumn("total_rows", F.sum("total_rows").over(Window.partitionBy("role")))
+    return totalled.where(f"serial_number IS NOT NULL AND estimated_rows >= {0.75 * share} * total_rows")

@@ -13,11 +13,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gageledger.runtime import is_single_process
+from gageledger.runtime import is_single_process, materialize
 from gageledger.schemas import PARENTS, SHEET_STATUS, TEXT, TEXT_LIMITS, TIME, TIMESTAMPS, Table
 
 SETTINGS = "spark.gageledger.jdbc"
 
+_SENDING_ATTEMPTS = 3
 # Derby counts lengths in UTF-16 units, so it gets its widest type and the jobs enforce the limits.
 _DERBY_TEXT = "VARCHAR(32672)"
 
@@ -80,14 +81,9 @@ class Database:
         """Copy rows, unique in `key`, to a new table that lasts for the block, and give its name."""
         name = f"staged_{uuid4().hex}"
         columns = ", ".join(f'"{c.name}" {self._staging_type(c, key)}' for c in rows.schema)
-        self.execute(f"CREATE TABLE {name} (arrival BIGINT GENERATED ALWAYS AS IDENTITY, {columns})")
+        self.execute(f"CREATE TABLE {name} ({columns})")
         try:
-            options = {**self.options, "batchsize": "10000"}
-            rows.repartition(self.connections, key).write.jdbc(self.url, name, "append", options)
-            # A task that is lost just after its commit runs again and sends its rows twice.
-            if self.numbers(f"SELECT COUNT(*) FROM {name}") != [rows.count()]:
-                firsts = f'SELECT MIN(arrival) FROM {name} GROUP BY "{key}"'
-                self.execute(f"DELETE FROM {name} WHERE arrival NOT IN ({firsts})")
+            self._send_once(rows, name, key)
             yield name
         finally:
             self.execute(f"DROP TABLE {name}")
@@ -134,6 +130,19 @@ class Database:
             f'FROM {staged} s LEFT JOIN {table.name} t ON {same_key} WHERE t."id" IS NULL',
         ]
 
+    def _send_once(self, rows: DataFrame, name: str, key: str) -> None:
+        """A task that is lost just after its commit sends its rows twice; those are taken out and sent anew."""
+        missing, expected = rows, rows.count()
+        for _ in range(_SENDING_ATTEMPTS):
+            writer = missing.repartition(self.connections, key).write
+            writer.jdbc(self.url, name, "append", {**self.options, "batchsize": "10000"})
+            if self.numbers(f"SELECT COUNT(*) FROM {name}") == [expected]:
+                return
+            doubled = f'SELECT "{key}" FROM {name} GROUP BY "{key}" HAVING COUNT(*) > 1'
+            self.execute(f'DELETE FROM {name} WHERE "{key}" IN ({doubled})')
+            missing = materialize(rows.join(self.query(f'SELECT "{key}" FROM {name}'), key, "left_anti"))
+        raise RuntimeError(f"Could not stage exactly {expected} rows. Is speculative execution on?")
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")

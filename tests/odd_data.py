@@ -253,7 +253,7 @@ class OddData(random.Random):
         }
 
     def bodies(self) -> list[str | None]:
-        entry = {"date": "1/2/2026", "notes": "{a, 1}", "readings": {"A": [], "B": [None], "C": []}}
+        entry = {"date": "1/2/2026", "by": None, "notes": "{a, 1}", "readings": {"A": [], "B": [None], "C": []}}
         sound = {"serial_number": "P1", "checkpoints": dict.fromkeys("ABC"), "history": [entry], "extra": 5}
         text = json.dumps(sound)
         wrong = [{"gage_type": 5}, {"graduation": {"a": "b"}}, {"history": "x"}, {"history": [3]}, {"checkpoints": []}]

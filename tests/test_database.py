@@ -61,8 +61,8 @@ def test_an_unreachable_database_fails_clearly_before_any_write(spark, tables, t
 
 
 def test_rows_that_a_retried_task_sends_twice_are_staged_once(database, tables, monkeypatch):
-    send = DataFrameWriter.jdbc
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [send(*arguments) for _ in range(2)])
+    send, repeats = DataFrameWriter.jdbc, iter([2, 1])
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [send(*arguments) for _ in range(next(repeats))])
     with database.staged(tables[2], "id") as staged:
         assert database.numbers(f'SELECT COUNT(*), COUNT(DISTINCT "id") FROM {staged}') == [5, 5]
 

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from gageledger.catalog import QUERIES
+from gageledger.reports import sketches
 from gageledger.reports.history import audit_sample
-from gageledger.schemas import CALIBRATIONS, MASTER
+from gageledger.schemas import CALIBRATIONS, MASTER, SHEET_ROWS
 from gageledger.sources.dataset import read_table
 from gageledger.sql_twins import sql_twin
 from tests.comparing import on_both_datasets, run_sql
+from tests.records import sheet_row
 
 
 def found_rows(dataset: str) -> list[dict]:
@@ -65,6 +67,18 @@ def test_frequent_serials_are_all_reported_and_rare_ones_never(result, datasets,
         assert row["total_rows"] == len(rows)
 
 
+def test_sketches_of_separate_tasks_add_up(frame, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 2)
+    serials = ["HOT" if number % 50 == 0 else f"G{number}" for number in range(30_000)]
+    rows = [sheet_row(n, serial, sn_gage_used_to_cal="M" if n < 400 else None) for n, serial in enumerate(serials)]
+    table = frame(SHEET_ROWS, rows).repartitionByRange(6, "src_row")
+    assert sorted(sketches.approx_frequent_serials(table).collect()) == [
+        ("gage", "HOT", pytest.approx(600, abs=60), 30_000),
+        ("master", "M", pytest.approx(400, abs=60), 30_000),
+    ]
+    assert sketches.approx_distinct_gages(table).first().gages == pytest.approx(len(set(serials)), rel=0.03)
+
+
 @on_both_datasets("audit_sample")
 def test_audit_sample_is_fair_and_ignores_row_order(spark, result, datasets, query, dataset):
     strata, drawn = defaultdict(list), defaultdict(set)
