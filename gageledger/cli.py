@@ -131,9 +131,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a dataset or store, which it never changes."""
-    result = QUERIES[args.name](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.dataset), args.output)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read one table of a store, such as rejected_rows, with the input or version that each row is from."""
+    _deliver(Store(spark, args.store).current().read(schemas.TABLES[args.name], lineage=True), args.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 
@@ -166,8 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     add("sync-database", _sync_database, "rows", "rejects")
     stream = add("stream", _stream, "folder", "store", names=_STREAMS)
     stream.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
-    query = add("query", _query, "dataset", names=QUERIES)
-    query.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
+    for reader in (add("query", _query, "dataset", names=QUERIES), add("table", _table, "store", names=schemas.TABLES)):
+        reader.add_argument("--output", help="write all rows to this new folder instead of showing the first")
     return parser
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gageledger.plans.normalized import import_payloads, import_sheet_rows
 from gageledger.plans.summary import write_summary
 from gageledger.reports.summary import calibration_summary, create_summary_view
-from gageledger.schemas import NORMALIZED, STORED_TABLES, SUMMARY, Table
+from gageledger.schemas import NORMALIZED, PAYLOAD_LOG, STORED_TABLES, SUMMARY, Table
 from gageledger.store import Counts, Load, Store
 
 
@@ -44,6 +44,8 @@ def rebuild_store(load: Load, rows: DataFrame, payloads: DataFrame) -> Counts:
     Readers see the old tables until the new ones are complete.
     """
     create_tables(load, *NORMALIZED)
+    # A stream goes by this log to tell which payloads the tables already hold.
+    load.drop(PAYLOAD_LOG)
     feeds = {"rows": import_sheet_rows(load, rows), "payloads": import_payloads(load, payloads)}
     write_summary(load)
     return {f"{feed}_{name}": count for feed, counts in feeds.items() for name, count in counts.items()}

@@ -172,37 +172,33 @@ INPUT_TABLES = (SHEET_ROWS, WORKBOOKS, HEADED_ROWS, PAYLOADS, TRIAL_RECORDS, MEA
 # Child table -> (its column that holds the parent's id, the parent table).
 PARENTS = {CALIBRATIONS.name: ("gage_id", GAGES), MEASUREMENTS.name: ("calibration_id", CALIBRATIONS)}
 
-# What the jobs record about their input. A null reason means that the record was accepted.
-REJECTED_ROWS = Table(
-    "rejected_rows", struct_of(**_POSITION, serial_number=TEXT, raw_date=TEXT, reason=TEXT, errors=TEXT)
-)
-FILE_LOG = Table("file_log", struct_of(folder=TEXT, src_file=TEXT, state=TEXT, detail=TEXT))
-BATCH_LOG = Table("batch_log", struct_of(src_file=TEXT, records=LONG, reason=TEXT))
-PAYLOAD_LOG = Table("payload_log", struct_of(seq=LONG, serial_number=TEXT, reason=TEXT, rejected_body=TEXT))
-EDIT_LOG = Table("edit_log", struct_of(edit_id=LONG, **_KEY, raw_value=TEXT, value=READING, reason=TEXT))
-APPLIED_EDITS = Table(
-    "applied_edits", struct_of(edit_id=LONG, **_KEY, value=READING, old_value=READING, action=TEXT)
-)
 
-# What the maintenance jobs record about the rows that they change.
-DELETED_ROWS = Table("deleted_rows", struct_of(table_name=TEXT, id=LONG, requested=FLAG))
-REMOVED_COPIES = Table(
-    "removed_copies", struct_of(calibration_id=LONG, kept_id=LONG, gage_id=LONG, measurements_removed=LONG)
-)
-MERGED_GAGES = Table(
+def _log(name: str, **types: T.DataType) -> Table:
+    """A table that jobs only append to. Its lineage is the version of the store that added a row."""
+    return Table(name, struct_of(**types), lineage=struct_of(version=LONG))
+
+
+# What the jobs record about their input. A null reason means that the record was accepted.
+REJECTED_ROWS = _log("rejected_rows", **_POSITION, serial_number=TEXT, raw_date=TEXT, reason=TEXT, errors=TEXT)
+FILE_LOG = _log("file_log", folder=TEXT, src_file=TEXT, state=TEXT, detail=TEXT)
+BATCH_LOG = _log("batch_log", src_file=TEXT, records=LONG, reason=TEXT)
+PAYLOAD_LOG = _log("payload_log", seq=LONG, serial_number=TEXT, reason=TEXT, rejected_body=TEXT)
+EDIT_LOG = _log("edit_log", edit_id=LONG, **_KEY, raw_value=TEXT, value=READING, reason=TEXT)
+
+# What the jobs record about the stored rows that they change.
+APPLIED_EDITS = _log("applied_edits", edit_id=LONG, **_KEY, value=READING, old_value=READING, action=TEXT)
+DELETED_ROWS = _log("deleted_rows", table_name=TEXT, id=LONG, requested=FLAG)
+REMOVED_COPIES = _log("removed_copies", calibration_id=LONG, kept_id=LONG, gage_id=LONG, measurements_removed=LONG)
+MERGED_GAGES = _log(
     "merged_gages",
-    struct_of(
-        gage_id=LONG,
-        serial_number=TEXT,
-        match_key=TEXT,
-        survivor_id=LONG,
-        survivor_serial=TEXT,
-        calibrations_moved=LONG,
-    ),
-)
-SUMMARY_CHANGES = Table(
-    "summary_changes", struct_of(calibration_id=LONG, serial_number=TEXT, action=TEXT, **_stored(READINGS))
-)
+    gage_id=LONG,
+    serial_number=TEXT,
+    match_key=TEXT,
+    survivor_id=LONG,
+    survivor_serial=TEXT,
+    calibrations_moved=LONG,
+)
+SUMMARY_CHANGES = _log("summary_changes", calibration_id=LONG, serial_number=TEXT, action=TEXT, **_stored(READINGS))
 
 # What the live monitors keep current.
 DAILY_COUNTS = Table(

@@ -127,10 +127,10 @@ class Load(Version):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex}"
-        present = set(rows.columns)
-        lineage = [name for name in table.lineage.fieldNames() if name in present]
-        stamps = {name: self.timestamp for name in TIMESTAMPS if name in table.columns}
-        with_defaults(rows, stamps).select(*table.columns, *lineage).write.parquet(f"{self.root}/{folder}")
+        stamps = {**dict.fromkeys(TIMESTAMPS, self.timestamp), "version": F.lit(self.number).cast("long")}
+        stamped = with_defaults(rows, stamps)
+        lineage = [name for name in table.lineage.fieldNames() if name in stamped.columns]
+        stamped.select(*table.columns, *lineage).write.parquet(self.locate(folder))
         if self.on_write:
             self.on_write(table)
         return folder

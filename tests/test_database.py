@@ -30,7 +30,9 @@ def tables(frame):
 
 def test_published_tables_have_their_keys_and_refused_rows_are_set_aside(spark, database, tables, tmp_path):
     publish_store(database, *tables, str(tmp_path / "held"))
-    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "held")).collect())) == [
+    held_back = spark.read.parquet(str(tmp_path / "held"))
+    assert "x" * 51 in held_back.where("table_name = 'gages'").first().row
+    assert sorted(held_back.select("id", "reason", "table_name").collect()) == [
         (0, "repeated_key", "calibration_measurements"),
         (1, "no_parent", "calibrations"),
         (2, "no_parent", "calibration_measurements"),
