@@ -16,7 +16,7 @@ from gageledger.sinks.database import SETTINGS, Database, DatabaseUnreachable, c
 from gageledger.sources.dataset import open_dataset
 from gageledger.sources.documents import read_documents
 from gageledger.sources.landing import Archive, FileSource, Landing
-from gageledger.store import Store, adopt_tables
+from gageledger.store import Store, Version, adopt_tables
 from gageledger.streaming import loads, monitors
 
 
@@ -74,6 +74,14 @@ _STREAMS = {
 }
 
 
+def _existing(spark: SparkSession, root: str) -> Version:
+    """The current version of a store. A mistyped path must not pass for an empty one."""
+    version = Store(spark, root).current()
+    if not version.number:
+        raise FileNotFoundError(f"There is no store at {root}")
+    return version
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, *kinds = _JOBS[args.command]
     inputs = (_INPUTS[kind][1](spark, getattr(args, kind)) for kind in kinds)
@@ -87,7 +95,10 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from the four stored tables of a dataset, without copying them."""
-    Store(spark, args.store).run(adopt_tables, open_dataset(spark, args.dataset), *schemas.STORED_TABLES)
+    store = Store(spark, args.store)
+    if store.current().number:
+        raise FileExistsError(f"There is a store at {args.store} already")
+    store.run(adopt_tables, open_dataset(spark, args.dataset), *schemas.STORED_TABLES)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +108,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the store as JSON Lines that import-documents can read."""
-    export.export_payloads(*map(Store(spark, args.store).current().read, schemas.NORMALIZED), args.output)
+    export.export_payloads(*map(_existing(spark, args.store).read, schemas.NORMALIZED), args.output)
 
 
 def _database(spark: SparkSession) -> Database:
@@ -108,13 +119,13 @@ def _database(spark: SparkSession) -> Database:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the normalized tables into the configured database."""
-    tables = map(Store(spark, args.store).current().read, schemas.NORMALIZED)
+    tables = map(_existing(spark, args.store).read, schemas.NORMALIZED)
     publish.publish_store(_database(spark), *tables, args.held_back, refresh=args.refresh).show(truncate=False)
 
 
 def _publish_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the flat table into the configured database."""
-    flat = Store(spark, args.store).current().read(schemas.SNAPSHOT)
+    flat = _existing(spark, args.store).read(schemas.SNAPSHOT)
     publish.create_filled(_database(spark), {schemas.SNAPSHOT: flat})
 
 
@@ -136,19 +147,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read one table of a store, such as rejected_rows, with the input or version that each row is from."""
-    _deliver(Store(spark, args.store).current().read(schemas.TABLES[args.name], lineage=True), args.output)
+    _deliver(_existing(spark, args.store).read(schemas.TABLES[args.name], lineage=True), args.output)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
     else:
-        result.show()
+        result.show(truncate=80)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gageledger")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Callable, *paths: str, about: Callable | None = None, names=None):
@@ -183,9 +201,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gageledger").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    spark = SparkSession.builder.appName(f"gageledger {args.command}").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(f"gageledger {args.command}").config(map=dict(args.conf)).getOrCreate()
     try:
         args.run(spark, args)
-    except DatabaseUnreachable as error:
+    except (DatabaseUnreachable, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

@@ -45,7 +45,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"Another writer has published {path} first")
 
 
 class TemporaryFolder:

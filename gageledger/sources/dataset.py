@@ -15,10 +15,11 @@ LOAD_TIME = datetime(2027, 1, 1)
 
 
 def open_dataset(spark: SparkSession, dataset: str) -> Version:
-    """The tables of the store in the folder, if there is one, and the plain tables beside them."""
+    """The plain tables in the folder. If it is a store, the stored tables are that store's."""
     version = Store(spark, dataset).current()
-    plain = {table.name: TableFiles([f"{table.name}.parquet"]) for table in (*INPUT_TABLES, *STORED_TABLES)}
-    return replace(version, tables=plain | version.tables)
+    plain = INPUT_TABLES if version.number else (*INPUT_TABLES, *STORED_TABLES)
+    files = {table.name: TableFiles([f"{table.name}.parquet"]) for table in plain}
+    return replace(version, tables=files | version.tables)
 
 
 def read_table(spark: SparkSession, dataset: str, table: Table) -> DataFrame:

@@ -53,6 +53,8 @@ class Landing:
 
     def files(self) -> DataFrame:
         """`src_file`, `path` on disk and `size` of every file. Subtrees are listed in parallel."""
+        if not filesystem.exists(self.spark, self.root):
+            raise FileNotFoundError(f"There is no landing area at {self.root}")
         schema = "path string, size long, is_folder boolean"
         entries = self.spark.sql("SELECT '' AS path, 0L AS size, true AS is_folder")
         entries = entries.mapInArrow(partial(_expand, self._uri, False), schema)

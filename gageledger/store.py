@@ -77,6 +77,8 @@ class Version:
         return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
 
 

@@ -29,6 +29,14 @@ def test_an_archive_loads_like_the_files_that_it_holds(spark, result, datasets,
     assert json.loads(capsys.readouterr().out)["imported"] == result("import_workbooks", "odd").num_rows
 
 
+@pytest.mark.parametrize("command", ["import-workbooks", "export", "publish"])
+def test_a_mistyped_path_is_an_error_and_writes_nothing(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="There is no .* at .*typo"):
+        main([command, str(tmp_path / "typo"), str(tmp_path / "output")])
+    assert not list(tmp_path.iterdir())
+
+
 def test_publishing_without_a_database_says_what_to_set(spark, tmp_path):
+    main(["reset", str(tmp_path / "store")])
     with pytest.raises(SystemExit, match="spark.gageledger.jdbc.url"):
         main(["publish", str(tmp_path / "store"), str(tmp_path / "held")])
