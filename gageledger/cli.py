@@ -5,12 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gageledger import schemas
 from gageledger.catalog import QUERIES
+from gageledger.functions.dates import utc_now
 from gageledger.plans import edits, export, headers, lifecycle, maintenance, normalized, publish, snapshot, summary
 from gageledger.sinks.database import SETTINGS, Database, DatabaseUnreachable, configured_database
 from gageledger.sources.dataset import open_dataset
@@ -131,8 +131,8 @@ def _publish_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert sheet rows into the flat table of the configured database."""
-    rows, now = _parquet(schemas.SHEET_ROWS)(spark, args.rows), datetime.now(timezone.utc).replace(tzinfo=None)
-    publish.sync_snapshot_to_database(_database(spark), rows, args.rejects, now).groupBy("action").count().show()
+    rows = _parquet(schemas.SHEET_ROWS)(spark, args.rows)
+    publish.sync_snapshot_to_database(_database(spark), rows, args.rejects, utc_now()).groupBy("action").count().show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Dates as people type them. Every parser gives null for what is not a real day in its formats."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,11 @@ def payload_date_text(day: Column) -> Column:
     return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", "$2/$3/$1")
 
 
+def utc_now() -> datetime:
+    """The present as the tables hold it: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A timestamp without a zone. `lit` would give one in the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

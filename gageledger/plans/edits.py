@@ -8,7 +8,7 @@ from gageledger.functions.text import exceeds, trimmed
 from gageledger.operators.checks import count_rows, first_broken, mark_keys, mark_present, repeated_keys
 from gageledger.operators.ordered import last_per_key, number_rows
 from gageledger.operators.skew import lookup
-from gageledger.plans.normalized import unlogged
+from gageledger.plans.upserts import unlogged
 from gageledger.runtime import materialize
 from gageledger.schemas import APPLIED_EDITS, CALIBRATIONS, EDIT_LOG, MEASUREMENT_KEY, MEASUREMENTS, TEXT_LIMITS
 from gageledger.store import Counts, Load

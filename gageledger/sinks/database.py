@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gageledger.runtime import is_single_process, materialize
-from gageledger.schemas import PARENTS, SHEET_STATUS, TEXT, TEXT_LIMITS, TIME, TIMESTAMPS, Table
+from gageledger.schemas import (
+    CALIBRATIONS,
+    GAGES,
+    MEASUREMENTS,
+    PARENTS,
+    READINGS,
+    SHEET_STATUS,
+    SUMMARY,
+    SUMMARY_COLUMNS,
+    TEXT,
+    TEXT_LIMITS,
+    TIME,
+    TIMESTAMPS,
+    Table,
+)
 
 SETTINGS = "spark.gageledger.jdbc"
 
@@ -175,6 +189,22 @@ class Database:
             raise DatabaseUnreachable(f"Cannot connect to the database: {reason}") from None
 
 
+def summary_view_statement() -> str:
+    """The statement that offers the calibration summary as a view over the published tables."""
+    cells = ", ".join(
+        f"""MAX(CASE WHEN "checkpoint" = '{checkpoint}' AND "reading_number" = {number} THEN "value" END) "{name}\""""
+        for name, (checkpoint, number) in READINGS.items()
+    )
+    return f"""
+        CREATE VIEW {SUMMARY.name} AS SELECT {_quoted(SUMMARY_COLUMNS)}
+        FROM {CALIBRATIONS.name} c
+        JOIN {GAGES.name} g ON g."id" = c."gage_id"
+        LEFT JOIN (SELECT "calibration_id", {cells} FROM {MEASUREMENTS.name} GROUP BY "calibration_id") r
+            ON r."calibration_id" = c."id"
+        ORDER BY "date_calibrated" DESC
+    """
+
+
 def configured_database(spark: SparkSession) -> Database | None:
     """The database named by `spark.gageledger.jdbc.url`, with `.user`, `.password` and `.connections`."""
     url, user, password, connections = (

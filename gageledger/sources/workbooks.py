@@ -1,8 +1,9 @@
 """Choosing workbooks and decoding them into rows, in parallel across files."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,6 +29,8 @@ NORMALIZED_PREFIX = "calibration_template_v2"
 SNAPSHOT_PREFIX = "calibration_template"
 
 _ROWS_PER_PART = 1_000
+# A longer sheet is decoded a second time rather than held in memory.
+_ROWS_IN_MEMORY = 50_000
 _SHEET_PARTS = struct_of(
     src_file=TEXT,
     part=INT,
@@ -113,7 +116,7 @@ def _decode(sheet: str, or_active: bool, schema: pa.Schema, batches: Batches) ->
         for src_file, content in zip(batch["src_file"], batch["content"]):
             for number, part in enumerate(_sheet_parts(content.as_py() or b"", sheet, or_active)):
                 parts.append({"src_file": src_file.as_py(), "part": number, **part})
-                size += 1 + len(part.get("rows", ()))
+                size += 1 + len(part["rows"])
                 if size >= _ROWS_PER_PART:
                     yield pa.RecordBatch.from_pylist(parts, schema)
                     parts, size = [], 0
@@ -121,18 +124,25 @@ def _decode(sheet: str, or_active: bool, schema: pa.Schema, batches: Batches) ->
 
 
 def _sheet_parts(content: bytes, sheet: str, or_active: bool) -> Iterator[dict]:
-    # The sheet is read to its end before any row is emitted, so a file that breaks off gives none.
-    # The file format bounds a sheet at 1,048,576 rows.
     try:
-        book = xlsx.Workbook(content)
-        facts = {"sheets": len(book.sheet_names), "active_sheet": book.active_sheet}
-        rows = []
-        if sheet in book.sheet_names or or_active:
-            facts["sheet_name"] = sheet if sheet in book.sheet_names else book.active_sheet
-            rows = list(book.rows(facts["sheet_name"]))
-            facts["width"] = max((len(row) for _, row in rows), default=0)
-            facts["data_rows"] = sum(number > 1 for number, _ in rows)
+        facts, rows = _read_sheet(xlsx.Workbook(content), sheet, or_active)
     except xlsx.DAMAGE as error:
         facts, rows = {"error": f"{type(error).__name__}: {error}"}, []
-    for start in range(0, len(rows) or 1, _ROWS_PER_PART):
-        yield {**facts, "rows": rows[start : start + _ROWS_PER_PART]}
+    for part in batched(rows, _ROWS_PER_PART) if rows else [()]:
+        yield {**facts, "rows": part}
+
+
+def _read_sheet(book: xlsx.Workbook, sheet: str, or_active: bool) -> tuple[dict, Iterable]:
+    """Describe a sheet and give its rows. It is read to its end first, so one that breaks off gives none."""
+    facts = {"sheets": len(book.sheet_names), "active_sheet": book.active_sheet}
+    if sheet not in book.sheet_names:
+        if not or_active:
+            return facts, []
+        sheet = book.active_sheet
+    held, width, data_rows = [], 0, 0
+    for number, row in book.rows(sheet):
+        width, data_rows = max(width, len(row)), data_rows + (number > 1)
+        if len(held) < _ROWS_IN_MEMORY:
+            held.append((number, row))
+    facts |= {"sheet_name": sheet, "width": width, "data_rows": data_rows}
+    return facts, held if len(held) < _ROWS_IN_MEMORY else book.rows(sheet)

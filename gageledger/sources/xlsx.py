@@ -48,6 +48,8 @@ class Workbook:
         number = 0
         for row in self._elements(self._sheet_ids[sheet], "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"No such row: {number}")
             cells, column = {}, 0
             for element in row:
                 column = _column_number(element.get("r", "")) or column + 1
@@ -127,7 +129,7 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    if number > _LAST_COLUMN:
+    if not 0 <= number <= _LAST_COLUMN:
         raise ValueError(f"No such cell: {address}")
     return number
 

@@ -9,7 +9,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gageledger import filesystem
-from gageledger.functions.dates import timestamp_literal
+from gageledger.functions.dates import timestamp_literal, utc_now
 from gageledger.operators.checks import with_defaults
 from gageledger.operators.merge import overlay
 from gageledger.operators.ordered import last_per_key
@@ -173,7 +173,7 @@ class Store:
         if finished and finished["batch"] >= (batch or 0):
             log.info("Load %s has finished before; nothing to do.", load_id)
             return finished["counts"]
-        time = load_time or datetime.now(timezone.utc).replace(tzinfo=None)
+        time = load_time or utc_now()
         load = Load(self.spark, self.root, base.number + 1, base.tables, base.loads, time, batch is not None, on_write)
         with scratch_space(self.spark):
             counts = job(load, *inputs) or {}

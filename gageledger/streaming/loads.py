@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gageledger.plans.edits import upsert_measurements
 from gageledger.plans.intake import take_in_files
-from gageledger.plans.normalized import import_payloads, import_sheet_rows, unlogged
+from gageledger.plans.normalized import import_payloads, import_sheet_rows
 from gageledger.plans.snapshot import sync_snapshot
+from gageledger.plans.upserts import unlogged
 from gageledger.runtime import materialize
 from gageledger.schemas import FILE_LOG, MEASUREMENT_EDITS, PAYLOADS, SHEET_ROWS
 from gageledger.sources.landing import Landing, folder_of, name_of

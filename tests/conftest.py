@@ -18,7 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     # The tests run thousands of tiny Spark jobs, so the JVM is tuned to start them quickly.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", quick_start)

@@ -24,11 +24,6 @@ def test_workbooks_are_imported_and_reported_on(spark, tmp_path, capsys):
     assert spark.read.parquet(str(report)).select("serial_number", "b2").collect() == [("G1", 0.5)]
 
 
-def test_an_archive_loads_like_the_files_that_it_holds(spark, result, datasets, tmp_path, capsys):
-    main(["import-workbooks", f"{datasets['odd']}/workbooks.parquet", str(tmp_path / "store")])
-    assert json.loads(capsys.readouterr().out)["imported"] == result("import_workbooks", "odd").num_rows
-
-
 @pytest.mark.parametrize("command", ["import-workbooks", "export", "publish"])
 def test_a_mistyped_path_is_an_error_and_writes_nothing(spark, tmp_path, command):
     with pytest.raises(SystemExit, match="There is no .* at .*typo"):

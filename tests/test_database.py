@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from gageledger.plans.publish import create_filled, publish_store, sync_snapshot_to_database
-from gageledger.schemas import CALIBRATIONS, GAGES, MEASUREMENTS, SHEET_ROWS, SNAPSHOT
+from gageledger.schemas import CALIBRATIONS, GAGES, MEASUREMENTS, SHEET_ROWS, SNAPSHOT, SUMMARY_COLUMNS
 from gageledger.sinks.database import SETTINGS, DatabaseUnreachable, configured_database, database_or_stand_in
 from tests.records import sheet_row
 
@@ -39,6 +39,8 @@ def test_published_tables_have_their_keys_and_refused_rows_are_set_aside(spark,
         (2, "too_long", "gages"),
     ]
     assert database.read(GAGES).select("gage_type", "manufacturer").collect() == [("", None)]
+    view = database.query("SELECT * FROM calibration_summary")
+    assert (view.columns, [row.serial_number for row in view.collect()]) == (list(SUMMARY_COLUMNS), ["G"])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.execute("""INSERT INTO gages ("serial_number") VALUES ('G')""")
     with pytest.raises(Py4JJavaError, match="foreign key"):

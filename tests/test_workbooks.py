@@ -1,21 +1,36 @@
 """The workbook scans and loads, against a naive reader whose cells are fed to the SQL twins."""
 
+import io
 import json
+import random
+from datetime import datetime
 from fnmatch import fnmatchcase
 from functools import cache
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
 
 from gageledger.catalog import QUERIES
-from gageledger.schemas import HEADED_ROWS, READINGS, SHEET_LAYOUT, SHEET_ROWS, WORKBOOKS
+from gageledger.plans.normalized import import_workbooks
+from gageledger.schemas import (
+    CALIBRATIONS,
+    EVENT_FIELDS,
+    HEADED_ROWS,
+    INPUT_ORDER,
+    READINGS,
+    SHEET_LAYOUT,
+    SHEET_ROWS,
+    WORKBOOKS,
+)
 from gageledger.sources import workbooks
-from gageledger.sources.landing import Landing
+from gageledger.sources.dataset import read_table
+from gageledger.sources.landing import Archive, Landing
 from gageledger.sources.xlsx import Workbook
 from gageledger.sql_twins import sql_twin
 from tests.comparing import assert_same_rows, assert_same_table, on_both_datasets, run_sql
 from tests.odd_data import arrow_table
-from tests.xlsx_files import naive_read, package
+from tests.xlsx_files import naive_read, package, workbook
 
 TEMPLATE = "calibration_template_v2.xlsx"
 
@@ -163,6 +178,13 @@ def test_import_equals_importing_the_picked_files_rows(result, datasets, query,
     assert_same_table(result(query, dataset), expected)
 
 
+@on_both_datasets("import_workbooks")
+def test_an_archive_loads_like_the_files_that_it_holds(spark, store, result, datasets, query, dataset):
+    store.run(import_workbooks, Archive(read_table(spark, datasets[dataset], WORKBOOKS)))
+    loaded = store.current().read(CALIBRATIONS, lineage=True).select(*INPUT_ORDER, *EVENT_FIELDS)
+    assert_same_table(loaded.toArrow(), result(query, dataset).select(loaded.columns))
+
+
 @on_both_datasets("sync_snapshot_from_workbooks")
 def test_sync_equals_syncing_the_picked_files_rows(result, datasets, query, dataset):
     folder = datasets[dataset]
@@ -247,7 +269,9 @@ def test_dates_follow_the_workbooks_own_epoch():
     assert list(Workbook(content).rows("S")) == [(1, [("datetime", "2026-06-10 00:00:00")])]
 
 
-def test_a_long_sheet_comes_whole_and_one_that_breaks_off_gives_nothing(frame):
+@pytest.mark.parametrize("rows_in_memory", [10, 10_000])
+def test_a_long_sheet_comes_whole_and_one_that_breaks_off_gives_nothing(frame, monkeypatch, rows_in_memory):
+    monkeypatch.setattr(workbooks, "_ROWS_IN_MEMORY", rows_in_memory)
     rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(1, 2501))
     # The second sheet is corrupted on purpose.
     contents = {"long": package({"MAIN_INPUT": rows}), "broken": package({"MAIN_INPUT": f"{rows}<row><c>"})}
@@ -256,6 +280,30 @@ def test_a_long_sheet_comes_whole_and_one_that_breaks_off_gives_nothing(frame):
     assert sorted(map(tuple, cells)) == [("long", number, str(number)) for number in range(1, 2501)]
 
 
+def test_no_damage_to_a_file_fails_the_scan(frame):
+    # Bytes of the archive, and characters of the XML inside it, are corrupted on purpose.
+    generator = random.Random(0)
+    sound = workbook([["text", 1, 0.5, True, datetime(2026, 6, 10)]] * 2)
+    with ZipFile(io.BytesIO(sound)) as archive:
+        members = {name: archive.read(name) for name in archive.namelist()}
+
+    def damaged(data: bytes, alphabet: bytes) -> bytes:
+        place = generator.randrange(len(data))
+        return data[:place] + bytes([generator.choice(alphabet)]) + data[place + 1 :]
+
+    def repacked(victim: str) -> bytes:
+        buffer = io.BytesIO()
+        with ZipFile(buffer, "w") as archive:
+            for name, data in members.items():
+                archive.writestr(name, damaged(data, b'09-.eAz"< ') if name == victim else data)
+        return buffer.getvalue()
+
+    contents = [damaged(sound, bytes(range(256))) for _ in range(3000)] + [*map(repacked, list(members) * 1000)]
+    files = frame(WORKBOOKS, [{"src_file": str(number), "content": data} for number, data in enumerate(contents)])
+    states = dict(workbooks.intake_report(workbooks.decode_sheets(files)).groupBy("state").count().collect())
+    assert sum(states.values()) == len(contents) > states["unreadable"] > 0
+
+
 def test_a_plain_landing_area_lists_and_reads_every_file(spark, tmp_path):
     contents = {"top.xlsx": b"1", "a/b/c/d/50%41 ä.xlsx": b"22", "a/_empty": b""}
     for path, content in contents.items():
