@@ -103,30 +103,29 @@ class Database:
             self.execute(f"DROP TABLE {name}")
 
     def create_statements(self, table: Table, staged: str) -> list[str]:
-        """Statements that create a table with its keys and fill it. Later ids follow the staged ones."""
+        """Statements that create a table, fill it and add its keys. Keys are built faster in bulk.
+
+        Ids that the database gives out later follow the staged ones.
+        """
         (last_id,) = self.numbers(f'SELECT MAX("id") FROM {staged}')
-        parts = [f'"id" BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {max(last_id, 0) + 1}) PRIMARY KEY']
-        defaults = {"status": f" DEFAULT '{SHEET_STATUS}'"}
-        if not self._is_derby:
-            # Derby cannot MERGE into a table with this default. The jobs never rely on it.
-            defaults |= dict.fromkeys(TIMESTAMPS, " DEFAULT CURRENT_TIMESTAMP")
-        for column in table.schema.fields[1:]:
-            required = " NOT NULL" if column.name in table.required else ""
-            parts.append(f'"{column.name}" {self._column_type(column)}{required}{defaults.get(column.name, "")}')
+        columns = [f'"id" BIGINT NOT NULL GENERATED BY DEFAULT AS IDENTITY (START WITH {max(last_id, 0) + 1})']
+        columns += (self._column_definition(table, column) for column in table.schema if column.name != "id")
+        keys = ['PRIMARY KEY ("id")']
         if unique := list(table.unique):
             if self._is_derby:
                 # Derby ignores trailing spaces when it compares text; the length tells such keys apart.
                 (text,) = (name for name in unique if table.schema[name].dataType == TEXT)
-                parts.append(f'"key_length" INT GENERATED ALWAYS AS (LENGTH("{text}"))')
+                columns.append(f'"key_length" INT GENERATED ALWAYS AS (LENGTH("{text}"))')
                 unique.append("key_length")
-            parts.append(f"UNIQUE ({_quoted(unique)})")
+            keys.append(f"UNIQUE ({_quoted(unique)})")
         if table.name in PARENTS:
             column, parent = PARENTS[table.name]
-            parts.append(f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ("id") ON DELETE CASCADE')
+            keys.append(f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ("id") ON DELETE CASCADE')
         names = _quoted(table.columns)
         return [
-            f"CREATE TABLE {table.name} ({', '.join(parts)})",
+            f"CREATE TABLE {table.name} ({', '.join(columns)})",
             f"INSERT INTO {table.name} ({names}) SELECT {names} FROM {staged}",
+            *(f"ALTER TABLE {table.name} ADD {key}" for key in keys),
         ]
 
     def upsert_statements(self, table: Table, staged: str, key: str, columns: Sequence[str]) -> list[str]:
@@ -165,6 +164,17 @@ class Database:
     def _read_options(self) -> dict[str, str]:
         return {**self.options, "preferTimestampNTZ": "true", "fetchsize": "10000"}
 
+    def _column_definition(self, table: Table, column: T.StructField) -> str:
+        definition = f'"{column.name}" {self._column_type(column)}'
+        if column.name in table.required:
+            return f"{definition} NOT NULL"
+        if column.name == "status":
+            return f"{definition} DEFAULT '{SHEET_STATUS}'"
+        # Derby cannot MERGE into a table with this default. The jobs never rely on it.
+        if column.name in TIMESTAMPS and not self._is_derby:
+            return f"{definition} DEFAULT CURRENT_TIMESTAMP"
+        return definition
+
     def _column_type(self, column: T.StructField) -> str:
         if column.dataType != TEXT:
             return "TIMESTAMP" if column.dataType == TIME else column.dataType.simpleString().upper()
