@@ -150,6 +150,12 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_existing(spark, args.store).read(schemas.TABLES[args.name], lineage=True), args.output)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that its current version does not need. Nothing is deleted."""
+    _existing(spark, args.store)
+    print(*Store(spark, args.store).unused_folders(), sep="\n")
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
@@ -183,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, _run_job, *kinds, "store", about=job)
         command.add_argument("--load-id", help="a name for this load; it is not run again once it has finished")
     add("reset", _reset, "store")
+    add("unused", _unused, "store")
     add("adopt", _adopt, "dataset", "store")
     add("preview", _preview, "landing", "output")
     add("export", _export, "store", "output")
@@ -194,11 +201,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
     for reader in (add("query", _query, "dataset", names=QUERIES), add("table", _table, "store", names=schemas.TABLES)):
         reader.add_argument("--output", help="write all rows to this new folder instead of showing the first")
+    commands.add_parser("queries", help="List the queries with what each returns.")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    if args.command == "queries":
+        print(*(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()), sep="\n")
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gageledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gageledger {args.command}").config(map=dict(args.conf)).getOrCreate()

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -24,7 +24,7 @@ def number_rows(rows: DataFrame, name: str = "position") -> tuple[DataFrame, int
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(marked.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=1))
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
     return marked.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)), starts[-1] - 1
 
 
@@ -95,6 +95,7 @@ class Timeline:
         return cls(keys, order, rows.where(pieces == 1), blocks)
 
     def rows(self) -> DataFrame:
+        """All rows, with the columns that have been added."""
         if self.blocks is None:
             return self.ordinary
         return self.ordinary.unionByName(self.blocks.drop("_block"))

@@ -23,7 +23,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    least_rows = max(1, int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))))
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
     counts = dict(

@@ -55,6 +55,6 @@ def build_documents(
 
 def export_payloads(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, folder: str) -> DataFrame:
     """Write the documents to a new folder, one per line, and return them with their counts."""
-    documents = materialize(build_documents(gages, calibrations, measurements))
+    documents = build_documents(gages, calibrations, measurements)
     documents.select("body").write.text(folder)
     return documents

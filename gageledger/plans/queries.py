@@ -1,6 +1,7 @@
 """Each job run on a working store made from a dataset, returning what it wrote there."""
 
 import logging
+from collections.abc import Callable
 from contextlib import suppress
 from functools import reduce
 
@@ -44,7 +45,7 @@ from gageledger.store import Load, Store, Version
 log = logging.getLogger(__name__)
 
 
-def _run(store: Store, job, *inputs) -> tuple[Version, Version]:
+def _run(store: Store, job: Callable, *inputs) -> tuple[Version, Version]:
     """The versions of a store before and after a job."""
     before = store.current()
     store.run(job, *inputs, load_time=LOAD_TIME)

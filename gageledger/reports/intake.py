@@ -1,6 +1,6 @@
 """Reports on the raw input: what the loads would accept, and what is wrong with the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.functions.dates import sheet_date
@@ -107,7 +107,7 @@ def sheet_column_profile(rows: DataFrame) -> DataFrame:
         .otherwise(F.char_length(text) > limit)
     )
 
-    def cells_where(condition):
+    def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return values.withColumn("text", trimmed("raw")).groupBy("column_name").agg(

@@ -28,7 +28,9 @@ INPUT_SHEET = "MAIN_INPUT"
 NORMALIZED_PREFIX = "calibration_template_v2"
 SNAPSHOT_PREFIX = "calibration_template"
 
-_ROWS_PER_PART = 1_000
+# Parts are small because Spark reads thousands of them at a time once they are materialized.
+_ROWS_PER_PART = 32
+_ROWS_PER_BATCH = 1_000
 # A longer sheet is decoded a second time rather than held in memory.
 _ROWS_IN_MEMORY = 50_000
 _SHEET_PARTS = struct_of(
@@ -117,7 +119,7 @@ def _decode(sheet: str, or_active: bool, schema: pa.Schema, batches: Batches) ->
             for number, part in enumerate(_sheet_parts(content.as_py() or b"", sheet, or_active)):
                 parts.append({"src_file": src_file.as_py(), "part": number, **part})
                 size += 1 + len(part["rows"])
-                if size >= _ROWS_PER_PART:
+                if size >= _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(parts, schema)
                     parts, size = [], 0
     yield pa.RecordBatch.from_pylist(parts, schema)

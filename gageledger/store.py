@@ -23,7 +23,7 @@ from gageledger.operators.checks import with_defaults
 from gageledger.operators.merge import overlay
 from gageledger.operators.ordered import last_per_key
 from gageledger.runtime import scratch_space
-from gageledger.schemas import PARENTS, TIMESTAMPS, Table
+from gageledger.schemas import PARENTS, TABLES, TIMESTAMPS, Table
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,10 @@ class Version:
 
 @dataclass
 class Load(Version):
-    """The next version of a store while a job builds it. It reads its own writes."""
+    """The next version of a store while a job builds it. It reads its own writes.
+
+    `time` stamps the rows that it adds. It is `streaming` if it handles one micro-batch of a stream.
+    """
 
     time: datetime
     streaming: bool
@@ -189,6 +192,17 @@ class Store:
         log.info("Published version %d of %s: %s", load.number, self.root, counts)
         return counts
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped jobs used. A running job's are not among them."""
+        version = self.current()
+        used = {folder for files in version.tables.values() for folder in files.folders + files.patches}
+        return [
+            version.locate(f"{table}/{name}")
+            for table in TABLES
+            for name in sorted(filesystem.list_names(self.spark, version.locate(table)))
+            if name < f"{version.number + 1:08d}" and f"{table}/{name}" not in used
+        ]
+
     def _manifest(self, number: int) -> str:
         return f"{self.root}/_versions/{number:08d}.json"
 

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from gageledger.catalog import QUERIES
 from gageledger.cli import main
 from gageledger.schemas import SHEET_LAYOUT
 from gageledger.sources.workbooks import TEMPLATE
@@ -35,3 +36,9 @@ def test_publishing_without_a_database_says_what_to_set(spark, tmp_path):
     main(["reset", str(tmp_path / "store")])
     with pytest.raises(SystemExit, match="spark.gageledger.jdbc.url"):
         main(["publish", str(tmp_path / "store"), str(tmp_path / "held")])
+
+
+def test_every_query_is_listed_with_a_description(capsys):
+    main(["queries"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == QUERIES.keys() and all(listed.values())

@@ -65,8 +65,15 @@ def test_an_unreachable_database_fails_clearly_before_any_write(spark, tables, t
 
 
 def test_rows_that_a_retried_task_sends_twice_are_staged_once(database, tables, monkeypatch):
-    send, repeats = DataFrameWriter.jdbc, iter([2, 1])
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [send(*arguments) for _ in range(next(repeats))])
+    send, pending = DataFrameWriter.jdbc, {database.url}
+
+    def send_twice_at_first(writer, url, *arguments):
+        send(writer, url, *arguments)
+        if url in pending:
+            pending.remove(url)
+            send(writer, url, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_twice_at_first)
     with database.staged(tables[2], "id") as staged:
         assert database.numbers(f'SELECT COUNT(*), COUNT(DISTINCT "id") FROM {staged}') == [5, 5]
 

@@ -58,6 +58,19 @@ def test_an_earlier_version_stays_readable(store, put_gage):
     assert earlier.read(GAGES).first().serial_number == "old"
 
 
+def test_unused_folders_leave_out_those_in_use_or_being_written(store, put_gage):
+    def write_and_look(load):
+        put_gage(load, 1, "newer")
+        assert store.unused_folders() == unused
+
+    store.run(put_gage, 1, "old")
+    store.run(put_gage, 1, "new")
+    version, unused = store.current(), store.unused_folders()
+    in_use = set(map(version.locate, version.files(GAGES).folders))
+    assert set(unused) == {str(path) for path in Path(store.root, GAGES.name).iterdir()} - in_use != set()
+    store.run(write_and_look)
+
+
 def test_a_stream_writes_patches_and_folds_them_in_time(store, put_gage, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     patches = []
