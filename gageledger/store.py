@@ -7,6 +7,7 @@ a finished load is recognized when it is started again. Nothing is overwritten o
 
 import json
 import logging
+import posixpath
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -74,7 +75,7 @@ class Version:
 
     def locate(self, folder: str) -> str:
         """The store's own folders are listed relative to its root, adopted ones as full URIs."""
-        return folder if ":" in folder else f"{self.root}/{folder}"
+        return folder if ":" in folder else posixpath.join(self.root, folder)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         if not folders:
