@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, such as a check gage, holds much of a table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,17 @@ _DRAWS_PER_HOT_KEY = 200
 _PIECES_PER_PARTITION = 8
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_pieces(
+    rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Column | None:
     """An expression for the number of pieces to cut a row's key into, or None if no key is hot.
 
     A key is hot if it has more rows than an even shuffle partition and than the setting
     `spark.gageledger.hotKeyRows`, so there are fewer hot keys than partitions. The counts are
     estimates; they decide where rows are processed and never what a result holds.
+
+    If the keyed rows are costly to make, pass their source as `rows` and the step that makes them
+    as `expand`, which then runs on a sample only.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
@@ -27,8 +32,8 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
     counts = dict(
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction=fraction, seed=0)
+        expand(rows.sample(fraction=fraction, seed=0))
+        .select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .count()
         .where(F.col("count") > least_rows * fraction)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gageledger.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # By default, Spark does not cut its input into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -61,6 +62,22 @@ def _scratch(spark: SparkSession) -> TemporaryFolder:
     return _application_scratch[shared]
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, freed with the current `scratch_space` or else the application."""
+    return f"{_scratch(spark).path}/{uuid4().hex}"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as that action ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and read them from there.
 
@@ -68,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     prune columns and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch(spark).path}/{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
