@@ -44,7 +44,7 @@ _MACROS = {
 
 def sql_twin(query: Callable) -> str | None:
     """The query's twin as one self-contained statement, or None if it has none."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = files(query.__module__) / "sql" / f"{query.__name__}.sql"
     if not source.is_file():
         return None
     statement, relations = source.read_text(), []
