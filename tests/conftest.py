@@ -49,9 +49,16 @@ def strained_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
+def sample_dataset() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01.", returncode=pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def datasets(tmp_path_factory, sample_dataset) -> dict[str, str]:
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "sample": sample_dataset,
         "odd": write_dataset(tmp_path_factory.mktemp("odd"), OddData(1).tables()),
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }
