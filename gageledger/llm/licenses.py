@@ -50,10 +50,14 @@ class Vocabulary:
         return F.array_distinct(F.array_compact(numbers))
 
     def similarity(self, features: Column, label: Column) -> Column:
-        """The largest share of one of the family's templates that the features contain."""
+        """The largest share of one of the family's templates that the features contain.
+
+        It is taken by weight and by number, whichever is less, so neither common words nor one rare word make a match.
+        """
 
         def contained(template: Column) -> Column:
-            return _total(F.filter(template, lambda gram: F.array_contains(features, gram["feature"]))["share"])
+            found = F.filter(template, lambda gram: F.array_contains(features, gram["feature"]))
+            return let(found, lambda grams: F.least(_total(grams["share"]), F.size(grams) / F.size(template)))
 
         shares = constant(self.templates, "array<array<array<struct<feature: int, share: double>>>>")
         return F.array_max(F.transform(shares[label], contained))
