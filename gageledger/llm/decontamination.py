@@ -35,9 +35,10 @@ _UNIT_FORMS = """
 _UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_FORMS]
 # Words that begin English sentences and questions. With a capital letter they are still no names.
 _COMMON_WORDS = """
-    a after all an and are as at before but by calculate can compute determine did do does during each every explain find
-    for from given has have he her his how if in is it its let my no not of on or our she so solve some suppose that the
-    their then there these they this those to was we were what when where which while who why will with write you your
+    a after all an and are as at before but by calculate can compute determine did do does during each every explain
+    find for from given has have he her his how if in is it its let my no not of on or our she so solve some suppose
+    that the their then there these they this those to was we were what when where which while who why will with write
+    you your
 """.split()
 
 

@@ -35,8 +35,9 @@ _NAMES = {
     "proprietary": ("a proprietary license",),
     "public-domain": ("CC0", "the CC0 1.0 Universal Public Domain Dedication", "the Unlicense"),
     UNKNOWN: (
-        "the Artistic License 2.0", "the Boost Software License, Version 1.0", "the Eclipse Public License, version 2.0",
-        "the GNU Free Documentation License", "the Open Government License, version 3.0", "the zlib License",
+        "the Artistic License 2.0", "the Boost Software License, Version 1.0",
+        "the Eclipse Public License, version 2.0", "the GNU Free Documentation License",
+        "the Open Government License, version 3.0", "the zlib License",
         "a separate license", "the same license", "state law", "an agreement",
     ),
 }

@@ -98,8 +98,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     with releasing_shuffles(docs.sparkSession):
         prints = materialize(fingerprints(docs, shingle_words).withColumnRenamed("fingerprint", "node"))
         nodes = materialize(prints.groupBy("node").agg(F.min("doc.doc_id").alias("first_id")))
-        groups = with_component_ids(nodes, spanning_links(nodes, max_distance, tile_rows))
-        return lookup(prints, groups, ["node"], spread_by=["doc"])
+        # A retried task may choose another forest, and parts of two forests must not meet in a shuffle.
+        links = materialize(spanning_links(nodes, max_distance, tile_rows))
+        return lookup(prints, with_component_ids(nodes, links), ["node"], spread_by=["doc"])
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

@@ -69,8 +69,8 @@ def with_edits(docs: DataFrame, edit_log: DataFrame) -> DataFrame:
     once, and edits of a null or unknown id are ignored.
     """
     entry = F.struct("seq", F.struct("start", "length", "replacement").alias("edit"))
-    logs = edit_log.where("doc_id IS NOT NULL").groupBy("doc_id")
-    return docs.drop("edits").join(logs.agg(F.sort_array(F.collect_set(entry))["edit"].alias("edits")), "doc_id", "left")
+    edits = F.sort_array(F.collect_set(entry))["edit"].alias("edits")
+    return docs.drop("edits").join(edit_log.where("doc_id IS NOT NULL").groupBy("doc_id").agg(edits), "doc_id", "left")
 
 
 class SegmentTree(NamedTuple):

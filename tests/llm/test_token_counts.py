@@ -51,8 +51,8 @@ def test_random_edits_count_like_encoding_afresh(spark, plain_ids):
             edits.append((start, length, replacement))
         rows.append((doc_id, original, edits))
         expected.append((doc_id, text, len(plain_ids(original)), len(plain_ids(text))))
-    counted = count_tokens(table(spark, EDITED, rows), edits="changes")
-    assert in_any_order(counted.select("doc_id", "text", "tokens_before", "n_tokens").collect()) == in_any_order(expected)
+    counted = count_tokens(table(spark, EDITED, rows), edits="changes").drop("token_tree", "reencoded_chars")
+    assert in_any_order(counted.collect()) == in_any_order(expected)
 
 
 def test_odd_edits_are_clipped_or_skipped(spark):
