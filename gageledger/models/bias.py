@@ -1,10 +1,12 @@
 """Telling a technician's habit of reading high or low from the errors of the gages they check."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.models.features import clipped, observations
-from gageledger.operators.skew import lookup
+from gageledger.operators.skew import lookup, repeated_lookup
 from gageledger.runtime import materialize
 
 _LARGEST_DEVIATION = 3.0
@@ -28,6 +30,7 @@ def technician_bias(
     weight = F.sum("n") + penalty
     per_gage = pairs.groupBy("gage_id").agg(weight.alias("weight"), (F.sum("total") / weight).alias("level"))
     pairs = materialize(lookup(pairs, per_gage, ["gage_id"], spread_by=["calibrated_by"]))
+    by_gage = repeated_lookup(pairs, ["gage_id"], spread_by=["calibrated_by"])
     technicians = pairs.groupBy("calibrated_by").agg(
         F.sum("n").alias("observations"),
         F.expr("sum(total) / sum(n)").alias("raw_mean"),
@@ -37,8 +40,9 @@ def technician_bias(
     )
     state = materialize(technicians.selectExpr("*", "0D AS bias", "residual / diagonal AS direction"))
 
+    by_technician = repeated_lookup(pairs, ["calibrated_by"], spread_by=["gage_id"])
     while True:
-        state = materialize(_with_image(state, pairs, penalty))
+        state = materialize(_with_image(state, by_technician, by_gage, penalty))
         # The matrix is diagonally dominant and has no positive entry off the diagonal, so no effect
         # is further from the solution than the largest residual relative to its row's sum.
         sums = state.selectExpr(
@@ -60,11 +64,10 @@ def technician_bias(
         })
 
 
-def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
+def _with_image(state: DataFrame, by_technician: Callable, by_gage: Callable, penalty: float) -> DataFrame:
     """Set `image` to the system's matrix times `direction`, by way of the gages."""
-    directed = lookup(pairs, state.select("calibrated_by", "direction"), ["calibrated_by"], spread_by=["gage_id"])
+    directed = by_technician(state.select("calibrated_by", "direction"))
     shifts = directed.groupBy("gage_id").agg(F.expr("sum(n * direction / weight) AS shift"))
-    shifted = lookup(pairs, shifts, ["gage_id"], spread_by=["calibrated_by"])
-    absorbed = shifted.groupBy("calibrated_by").agg(F.expr("sum(n * shift) AS absorbed"))
+    absorbed = by_gage(shifts).groupBy("calibrated_by").agg(F.expr("sum(n * shift) AS absorbed"))
     image = (F.col("observations") + penalty) * F.col("direction") - F.col("absorbed")
     return state.join(absorbed, "calibrated_by").withColumn("image", image).drop("absorbed")

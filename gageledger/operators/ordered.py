@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gageledger.operators.skew import hot_key_pieces
-from gageledger.runtime import materialize, shuffle_partitions
+from gageledger.runtime import materialize, observed, shuffle_partitions, spread
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# The lines of a block are the bits of one long.
+_LINES_PER_BLOCK = 64
 
 
 def number_rows(rows: DataFrame, name: str = "position") -> tuple[DataFrame, int]:
@@ -28,6 +30,25 @@ def number_rows(rows: DataFrame, name: str = "position") -> tuple[DataFrame, int
     return marked.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)), starts[-1] - 1
 
 
+def number_lines(rows: DataFrame, file: str, line: str) -> tuple[DataFrame, int]:
+    """Give rows a unique `position` that rises with `file` and `line`, with gaps, and return a bound on it.
+
+    The rows are not sorted. Only their blocks of consecutive lines are, and a row adds its place in its block.
+    """
+    place = F.pmod(line, F.lit(_LINES_PER_BLOCK))
+    placed = rows.withColumns({"_block": F.col(line) - place, "_place": place.cast("int")})
+    repeats = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, _place))) AS repeats")
+    ordered = placed.groupBy(file, "_block").agg(repeats).orderBy(file, "_block")
+    ordered, most = observed(ordered, repeats=F.max("repeats"))
+    blocks, count = number_rows(ordered.drop("repeats"))
+
+    position, copies = (F.col("position") - 1) * _LINES_PER_BLOCK + F.col("_place"), most()["repeats"] + 1
+    copy = F.row_number().over(Window.partitionBy(file, line).orderBy(F.hash(*rows.columns))) if copies > 1 else 1
+    joined = spread(placed, file, "_block").join(blocks, [file, "_block"])
+    numbered = joined.withColumn("position", position * copies + copy).drop("_block", "_place")
+    return numbered, count * _LINES_PER_BLOCK * copies
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The last whole row of each key, nulls included, beside any further aggregates of the key."""
     return _one_per_key(rows, keys, order, F.max_by, totals)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,23 @@ def lookup(
     broadcast, the rows of hot keys are salted by `spread_by`, columns that tell them apart, and
     only those keys' entries are replicated. Finding the hot keys scans the key columns of `rows`.
     """
+    return repeated_lookup(rows, on, spread_by=spread_by)(entries, how)
+
+
+def repeated_lookup(rows: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]) -> Callable[..., DataFrame]:
+    """A `lookup` for the same `rows` in changing entries, which finds their hot keys at most once."""
     on = list(on)
-    pieces = None if will_broadcast(entries) else hot_key_pieces(rows, on)
-    if pieces is None:
-        return rows.join(entries, on, how)
-    # Both sides find a key's pieces by its hash, which depends on its type.
-    wanted, given = dict(rows.dtypes), dict(entries.dtypes)
-    entries = entries.withColumns({key: F.col(key).try_cast(wanted[key]) for key in on if given[key] != wanted[key]})
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
-    replicated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+    hot_keys = cache(lambda: hot_key_pieces(rows, on))
+
+    def join(entries: DataFrame, how: str = "inner") -> DataFrame:
+        pieces = None if will_broadcast(entries) else hot_keys()
+        if pieces is None:
+            return rows.join(entries, on, how)
+        # Both sides find a key's pieces by its hash, which depends on its type.
+        wanted, given = dict(rows.dtypes), dict(entries.dtypes)
+        typed = entries.withColumns({key: F.col(key).try_cast(wanted[key]) for key in on if given[key] != wanted[key]})
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+        replicated = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+
+    return join

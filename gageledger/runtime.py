@@ -1,12 +1,12 @@
 """Where intermediate results live, and what the session says about parallelism and size."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gageledger.filesystem import TemporaryFolder
 
@@ -90,20 +90,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Let the write of `rows` compute some `totals` on its way, which spares them a job of their own.
+
+    Returns the rows to write, and a function that gives the totals after that. Null reads as 0.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return watched, lambda: {name: observation.get.get(name) or 0 for name in totals}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds, and at least as many as there are cores."""
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     return max(int(setting) if setting.isdigit() else 0, spark.sparkContext.defaultParallelism)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a plain scan is the size of the files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate for `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -112,4 +123,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A larger input already keeps every core busy and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
