@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gageledger.operators import contest
 from gageledger.operators.contest import losing_batches
 from gageledger.operators.graph import connected_components, count_dependents, follow_chains
-from gageledger.operators.ordered import Timeline, number_rows
+from gageledger.operators.ordered import Timeline, number_lines, number_rows
 from gageledger.operators.similarity import similar_sets, within_one_edit
 from gageledger.operators.skew import hot_key_pieces, lookup
 from gageledger.operators.trials import columns_to_fields, trial_matrix
@@ -74,8 +75,16 @@ def test_timeline_equals_plain_windows_across_block_borders(skewed, reach):
     assert rows_of(result.rows()) == rows_of(expected)
 
 
-@pytest.mark.parametrize("claims_per_task", [0, 10, 1000])
-def test_losing_batches_are_those_of_inserting_one_by_one(spark, claims_per_task):
+def test_lines_get_unique_positions_in_their_order_even_if_some_repeat(strained_spark):
+    lines = [(file, line) for file in "ba" for line in (-65, -1, 0, 63, 64, 64, 64, 10**12)]
+    numbered, bound = number_lines(strained_spark.createDataFrame(lines, "file string, line long"), "file", "line")
+    by_position = {row.position: (row.file, row.line) for row in numbered.collect()}
+    assert [by_position[position] for position in sorted(by_position)] == sorted(lines)
+    assert 1 <= min(by_position) and max(by_position) <= bound < 10_000
+
+
+@pytest.mark.parametrize("blocks", [None, 3, 12])
+def test_losing_batches_are_those_of_inserting_one_by_one(spark, blocks):
     generator = random.Random(3)
     batches = {f"b{n:02}": {f"k{generator.randrange(50)}" for _ in range(2)} for n in range(40)}
     batches |= {f"c{n}": {f"link{n}", f"link{n + 1}"} for n in range(6)}
@@ -86,7 +95,16 @@ def test_losing_batches_are_those_of_inserting_one_by_one(spark, claims_per_task
         else:
             taken |= keys
     claims = spark.createDataFrame([(b, k) for b, keys in batches.items() for k in keys], "batch string, key string")
-    assert rows_of(losing_batches(claims, claims_per_task)) == expected
+    assert rows_of(losing_batches(claims, blocks)) == expected
+
+
+def test_a_long_chain_of_batches_takes_one_pass_per_block(strained_spark, monkeypatch):
+    passes, decide = [], contest._decide_blocks
+    monkeypatch.setattr(contest, "_decide_blocks", lambda state: passes.append(state) or decide(state))
+    links = "format_string('%05d', id) AS batch", "explode(array(STRING(id), STRING(id + 1))) AS key"
+    losers = losing_batches(strained_spark.range(60_000).selectExpr(*links), blocks=4)
+    assert rows_of(losers) == [(f"{number:05}",) for number in range(1, 60_000, 2)]
+    assert len(passes) == 4
 
 
 @pytest.fixture(scope="module")
