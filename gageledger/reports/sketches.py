@@ -66,10 +66,10 @@ def approx_frequent_serials(rows: DataFrame, share: float = 0.01) -> DataFrame:
         F.count("*").alias("found"),
         *(F.expr(f"approx_top_k({role}, {round(10 / share)}, {round(40 / share)}) AS {role}") for role in roles),
     )
-    leaders = sketches.unpivot("found", list(roles), "role", "top").select("role", "found", F.posexplode("top"))
-    # Only the first entry of a sketch carries its row count on. Nulls are entries too, so no sketch is empty.
+    leaders = sketches.unpivot("found", list(roles), "role", "top").select("role", "found", F.posexplode_outer("top"))
+    # One row of each sketch carries its count on: the first, or the null row of a sketch without any entry.
     counts = leaders.groupBy("role", F.col("col.item").alias("serial_number")).agg(
-        F.sum("col.count").alias("estimated_rows"), F.expr("sum(IF(pos = 0, found, 0))").alias("total_rows")
+        F.sum("col.count").alias("estimated_rows"), F.expr("sum(IF(pos > 0, 0, found))").alias("total_rows")
     )
     totalled = counts.withColumn("total_rows", F.sum("total_rows").over(Window.partitionBy("role")))
     return totalled.where(f"serial_number IS NOT NULL AND estimated_rows >= {0.75 * share} * total_rows")

@@ -79,6 +79,14 @@ def test_sketches_of_separate_tasks_add_up(frame, monkeypatch):
     assert sketches.approx_distinct_gages(table).first().gages == pytest.approx(len(set(serials)), rel=0.03)
 
 
+def test_a_group_of_tasks_without_a_frequent_serial_still_counts(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 1)
+    # A sketch of 4,096 slots drops all serials that it has seen once when the 3,073rd arrives.
+    size, serial = 12 * 3073, "IF(id < 70, 'RARE', concat('G', id)) AS serial_number"
+    rows = spark.range(size, numPartitions=12).selectExpr(serial, "'text' AS serial_kind", f"'M' AS {MASTER}")
+    assert sketches.approx_frequent_serials(rows).collect() == [("master", "M", size, size)]
+
+
 @on_both_datasets("audit_sample")
 def test_audit_sample_is_fair_and_ignores_row_order(spark, result, datasets, query, dataset):
     strata, drawn = defaultdict(list), defaultdict(set)
