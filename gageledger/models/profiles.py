@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 _BIASES = {checkpoint: f"bias_{checkpoint.lower()}" for checkpoint in CHECKPOINTS}
 _LARGEST_BIAS = 3.0
 
-# A model with fewer calibrations is judged against all gages of its graduation.
-_LEAST_PEERS = 30
 # A slipped point makes a value at least ten times too large, and so does a wrong unit; this leaves
 # room for the scatter of the values themselves.
 _GROSS_FACTOR = 5
@@ -75,13 +73,16 @@ def cluster_error_profiles(
 
 
 def score_unusual_calibrations(
-    gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, threshold: float = 5.0
+    gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, threshold: float = 5.0, prior_peers: int = 10
 ) -> DataFrame:
     """Rank the measured calibrations by how far their worst reading lies beyond normal for the model.
 
     Normal is learned as quantiles, which the outliers do not move: `score` is 0 at the median of the
     model's worst readings and 1 at their 90th percentile. From `threshold` on, `suspicion` is
     'slipped_decimal' if one reading stands out, 'wrong_unit' if all are far too large, else 'damage'.
+
+    A model's own quantiles are blended with those of all gages of its graduation, which weigh as
+    much as `prior_peers` of its own calibrations. Rare models thus lean on their graduation.
     """
     sizes = measurements.where("value IS NOT NULL").groupBy("calibration_id").agg(
         F.expr("max(abs(value)) AS worst_deviation"),
@@ -93,23 +94,23 @@ def score_unusual_calibrations(
     # As structs, the groups can be joined on when a model or graduation is null.
     model = F.struct("model_number", F.struct("graduation").alias("grade"))
     measured = materialize(described.join(sizes, "calibration_id")).withColumn("model", model)
-    norm = F.struct(
-        F.expr("percentile_approx(DOUBLE(worst_deviation), array(0.5, 0.9), 1000) AS worst"),
-        F.expr("percentile_approx(other_deviation, 0.9, 1000) AS other"),
+    norm = F.array_append(
+        F.expr("percentile_approx(DOUBLE(worst_deviation), array(0.5, 0.9), 1000)"),
+        F.expr("percentile_approx(other_deviation, 0.9, 1000)"),
     )
     by_model = materialize(measured.groupBy("model", "model.grade").agg(norm.alias("own"), F.count("*").alias("peers")))
     by_grade = measured.groupBy("model.grade").agg(norm.alias("borrowed"))
     norms = lookup(by_model, by_grade, ["grade"], spread_by=["model"]).selectExpr(
-        "model", f"IF(peers >= {_LEAST_PEERS}, own, borrowed) AS norm"
+        "model", f"zip_with(own, borrowed, (a, b) -> b + (a - b) * peers / (peers + {prior_peers})) AS norm"
     )
 
-    worst, other, normal = F.col("worst_deviation").cast("double"), F.col("other_deviation"), F.col("norm")
-    median, high = normal["worst"][0], normal["worst"][1]
+    worst, other = F.col("worst_deviation").cast("double"), F.col("other_deviation")
+    median, high, high_other = (F.col("norm")[index] for index in range(3))
     score = (worst - median) / F.greatest(high - median, median / 2, F.lit(_RESOLUTION))
     suspicion = (
         F.when(score < threshold, None)
         .when(other.isNull() | (worst >= _GROSS_FACTOR * other), "slipped_decimal")
-        .when(other >= _GROSS_FACTOR * normal["other"], "wrong_unit")
+        .when(other >= _GROSS_FACTOR * high_other, "wrong_unit")
         .otherwise("damage")
     )
     scored = lookup(measured, norms, ["model"], spread_by=["calibration_id"]).select(

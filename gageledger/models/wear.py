@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,25 +40,22 @@ def _fit_failure_risk(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     Without both failures and passes to learn from, it gives the smoothed overall rate.
     """
-    features = array_to_vector(
-        F.array(
-            F.abs(clipped(expected_deviation(), PLAUSIBLE_DEVIATION)),
-            F.expr("last_worst * (1 - last_failed)"),
-            F.expr("last_worst * last_failed"),
-            "last_failed",
-            "failure_share",
-            "unmeasured",
-            "years",
-        )
-    )
+    features = [
+        F.abs(clipped(expected_deviation(), PLAUSIBLE_DEVIATION)),
+        F.expr("last_worst * (1 - last_failed)"),
+        F.expr("last_worst * last_failed"),
+        *map(F.col, ("last_failed", "failure_share", "unmeasured", "years")),
+    ]
     sizes = count_rows(training, cases=F.lit(True), failures=F.col("failed"))
     if sizes["failures"] in (0, sizes["cases"]):
         return lambda rows: rows.withColumn("probability", F.lit((sizes["failures"] + 1) / (sizes["cases"] + 2)))
-    examples = training.select(features.alias("features"), F.col("failed").cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    examples = training.select(vector, F.col("failed").cast("double").alias("label"))
     model = LogisticRegression(regParam=1 / sizes["cases"], tol=1e-4).fit(examples)
-    return lambda rows: model.transform(rows.withColumn("features", features)).withColumn(
-        "probability", vector_to_array(F.col("probability"))[1]
-    )
+    # Spark 4.1 cannot send this kind of model to its tasks once the session has observed any metrics.
+    weights = model.coefficients.toArray().tolist()
+    logit = sum(weight * feature for weight, feature in zip(weights, features)) + model.intercept
+    return lambda rows: rows.withColumn("probability", 1 / (1 + F.exp(-logit)))
 
 
 def predict_failure(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, cutoff: date) -> Scored:
@@ -79,7 +76,8 @@ def predict_failure(gages: DataFrame, calibrations: DataFrame, measurements: Dat
 def forecast_deviation(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, cutoff: date) -> Scored:
     """Learn from the calibrations before `cutoff` to forecast the mean deviation of each later one.
 
-    With nothing to learn from, the forecast carries each gage's own drift forward.
+    A ridge regression learns how far off it is to carry each gage's own drift forward. The fewer
+    the cases, the smaller that correction stays; with nothing to learn from there is none.
     """
     known = cases(materialize(observations(gages, calibrations, measurements).where("deviation IS NOT NULL")))
     terms = (
@@ -91,16 +89,18 @@ def forecast_deviation(gages: DataFrame, calibrations: DataFrame, measurements:
     )
     examples = known.withColumns({
         "features": array_to_vector(F.array(*map(F.expr, terms))),
-        "label": clipped(F.col("deviation"), PLAUSIBLE_DEVIATION),
+        "label": clipped(F.col("deviation"), PLAUSIBLE_DEVIATION) - expected_deviation(),
     })
     is_past = F.col("date_calibrated") < cutoff
     training, later = examples.where(is_past), examples.where(~is_past)
-    if training.where("label != 0 AND usual_deviation != 0").count() > len(terms):
-        model = LinearRegression(regParam=1e-3, solver="normal", predictionCol="forecast").fit(training)
-        later = model.transform(later)
+    sizes = count_rows(training, cases=F.lit(True), misses=F.col("label") != 0)
+    if sizes["misses"]:
+        ridge = LinearRegression(regParam=1 / sizes["cases"], solver="normal", predictionCol="correction")
+        later = ridge.fit(training).transform(later)
     else:
-        later = later.withColumn("forecast", expected_deviation())
-    predictions = later.selectExpr("calibration_id", "gage_id", "deviation AS actual", "forecast")
+        later = later.withColumn("correction", F.lit(0.0))
+    forecast = (expected_deviation() + F.col("correction")).alias("forecast")
+    predictions = later.select("calibration_id", "gage_id", F.col("deviation").alias("actual"), forecast)
 
     errors = predictions.selectExpr(
         "count(*) AS cases",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gageledger.models.gage_types import infer_gage_type
 from gageledger.models.header_names import match_unknown_headers, repair_headers
 from gageledger.models.notes import group_failure_notes
-from gageledger.models.profiles import score_unusual_calibrations
+from gageledger.models.profiles import cluster_error_profiles, score_unusual_calibrations
 from gageledger.models.queries import CUTOFF
 from gageledger.models.wear import CANDIDATE_INTERVALS, forecast_deviation, predict_failure
 from gageledger.operators.headers import file_headers
@@ -83,6 +83,41 @@ def test_a_prediction_knows_nothing_of_its_own_day(spark, datasets, model, colum
     assert first == pytest.approx(second, abs=1e-6)
 
 
+def test_the_reported_quality_is_that_of_the_predictions(spark, datasets):
+    tables = read_tables(spark, datasets["sample"], *NORMALIZED)
+    predictions, quality = predict_failure(*tables, CUTOFF)
+    cases = predictions.toPandas()
+    failed, passed = cases.probability[cases.failed].to_numpy(), cases.probability[~cases.failed].to_numpy()
+    area = pytest.approx((failed[:, None] > passed).mean(), abs=0.01)
+    assert quality == {"cases": len(cases), "failures": len(failed), "area_under_roc": area}
+
+    predictions, quality = forecast_deviation(*tables, CUTOFF)
+    cases = predictions.toPandas()
+    errors = {"median_error": cases.forecast - cases.actual, "median_deviation": cases.actual}
+    medians = {name: values.abs().median() for name, values in errors.items()}
+    assert quality == pytest.approx({"cases": len(cases), **medians}, rel=0.02)
+
+
+def test_the_reported_centers_are_those_of_the_members(spark, datasets):
+    members, centers = cluster_error_profiles(*read_tables(spark, datasets["sample"], *NORMALIZED))
+    clusters = members.drop("gage_id").toPandas().groupby("cluster")
+    expected = pd.concat([clusters.size(), clusters.mean()], axis=1).reset_index()
+    assert np.array(centers) == pytest.approx(expected.to_numpy())
+
+
+def test_a_score_moves_evenly_with_the_number_of_peers(frame):
+    # Each model has that many ordinary calibrations, and one whose id is that number.
+    readings = {(peers, 1000 * peers + n): 10 for peers in (27, 28, 29, 30) for n in range(peers)}
+    readings |= {(peers, peers): 90 for peers in (27, 28, 29, 30)} | {(0, -n): 40 for n in range(1, 400)}
+    scored = score_unusual_calibrations(
+        frame(GAGES, [{"id": model, "model_number": str(model)} for model in {model for model, _ in readings}]),
+        frame(CALIBRATIONS, [{"id": number, "gage_id": model} for model, number in readings]),
+        frame(MEASUREMENTS, [{"calibration_id": n, "value": Decimal(value)} for (_, n), value in readings.items()]),
+    )
+    scores = dict(scored.select("calibration_id", "score").collect())
+    assert all(0 < scores[peers + 1] / scores[peers] - 1 < 0.02 for peers in (27, 28, 29))
+
+
 @on_sample("recommend_intervals")
 def test_gages_that_drift_faster_get_shorter_intervals(result, datasets, query, dataset):
     advice = result(query, dataset).to_pandas()
