@@ -1,3 +1,3 @@
 """Load, maintain and analyse the calibration records of measuring instruments with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -5,16 +5,28 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gageledger import schemas
 from gageledger.catalog import QUERIES
 from gageledger.functions.dates import utc_now
-from gageledger.plans import edits, export, headers, lifecycle, maintenance, normalized, publish, snapshot, summary
+from gageledger.plans import (
+    database_loads,
+    edits,
+    export,
+    headers,
+    lifecycle,
+    maintenance,
+    normalized,
+    publish,
+    snapshot,
+    summary,
+)
 from gageledger.sinks.database import SETTINGS, Database, DatabaseUnreachable, configured_database
 from gageledger.sources.dataset import open_dataset
-from gageledger.sources.documents import read_documents
+from gageledger.sources.documents import read_documents, read_payload_files
 from gageledger.sources.landing import Archive, FileSource, Landing
 from gageledger.store import Store, Version, adopt_tables
 from gageledger.streaming import loads, monitors
@@ -36,6 +48,7 @@ _INPUTS = {
     "headed_rows": ("header-named rows as Parquet", _parquet(schemas.HEADED_ROWS)),
     "payloads": ("payloads as Parquet", _parquet(schemas.PAYLOADS)),
     "documents": ("payload bodies as JSON Lines", read_documents),
+    "payload_files": ("payloads as JSON Lines of seq and body", read_payload_files),
     "edits": ("reading edits as Parquet", _parquet(schemas.MEASUREMENT_EDITS)),
     "requests": ("delete requests as Parquet", _parquet(schemas.DELETE_REQUESTS)),
 }
@@ -47,6 +60,7 @@ _JOBS = {
     "import-new-events": (normalized.import_new_events, "rows"),
     "import-payloads": (normalized.import_payloads, "payloads"),
     "import-documents": (normalized.import_payloads, "documents"),
+    "import-payload-files": (normalized.import_payloads, "payload_files"),
     "sync-workbooks": (snapshot.sync_snapshot_from_workbooks, "landing"),
     "sync-rows": (snapshot.sync_snapshot, "rows"),
     "insert-workbooks": (headers.import_workbooks_by_header, "landing"),
@@ -62,6 +76,15 @@ _JOBS = {
     "rebuild": (lifecycle.rebuild_store, "rows", "payloads"),
 }
 
+# Command -> the load into the configured database that it runs, and the kind of its input.
+_DATABASE_LOADS = {
+    "import-workbooks-database": (database_loads.import_workbooks, "landing"),
+    "import-payloads-database": (database_loads.import_payloads, "payload_files"),
+    "sync-database": (database_loads.sync_rows, "rows"),
+    "sync-workbooks-database": (database_loads.sync_workbooks, "landing"),
+    "insert-database": (database_loads.import_by_header, "headed_rows"),
+}
+
 _STREAMS = {
     "workbooks": lambda store, folder, every: loads.stream_workbooks(store, Landing(store.spark, folder), every),
     "rows": loads.stream_sheet_rows,
@@ -82,6 +105,13 @@ def _existing(spark: SparkSession, root: str) -> Version:
     return version
 
 
+def _new(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
+    if store.current().number:
+        raise FileExistsError(f"There is a store at {root} already")
+    return store
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, *kinds = _JOBS[args.command]
     inputs = (_INPUTS[kind][1](spark, getattr(args, kind)) for kind in kinds)
@@ -95,10 +125,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from the four stored tables of a dataset, without copying them."""
-    store = Store(spark, args.store)
-    if store.current().number:
-        raise FileExistsError(f"There is a store at {args.store} already")
-    store.run(adopt_tables, open_dataset(spark, args.dataset), *schemas.STORED_TABLES)
+    _new(spark, args.store).run(adopt_tables, open_dataset(spark, args.dataset), *schemas.STORED_TABLES)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +147,12 @@ def _database(spark: SparkSession) -> Database:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the normalized tables into the configured database."""
     tables = map(_existing(spark, args.store).read, schemas.NORMALIZED)
-    publish.publish_store(_database(spark), *tables, args.held_back, refresh=args.refresh).show(truncate=False)
+    if args.refresh:
+        changes = publish.refresh_store(_database(spark), *tables, args.held_back)
+        report = changes.groupBy("table_name", "action").count()
+    else:
+        report = publish.publish_store(_database(spark), *tables, args.held_back)
+    report.show(truncate=False)
 
 
 def _publish_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,10 +161,15 @@ def _publish_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.create_filled(_database(spark), {schemas.SNAPSHOT: flat})
 
 
-def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert sheet rows into the flat table of the configured database."""
-    rows = _parquet(schemas.SHEET_ROWS)(spark, args.rows)
-    publish.sync_snapshot_to_database(_database(spark), rows, args.rejects, utc_now()).groupBy("action").count().show()
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, kind = _DATABASE_LOADS[args.command]
+    database, source = _database(spark), _INPUTS[kind][1](spark, getattr(args, kind))
+    print(json.dumps(job(database, Store(spark, args.staging), source, utc_now()).counts))
+
+
+def _copy_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a store from the normalized tables of the configured database."""
+    print(json.dumps(_new(spark, args.store).run(publish.copy_from_database, _database(spark))))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,7 +179,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a dataset or store, which it never changes."""
-    _deliver(QUERIES[args.name](spark, args.dataset), args.output)
+    query, settings = QUERIES[args.name], {}
+    if "as_of" in inspect.signature(query).parameters:
+        settings["as_of"] = args.as_of or utc_now().date()
+    elif args.as_of:
+        raise SystemExit(f"{args.name} does not depend on a report date")
+    _deliver(query(spark, args.dataset, **settings), args.output)
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,10 +238,15 @@ def _parser() -> argparse.ArgumentParser:
     copy = add("publish", _publish, "store", "held_back")
     copy.add_argument("--refresh", action="store_true", help="make an earlier copy equal to the store again")
     add("publish-snapshot", _publish_snapshot, "store")
-    add("sync-database", _sync_database, "rows", "rejects")
+    add("copy-database", _copy_database, "store")
+    for name, (job, kind) in _DATABASE_LOADS.items():
+        command = add(name, _load_database, kind, about=job)
+        command.add_argument("staging", help="a new folder; it becomes a store that logs what was refused")
     stream = add("stream", _stream, "folder", "store", names=_STREAMS)
     stream.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
-    for reader in (add("query", _query, "dataset", names=QUERIES), add("table", _table, "store", names=schemas.TABLES)):
+    query = add("query", _query, "dataset", names=QUERIES)
+    query.add_argument("--as-of", type=date.fromisoformat, help="the report date as YYYY-MM-DD; by default today")
+    for reader in (query, add("table", _table, "store", names=schemas.TABLES)):
         reader.add_argument("--output", help="write all rows to this new folder instead of showing the first")
     commands.add_parser("queries", help="List the queries with what each returns.")
     return parser

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gageledger.operators.ordered import last_per_key
+from gageledger.operators.skew import lookup
+from gageledger.schemas import ATTRIBUTES, INPUT_ORDER, SNAPSHOT_COLUMNS
+
 
 def upserted_rows(
     stored: DataFrame, incoming: DataFrame, key: str, keep: Sequence[str], newer_by: Sequence[str] = ()
@@ -26,9 +30,33 @@ def upserted_rows(
     return joined.withColumns(merged).drop("_stored")
 
 
+def upserted_serials(stored: DataFrame, incoming: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
+    """`upserted_rows` for a table with one row per serial, which keeps its id and creation time."""
+    keep = [name for name in ("id", "created_at") if name in stored.columns]
+    return upserted_rows(stored, incoming, "serial_number", keep, newer_by)
+
+
+def incoming_gages(events: DataFrame, order: Sequence[str], last_id: int, time: Column) -> DataFrame:
+    """Per serial, the attributes and `order` of its last event, and a new id from the `position` of its first."""
+    described = events.select("serial_number", *ATTRIBUTES, *order, "position")
+    latest = last_per_key(described, ["serial_number"], ["position"], id=F.min("position") + last_id)
+    return latest.drop("position").withColumn("created_at", time)
+
+
+def incoming_flat_rows(outcomes: DataFrame, last_id: int, time: Column) -> DataFrame:
+    """The winners among numbered `snapshot_outcomes` as rows of the flat table, each with a new id."""
+    new_id = (F.col("position") + last_id).alias("id")
+    return outcomes.where("reason IS NULL").select(new_id, *SNAPSHOT_COLUMNS, time.alias("updated_at"), *INPUT_ORDER)
+
+
+def with_gage_ids(events: DataFrame, gages: DataFrame) -> DataFrame:
+    """Add to numbered events the `gage_id` of their serial in `gages`."""
+    return lookup(events, gage_ids(gages), ["serial_number"], spread_by=["position"])
+
+
 def overlay(rows: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
     """`rows` with the `changed` ones replacing those of the same key, or added."""
-    return rows.join(changed.select(key), key, "left_anti").unionByName(changed)
+    return rows.join(changed.select(key), key, "left_anti").unionByName(changed, allowMissingColumns=True)
 
 
 def gage_ids(gages: DataFrame) -> DataFrame:

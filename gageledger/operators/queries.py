@@ -12,7 +12,7 @@ from gageledger.functions.readings import reading, reading_or_zero
 from gageledger.functions.trials import trial_nominal, trial_number
 from gageledger.operators import checks, headers, merge, ordered, payloads, reshape, sheets, trials
 from gageledger.operators.skew import lookup
-from gageledger.runtime import materialize
+from gageledger.runtime import materialize, spread
 from gageledger.schemas import (
     ATTRIBUTES,
     CALIBRATIONS,
@@ -42,7 +42,7 @@ def _judged_payloads(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _typed_in_events(spark: SparkSession, dataset: str) -> DataFrame:
     """Every event of each well-formed payload as it was typed, also those after a blank date."""
-    parsed = payloads.parse_payloads(payloads.each_once(read_table(spark, dataset, PAYLOADS)))
+    parsed = payloads.parse_payloads(spread(payloads.each_once(read_table(spark, dataset, PAYLOADS)), "seq"))
     events = parsed.select("seq", F.posexplode_outer("document.history")).where("pos IS NOT NULL")
     return events.selectExpr("seq", "pos + 1 AS event_number", "col.*")
 
@@ -139,38 +139,43 @@ def filter_null_readings(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def _last_id(stored: DataFrame) -> int:
+    return stored.agg(F.max("id")).first()[0] or 0
+
+
 def assign_ids(spark: SparkSession, dataset: str) -> DataFrame:
     """The calibration id that each found sheet row is offered: rising in input order, above the stored ids."""
     rows, stored = read_tables(spark, dataset, SHEET_ROWS, CALIBRATIONS)
-    numbered, _ = ordered.number_rows(rows.where(sheets.is_found()).select(*INPUT_ORDER).orderBy(*INPUT_ORDER))
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    return numbered.select(*INPUT_ORDER, (F.col("position") + last_id).alias("id"))
+    numbered, _ = sheets.numbered_rows(rows)
+    return numbered.select(*INPUT_ORDER, (F.col("position") + _last_id(stored)).alias("id"))
 
 
-def upsert_gages(spark: SparkSession, dataset: str) -> DataFrame:
-    """The gages as the valid sheet rows would leave them. New ones have no id yet."""
-    valid = sheets.store_valid(read_sheet_rows(spark, dataset)).select("serial_number", *ATTRIBUTES, *INPUT_ORDER)
-    latest = ordered.last_per_key(valid, ["serial_number"], INPUT_ORDER)
-    return _merged(read_table(spark, dataset, GAGES).drop("created_at"), latest)
+def _events_and_gages(spark: SparkSession, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The valid sheet rows, and their gages as upserted."""
+    rows, stored = read_tables(spark, dataset, SHEET_ROWS, GAGES)
+    valid = checks.where_computed(sheets.numbered_rows(rows)[0], F.isnull("reason"))
+    events = materialize(valid.select("position", *INPUT_ORDER, "serial_number", *ATTRIBUTES))
+    incoming = merge.incoming_gages(events, (), _last_id(stored), timestamp_literal(LOAD_TIME))
+    return events, materialize(merge.upserted_serials(stored, incoming))
 
 
-def upsert_snapshot(spark: SparkSession, dataset: str) -> DataFrame:
-    """The flat table as the sheet rows would leave it. New rows have no id yet."""
-    latest = sheets.winning_rows(read_sheet_rows(spark, dataset))
-    return _merged(read_table(spark, dataset, SNAPSHOT).drop("updated_at"), latest)
+def upsert_gages(spark: SparkSession, dataset: str) -> DataFrame:
+    """The gages as the valid sheet rows would leave them. New ones get an id and the load time."""
+    _, gages = _events_and_gages(spark, dataset)
+    return merge.overlay(read_table(spark, dataset, GAGES), gages)
 
 
-def _merged(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    incoming = materialize(latest.drop(*INPUT_ORDER)).withColumn("id", F.lit(None).cast("long"))
-    return merge.overlay(stored, merge.upserted_rows(stored, incoming, "serial_number", ["id"]), "serial_number")
+def upsert_snapshot(spark: SparkSession, dataset: str) -> DataFrame:
+    """The flat table as the sheet rows would leave it. New rows get an id, and all written rows the load time."""
+    stored = read_table(spark, dataset, SNAPSHOT)
+    outcomes, _ = ordered.number_rows(sheets.snapshot_outcomes(read_sheet_rows(spark, dataset)))
+    incoming = merge.incoming_flat_rows(outcomes, _last_id(stored), timestamp_literal(LOAD_TIME))
+    return merge.overlay(stored, merge.upserted_serials(stored, incoming.drop(*INPUT_ORDER)))
 
 
 def resolve_parent_keys(spark: SparkSession, dataset: str) -> DataFrame:
-    """The stored gage that each found sheet row belongs to; null where its serial is new."""
-    judged = sheets.judge_rows(read_table(spark, dataset, SHEET_ROWS))
-    rows = judged.where("found").select(*INPUT_ORDER, "serial_number")
-    ids = merge.gage_ids(read_table(spark, dataset, GAGES))
-    return lookup(rows, ids, ["serial_number"], "left", spread_by=INPUT_ORDER).select(*rows.columns, "gage_id")
+    """The id of the gage, stored or new, that each valid sheet row's calibration would get."""
+    return merge.with_gage_ids(*_events_and_gages(spark, dataset)).select(*INPUT_ORDER, "serial_number", "gage_id")
 
 
 def filter_empty_history(spark: SparkSession, dataset: str) -> DataFrame:

@@ -11,7 +11,7 @@ from gageledger.functions.dates import sheet_date, short_year_date
 from gageledger.functions.readings import reading
 from gageledger.functions.text import exceeds, or_default, trimmed
 from gageledger.operators.checks import all_broken, any_of, first_broken, where_computed
-from gageledger.operators.ordered import last_per_key
+from gageledger.operators.ordered import last_per_key, number_lines
 from gageledger.schemas import INPUT_ORDER, READINGS, SHEET_LAYOUT, SHEET_STATUS, SNAPSHOT_COLUMNS, TEXT_LIMITS
 
 LIMITED_COLUMNS = tuple(name for name in SHEET_LAYOUT if name in TEXT_LIMITS)
@@ -93,11 +93,36 @@ def store_valid(rows: DataFrame) -> DataFrame:
     return where_computed(judge_rows(rows.where(is_found())), F.isnull("reason"))
 
 
+def numbered_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The found raw sheet rows, judged, each with a `position` that rises in input order; and a bound on it."""
+    numbered, positions = number_lines(rows.where(is_found()), *INPUT_ORDER)
+    columns = ("position", *INPUT_ORDER, *SHEET_LAYOUT, "raw_date", "reason", "errors")
+    return judge_rows(numbered).select(*columns), positions
+
+
+def _as_flat(judged: DataFrame) -> DataFrame:
+    renames = {"procedure": "procedure_name", "snapshot_date": "date_calibrated"}
+    return judged.drop("date_calibrated").withColumnsRenamed(renames)
+
+
 def snapshot_valid(rows: DataFrame) -> DataFrame:
     """The raw sheet rows that the flat table accepts, as their position and its data columns."""
-    accepted = judge_rows(rows).where("found AND NOT too_long").drop("date_calibrated")
-    renamed = accepted.withColumnsRenamed({"procedure": "procedure_name", "snapshot_date": "date_calibrated"})
-    return renamed.select(*INPUT_ORDER, *SNAPSHOT_COLUMNS)
+    return _as_flat(judge_rows(rows).where("found AND NOT too_long")).select(*INPUT_ORDER, *SNAPSHOT_COLUMNS)
+
+
+def snapshot_outcomes(rows: DataFrame) -> DataFrame:
+    """From one scan, the `winning_rows` and the `snapshot_rejects`, each with its number of `found` rows."""
+    refused = F.col("too_long")
+    judged = _as_flat(judge_rows(rows.where(is_found()))).select(
+        *INPUT_ORDER, *SNAPSHOT_COLUMNS,
+        F.when(refused, F.struct(*INPUT_ORDER, "raw_date", "long_columns")).alias("refusal"),
+    )
+    outcomes = last_per_key(judged, ["serial_number", "refusal"], INPUT_ORDER, found=F.count("*"))
+    return outcomes.withColumns({
+        "raw_date": F.col("refusal.raw_date"),
+        "reason": F.when(F.isnotnull("refusal"), "too_long"),
+        "errors": F.col("refusal.long_columns"),
+    }).drop("refusal")
 
 
 def snapshot_rejects(rows: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT src_file, src_row, serial_number, id AS gage_id
-FROM judged_rows LEFT JOIN gages USING (serial_number)
-WHERE found
+SELECT src_file, src_row, serial_number, min(id) AS gage_id
+FROM valid_rows JOIN upserted_gages USING (serial_number)
+GROUP BY ALL

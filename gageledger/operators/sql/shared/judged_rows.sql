@@ -66,5 +66,5 @@ SELECT *,
     CASE WHEN too_long THEN 'too_long' WHEN bad_date THEN 'bad_date' WHEN bad_reading THEN 'bad_reading' END AS reason,
     if(raw_date SIMILAR TO '\d\d?/\d\d?/\d\d', try_strptime(raw_date, '%m/%d/%y')::DATE, date_calibrated)
         AS snapshot_date,
-    row_number() OVER (PARTITION BY found ORDER BY src_file, src_row) AS position
+    64 * (dense_rank() OVER (PARTITION BY found ORDER BY src_file, src_row // 64) - 1) + src_row % 64 + 1 AS position
 FROM checked

@@ -1,3 +1,3 @@
-SELECT serial_number, * EXCLUDE (serial_number, created_at) FROM gages ANTI JOIN valid_rows USING (serial_number)
+SELECT * FROM gages ANTI JOIN upserted_gages USING (id)
 UNION ALL
-SELECT DISTINCT serial_number, id, final_attributes.* FROM valid_rows LEFT JOIN gages USING (serial_number)
+SELECT * FROM upserted_gages

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gageledger.functions.readings import reading
 from gageledger.functions.text import exceeds, trimmed
-from gageledger.operators.checks import count_rows, first_broken, mark_keys, mark_present, repeated_keys
+from gageledger.operators.checks import first_broken, mark_keys, mark_present, repeated_keys
 from gageledger.operators.ordered import last_per_key, number_rows
 from gageledger.operators.skew import lookup
 from gageledger.plans.upserts import unlogged
-from gageledger.runtime import materialize
+from gageledger.runtime import materialize, observed
 from gageledger.schemas import APPLIED_EDITS, CALIBRATIONS, EDIT_LOG, MEASUREMENT_KEY, MEASUREMENTS, TEXT_LIMITS
 from gageledger.store import Counts, Load
 
@@ -59,16 +59,21 @@ def upsert_measurements(load: Load, edits: DataFrame) -> Counts:
     """Let each key's winning edit set its stored value, or insert a measurement.
 
     A measurement remembers the edit that set it, so an older edit that comes late changes nothing.
-    The stored table is only probed by the edits' keys and is not shuffled for a small batch.
+    The stored table is only probed by the edits' keys and is not shuffled for a small batch. A stream
+    reads and rewrites only the ranges of ids that its batch names.
     """
     edits = clean_edits(edits)
     if load.streaming:
-        edits = materialize(unlogged(load, edits, EDIT_LOG, "edit_id"))
+        edits = materialize(unlogged(load, materialize(edits), EDIT_LOG, "edit_id"))
     reason = first_broken({"no_value": F.isnull("raw_value")} | _row_rules())
-    logged = load.append(EDIT_LOG, _with_parents(edits, load.read(CALIBRATIONS)).withColumn("reason", reason))
+    named = load.folders_around(CALIBRATIONS, edits.selectExpr("calibration_id AS id"))
+    judged = _with_parents(edits, load.read(CALIBRATIONS, folders=named)).withColumn("reason", reason)
+    judged, counts = observed(judged, found=F.count("*"), rejected=F.count("reason"))
+    logged = load.append(EDIT_LOG, judged)
     winners, positions = number_rows(winning_edits(logged))
 
-    stored = load.read(MEASUREMENTS, lineage=True).selectExpr(
+    folders = load.folders_around(MEASUREMENTS, winners)
+    stored = load.read(MEASUREMENTS, lineage=True, folders=folders).selectExpr(
         *MEASUREMENT_KEY, "id", "value AS old_value", "edit_id AS old_edit_id"
     )
     hits = materialize(lookup(stored, winners, MEASUREMENT_KEY, spread_by=["id"]))
@@ -82,5 +87,5 @@ def upsert_measurements(load: Load, edits: DataFrame) -> Counts:
     new_id = F.col("position") + load.reserve_ids(MEASUREMENTS, positions)
     inserted = outcomes.where("action = 'inserted'").withColumn("id", new_id)
     updated = hits.where("old_edit_id IS NULL OR old_edit_id < edit_id")
-    load.put(MEASUREMENTS, updated.unionByName(inserted, allowMissingColumns=True))
-    return count_rows(logged, found=F.lit(True), rejected=F.isnotnull("reason")) | {"winning": positions}
+    load.put(MEASUREMENTS, updated.unionByName(inserted, allowMissingColumns=True), folders)
+    return counts() | {"winning": positions}

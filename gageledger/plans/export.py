@@ -1,32 +1,51 @@
 """Exporting the store as JSON documents that the payload import can read back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.functions.dates import payload_date_text
-from gageledger.operators.ordered import Timeline
 from gageledger.operators.payloads import KEEP_NULLS
 from gageledger.reports.summary import summarize
 from gageledger.runtime import materialize
 from gageledger.schemas import ATTRIBUTES, CHECKPOINTS, MASTER, NOMINALS, READINGS
 
-# At some 200 bytes per event, a document stays well within what one Spark row can hold.
-EVENTS_PER_DOCUMENT = 1_000_000
+# A Spark row is one Java array, and an event takes this much room in it besides its text while they are sorted.
+_LARGEST_ROW_BYTES = 2**31 - 2**20
+_OVERHEAD_BYTES_PER_EVENT = 48
 
-_DOCUMENT_KEY = ("gage_id", MASTER, *NOMINALS.values())
-_HISTORY_ORDER = ("date_calibrated", "calibration_id")
 
+def build_documents(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame) -> DataFrame:
+    """One payload `body` per gage, master and set of nominals, with its whole history in date order.
 
-def build_documents(
-    gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, events_per_document: int = EVENTS_PER_DOCUMENT
-) -> DataFrame:
-    """One payload `body` per gage, master and set of nominals, with its history in date order.
-
-    A history longer than `events_per_document` goes on in further documents, which load to the same
-    result. That bounds what is gathered into one row without leaving anything out.
+    Events are turned into JSON before the shuffle, so the task of a long history only sorts and
+    joins texts. Raises ValueError if a document would exceed the 2 GB that a Spark row can hold.
     """
-    summary = materialize(summarize(gages, calibrations, measurements))
-    ranked = Timeline.of(summary, _DOCUMENT_KEY, _HISTORY_ORDER).sum_before("earlier", F.lit(1)).rows()
+    checkpoints = F.struct(*(F.col(name).alias(key) for key, name in NOMINALS.items())).alias("checkpoints")
+    events = materialize(
+        summarize(gages, calibrations, measurements).select(
+            "gage_id", "serial_number", "date_calibrated", "calibration_id",
+            F.to_json(F.struct("serial_number", *ATTRIBUTES, MASTER, checkpoints), KEEP_NULLS).alias("head"),
+            _event_json().alias("event"),
+            F.array_size(F.array_compact(F.array(*READINGS))).alias("readings"),
+        )
+    )
+    groups = events.groupBy("gage_id", "serial_number", "head")
+    sizes = groups.agg(F.sum(F.octet_length("event") + _OVERHEAD_BYTES_PER_EVENT).alias("bytes"))
+    if huge := sizes.where(F.col("bytes") > _LARGEST_ROW_BYTES).first():
+        raise ValueError(f"The history of gage {huge.serial_number} takes {huge.bytes:,} bytes and fits in no document")
+
+    history = F.sort_array(F.collect_list(F.struct("date_calibrated", "calibration_id", "event")))["event"]
+    open_head = F.left("head", F.length("head") - 1)
+    body = F.concat(open_head, F.lit(',"history":['), F.array_join(history, ","), F.lit("]}"))
+    return groups.agg(
+        F.min("calibration_id").alias("first_calibration_id"),
+        F.count("*").alias("events"),
+        F.sum("readings").alias("readings"),
+        body.alias("body"),
+    ).select("first_calibration_id", "serial_number", "events", "readings", "body")
+
+
+def _event_json() -> Column:
     lists = (
         F.array(*(name for name, (of, _) in READINGS.items() if of == checkpoint))
         .cast("array<string>")
@@ -40,21 +59,11 @@ def build_documents(
         "notes",
         F.struct(*lists).alias("readings"),
     )
-    volume = F.expr(f"earlier DIV {events_per_document}")
-    documents = ranked.groupBy(*_DOCUMENT_KEY, volume, "serial_number", *ATTRIBUTES).agg(
-        F.min("calibration_id").alias("first_calibration_id"),
-        F.count("*").alias("events"),
-        F.sum(F.array_size(F.array_compact(F.array(*READINGS)))).alias("readings"),
-        F.sort_array(F.collect_list(F.struct("earlier", event.alias("event"))))["event"].alias("history"),
-    )
-    checkpoints = F.struct(*(F.col(name).alias(key) for key, name in NOMINALS.items())).alias("checkpoints")
-    document = F.struct("serial_number", *ATTRIBUTES, MASTER, checkpoints, "history")
-    body = F.to_json(document, KEEP_NULLS)
-    return documents.select("first_calibration_id", "serial_number", "events", "readings", body.alias("body"))
+    return F.to_json(event, KEEP_NULLS)
 
 
 def export_payloads(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, folder: str) -> DataFrame:
     """Write the documents to a new folder, one per line, and return them with their counts."""
-    documents = build_documents(gages, calibrations, measurements)
+    documents = materialize(build_documents(gages, calibrations, measurements))
     documents.select("body").write.text(folder)
     return documents

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gageledger.plans.normalized import import_payloads, import_sheet_rows
 from gageledger.plans.summary import write_summary
 from gageledger.reports.summary import calibration_summary, create_summary_view
-from gageledger.schemas import NORMALIZED, PAYLOAD_LOG, STORED_TABLES, SUMMARY, Table
+from gageledger.schemas import NORMALIZED, NORMALIZED_LOGS, STORED_TABLES, SUMMARY, Table
 from gageledger.store import Counts, Load, Store
 
 
@@ -41,11 +41,12 @@ def reset_store(store: Store) -> None:
 def rebuild_store(load: Load, rows: DataFrame, payloads: DataFrame) -> Counts:
     """Build the normalized tables from nothing: all sheet rows, then all payloads, then the summary.
 
-    Readers see the old tables until the new ones are complete.
+    Readers see the old tables until the new ones are complete. The logs that describe the old
+    tables go with them. The file log stays, so that a stream does not load its workbooks again.
     """
     create_tables(load, *NORMALIZED)
-    # A stream goes by this log to tell which payloads the tables already hold.
-    load.drop(PAYLOAD_LOG)
+    for log in NORMALIZED_LOGS:
+        load.drop(log)
     feeds = {"rows": import_sheet_rows(load, rows), "payloads": import_payloads(load, payloads)}
     write_summary(load)
     return {f"{feed}_{name}": count for feed, counts in feeds.items() for name, count in counts.items()}

@@ -1,5 +1,7 @@
 """Jobs that tidy the store. Each logs the rows that it changes in a table of its own."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from gageledger.operators.checks import count_rows, mark_keys, repeated_keys
 from gageledger.operators.merge import gage_ids
 from gageledger.operators.ordered import first_per_key, number_rows
 from gageledger.operators.skew import lookup
-from gageledger.runtime import materialize
+from gageledger.runtime import estimated_bytes, materialize
 from gageledger.schemas import (
     CALIBRATIONS,
     DELETED_ROWS,
@@ -24,6 +26,9 @@ from gageledger.schemas import (
 )
 from gageledger.store import Counts, Load
 
+FILE_SIZE_SETTING = "spark.gageledger.targetFileBytes"
+_DEFAULT_FILE_BYTES = 256 * 2**20
+
 
 def cascade_delete(load: Load, requests: DataFrame) -> Counts:
     """Delete the requested gages and calibrations together with every row that depends on them."""
@@ -125,8 +130,15 @@ def migrate_snapshot(load: Load) -> Counts:
 
 
 def compact(load: Load) -> Counts:
-    """Rewrite each table that several loads have added to as one folder of evenly sized files."""
-    scattered = [TABLES[name] for name, files in load.tables.items() if len(files.folders + files.patches) > 1]
-    for table in scattered:
-        load.replace(table, load.read(table, lineage=True).hint("rebalance"))
-    return {"tables": len(scattered)}
+    """Rewrite each table whose rows would fit in fewer files, without changing a row.
+
+    The setting `spark.gageledger.targetFileBytes` is the size to aim for. Nothing is shuffled.
+    """
+    target, rewritten = int(load.spark.conf.get(FILE_SIZE_SETTING, str(_DEFAULT_FILE_BYTES))), 0
+    for table in [TABLES[name] for name in load.tables]:
+        rows = load.read(table, lineage=True)
+        wanted = max(1, math.ceil(estimated_bytes(rows) / target))
+        if wanted < len(rows.inputFiles()):
+            load.replace(table, rows.coalesce(wanted))
+            rewritten += 1
+    return {"tables": rewritten}

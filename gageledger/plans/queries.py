@@ -1,17 +1,28 @@
 """Each job run on a working store made from a dataset, returning what it wrote there."""
 
 import logging
-from collections.abc import Callable
-from contextlib import suppress
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gageledger.plans import edits, export, headers, lifecycle, maintenance, normalized, publish, snapshot, summary
+from gageledger.plans import (
+    database_loads,
+    edits,
+    export,
+    headers,
+    lifecycle,
+    maintenance,
+    normalized,
+    publish,
+    snapshot,
+    summary,
+)
 from gageledger.reports.history import gage_totals
 from gageledger.reports.summary import summarize
-from gageledger.runtime import work_folder
+from gageledger.runtime import materialize, work_folder
 from gageledger.schemas import (
     APPLIED_EDITS,
     ATTRIBUTES,
@@ -27,6 +38,7 @@ from gageledger.schemas import (
     MERGED_GAGES,
     NORMALIZED,
     PAYLOADS,
+    PUBLISHED,
     REMOVED_COPIES,
     SHEET_ROWS,
     SNAPSHOT,
@@ -37,10 +49,18 @@ from gageledger.schemas import (
     SUMMARY_COLUMNS,
     Table,
 )
-from gageledger.sinks.database import database_or_stand_in
+from gageledger.sinks.database import Database, database_or_stand_in, summary_view_statement
 from gageledger.sinks.json_lines import read_record_fields
-from gageledger.sources.dataset import LOAD_TIME, read_table, read_tables, restored_landing, working_store
-from gageledger.store import Load, Store, Version
+from gageledger.sources.dataset import (
+    LOAD_TIME,
+    read_table,
+    read_tables,
+    restored_landing,
+    restored_payload_files,
+    working_store,
+)
+from gageledger.sources.documents import read_payload_files
+from gageledger.store import Load, Store, TableFiles, Version
 
 log = logging.getLogger(__name__)
 
@@ -264,6 +284,40 @@ def resume_stopped_import(spark: SparkSession, dataset: str) -> DataFrame:
     return totals.select("serial_number", *ATTRIBUTES, "calibrations", "measurements", "value_sum")
 
 
+def _stacked(version: Version, **per_table: Callable[[Table], int]) -> DataFrame:
+    """The rows of the three normalized tables below each other, with any figures about their table."""
+    named = (
+        version.read(table).withColumns(
+            {"table_name": F.lit(table.name)} | {name: F.lit(of(table)).cast("long") for name, of in per_table.items()}
+        )
+        for table in NORMALIZED
+    )
+    columns = *GAGES.data_columns, *CALIBRATIONS.data_columns, "created_at", *MEASUREMENTS.data_columns, *per_table
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select("table_name", "id", *columns)
+
+
+def compact_store(spark: SparkSession, dataset: str, loads: int = 10) -> DataFrame:
+    """Write the normalized tables in many loads and compact them; return all rows, and the files before and after."""
+
+    def append_share(load: Load, share: int) -> None:
+        for table, rows in tables.items():
+            load.append(table, rows.where(F.pmod(F.hash("id"), F.lit(loads)) == share))
+
+    def clear(load: Load) -> None:
+        load.tables = {name: TableFiles(last_id=files.last_id) for name, files in load.tables.items()}
+
+    def files_in(version: Version) -> Callable[[Table], int]:
+        return lambda table: len(version.read(table).inputFiles())
+
+    tables = dict(zip(NORMALIZED, read_tables(spark, dataset, *NORMALIZED)))
+    store = working_store(spark, dataset, *NORMALIZED)
+    store.run(clear)
+    for share in range(loads):
+        store.run(append_share, share, load_id=f"share {share}")
+    before, after = _run(store, maintenance.compact)
+    return _stacked(after, files_before=files_in(before), files_after=files_in(after))
+
+
 def publish_store_to_database(spark: SparkSession, dataset: str) -> DataFrame:
     """Copy the normalized tables into a relational database; return what arrived per table."""
     with database_or_stand_in(spark) as database:
@@ -271,10 +325,89 @@ def publish_store_to_database(spark: SparkSession, dataset: str) -> DataFrame:
         return publish.publish_store(database, *tables, work_folder(spark, "held-back"))
 
 
-def sync_snapshot_to_database(spark: SparkSession, dataset: str) -> DataFrame:
-    """Copy the flat table into a relational database, upsert the sheet rows there, and read it back."""
-    rows, stored = read_tables(spark, dataset, SHEET_ROWS, SNAPSHOT)
+@contextmanager
+def _database_with_history(spark: SparkSession, dataset: str, tables: Sequence[Table]) -> Iterator[Database]:
+    """The database, which gets these as its normalized tables unless it has some."""
+    with database_or_stand_in(spark) as database:
+        if not database.has(GAGES):
+            admitted = publish.admit(read_tables(spark, dataset, *tables), work_folder(spark, "held-back"))
+            publish.create_filled(database, admitted, summary_view_statement())
+        yield database
+
+
+@contextmanager
+def _database_with_flat_table(spark: SparkSession, dataset: str) -> Iterator[Database]:
+    """The database, which gets the dataset's flat table unless it has one."""
     with database_or_stand_in(spark) as database:
-        publish.create_filled(database, {SNAPSHOT: stored})
-        after = publish.sync_snapshot_to_database(database, rows, work_folder(spark, "rejects"), LOAD_TIME)
+        if not database.has(SNAPSHOT):
+            publish.create_filled(database, {SNAPSHOT: read_table(spark, dataset, SNAPSHOT)})
+        yield database
+
+
+def refresh_published_store(spark: SparkSession, dataset: str) -> DataFrame:
+    """Bring the earlier copy of the store in a relational database up to date; return what was sent."""
+    with _database_with_history(spark, dataset, PUBLISHED) as database:
+        tables = read_tables(spark, dataset, *NORMALIZED)
+        return publish.refresh_store(database, *tables, work_folder(spark, "held-back"))
+
+
+def import_store_from_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Copy the history that a relational database holds into a new store; return all its rows."""
+    with _database_with_history(spark, dataset, NORMALIZED) as database:
+        _, after = _run(working_store(spark, dataset), publish.copy_from_database, database)
+    return _stacked(after)
+
+
+def _history_added_to_database(spark: SparkSession, dataset: str, job: Callable, source: Callable) -> DataFrame:
+    with _database_with_history(spark, dataset, NORMALIZED) as database:
+        delivery = job(database, working_store(spark, dataset), source(), LOAD_TIME)
+        gages, calibrations, measurements = (materialize(database.read(table)) for table in NORMALIZED)
+    added = summarize(gages, calibrations.join(delivery.written, "id"), measurements, measurements=F.count("*"))
+    return added.fillna(0, "measurements")
+
+
+def import_workbooks_to_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Add each landing folder's workbook to the history in a relational database; return the new calibrations."""
+    added = _history_added_to_database(
+        spark, dataset, database_loads.import_workbooks, lambda: restored_landing(spark, dataset)
+    )
+    return added.select(*INPUT_ORDER, "calibration_id", "gage_id", *SUMMARY_COLUMNS)
+
+
+def import_payload_files_to_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Add a folder of JSON documents to the history in a relational database; return the new calibrations."""
+
+    def payloads() -> DataFrame:
+        return read_payload_files(spark, restored_payload_files(spark, dataset))
+
+    added = _history_added_to_database(spark, dataset, database_loads.import_payloads, payloads)
+    return added.select("seq", "event_number", *SUMMARY_COLUMNS, "measurements")
+
+
+def _flat_table_after(spark: SparkSession, dataset: str, job: Callable, source: Callable) -> DataFrame:
+    """The database's flat table after a load, with the input position and `action` of each row."""
+    with _database_with_flat_table(spark, dataset) as database:
+        (last_id,) = database.numbers(f'SELECT MAX("id") FROM {SNAPSHOT.name}')
+        delivery = job(database, working_store(spark, dataset), source(), LOAD_TIME)
+        after = materialize(database.read(SNAPSHOT)).join(delivery.written, "serial_number", "left")
+    action = f"CASE WHEN src_file IS NULL THEN 'kept' WHEN id > {last_id} THEN 'inserted' ELSE 'updated' END"
+    return after.withColumn("action", F.expr(action))
+
+
+def sync_snapshot_to_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Upsert the sheet rows into the flat table of a relational database, and read it back."""
+    after = _flat_table_after(spark, dataset, database_loads.sync_rows, lambda: read_table(spark, dataset, SHEET_ROWS))
     return after.select(*SNAPSHOT_COLUMNS, "action")
+
+
+def sync_workbooks_to_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Upsert each landing folder's workbook into the flat table of a relational database, and read it back."""
+    after = _flat_table_after(spark, dataset, database_loads.sync_workbooks, lambda: restored_landing(spark, dataset))
+    return after.select("id", *SNAPSHOT_COLUMNS, "action")
+
+
+def import_by_header_to_database(spark: SparkSession, dataset: str) -> DataFrame:
+    """Insert the header-named sheets into the flat table of a relational database, and read it back."""
+    job = database_loads.import_by_header
+    after = _flat_table_after(spark, dataset, job, lambda: read_table(spark, dataset, HEADED_ROWS))
+    return after.select(*SNAPSHOT_COLUMNS, *INPUT_ORDER)

@@ -5,26 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gageledger.operators.checks import mark_present
-from gageledger.operators.merge import upserted_rows
+from gageledger.operators.merge import upserted_serials
+from gageledger.runtime import materialize
 from gageledger.schemas import Table
 from gageledger.store import Load
 
 
 def unlogged(load: Load, rows: DataFrame, log: Table, key: str) -> DataFrame:
     """The rows, unique in `key`, that no earlier load has entered in the `log` table."""
-    if not load.files(log).folders:
+    folders = load.folders_around(log, rows) if log.partition_key else load.files(log).folders
+    if not folders:
         return rows
-    return mark_present(rows, load.read(log), [key], "_logged", spread_by=[key]).where("NOT _logged").drop("_logged")
+    marked = mark_present(rows, load.read(log, folders=folders), [key], "_logged", spread_by=[key])
+    return marked.where("NOT _logged").drop("_logged")
 
 
 def upsert_by_serial(load: Load, table: Table, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
     """Upsert one row per serial, keeping stored ids and creation times, and return them as stored.
 
     A stream may deliver input out of order, so there a row only overwrites one that is earlier in
-    `order`. Its batches are small, so the table is narrowed to their serials before the shuffle.
+    `order`. Its batches are small, so they read and rewrite only the partitions of their serials.
     """
-    stored = load.read(table, lineage=True)
-    if load.streaming:
-        stored = stored.join(incoming.select("serial_number"), "serial_number", "left_semi")
-    keep = [name for name in ("id", "created_at") if name in table.columns]
-    return load.put(table, upserted_rows(stored, incoming, "serial_number", keep, order if load.streaming else ()))
+    if not load.streaming:
+        return load.put(table, upserted_serials(load.read(table), incoming))
+    incoming = materialize(incoming)
+    folders = load.folders_around(table, incoming)
+    return load.put(table, upserted_serials(load.read(table, lineage=True, folders=folders), incoming, order), folders)

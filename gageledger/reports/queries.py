@@ -137,14 +137,14 @@ def current_gage_state(spark: SparkSession, dataset: str) -> DataFrame:
     return history.current_gage_state(*read_tables(spark, dataset, GAGES, CALIBRATIONS))
 
 
-def overdue_gages(spark: SparkSession, dataset: str) -> DataFrame:
+def overdue_gages(spark: SparkSession, dataset: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The gages that are overdue on the report date or were never calibrated."""
-    return history.overdue_gages(*read_tables(spark, dataset, GAGES, CALIBRATIONS), REPORT_DATE)
+    return history.overdue_gages(*read_tables(spark, dataset, GAGES, CALIBRATIONS), as_of)
 
 
-def upcoming_workload(spark: SparkSession, dataset: str) -> DataFrame:
+def upcoming_workload(spark: SparkSession, dataset: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The gages of each type that fall due in each coming month, to plan the lab's capacity."""
-    return history.upcoming_workload(*read_tables(spark, dataset, GAGES, CALIBRATIONS), REPORT_DATE)
+    return history.upcoming_workload(*read_tables(spark, dataset, GAGES, CALIBRATIONS), as_of)
 
 
 def calibration_intervals(spark: SparkSession, dataset: str) -> DataFrame:
@@ -212,6 +212,11 @@ def repeatability_by_model(spark: SparkSession, dataset: str) -> DataFrame:
     return readings.repeatability_by_model(*read_tables(spark, dataset, *NORMALIZED))
 
 
+def reproducibility_by_model(spark: SparkSession, dataset: str) -> DataFrame:
+    """Gage models compared by the scatter between technicians who check the same gage."""
+    return readings.reproducibility_by_model(*read_tables(spark, dataset, *NORMALIZED))
+
+
 def worst_gages_per_type(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten gages of each type whose latest calibration shows the largest error."""
     return readings.worst_gages_per_type(*read_tables(spark, dataset, *NORMALIZED))

@@ -135,6 +135,27 @@ def repeatability_by_model(gages: DataFrame, calibrations: DataFrame, measuremen
     )
 
 
+def reproducibility_by_model(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per model, the pooled scatter between the technicians who check the same gage at the same checkpoint.
+
+    Each technician counts once in such a comparison, with the mean of their calibrations' means.
+    """
+    signed = gage_history(calibrations.where("calibrated_by != ''"), "calibrated_by")
+    sets, place = reading_sets(measurements).join(signed, "calibration_id"), ["gage_id", "checkpoint"]
+    levels = materialize(sets.groupBy(*place, "calibrated_by").agg(F.avg("mean_value").alias("level")))
+    squares = F.expr("var_pop(level) * count(*) AS squares")
+    places = levels.groupBy(*place).agg(F.expr("count(*) - 1 AS freedom"), squares)
+    places = materialize(places.join(gages.selectExpr("id AS gage_id", "model_number"), "gage_id"))
+    compared = lookup(levels, places.where("freedom > 0"), place, spread_by=["calibrated_by"])
+    technicians = compared.select("model_number", "calibrated_by").distinct()
+    return places.unionByName(technicians, allowMissingColumns=True).groupBy("model_number").agg(
+        F.expr("count(DISTINCT IF(freedom > 0, gage_id, NULL))").alias("gages"),
+        F.count("calibrated_by").alias("technicians"),
+        F.expr("count_if(freedom > 0)").alias("comparisons"),
+        F.expr("sqrt(try_divide(sum(squares), sum(freedom)))").alias("reproducibility"),
+    )
+
+
 def worst_gages_per_type(
     gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, top: int = 10
 ) -> DataFrame:

@@ -91,6 +91,7 @@ class Table:
     """A named table with its constraints.
 
     The `lineage` columns say which input set a row; they are stored with it but read only on request.
+    Streams partition the table by its `partition_key`, if it has one.
     """
 
     name: str
@@ -98,6 +99,7 @@ class Table:
     unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     lineage: T.StructType = field(default_factory=T.StructType)
+    partition_key: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -143,12 +145,14 @@ GAGES = Table(
     unique=("serial_number",),
     required=("serial_number",),
     lineage=struct_of(**_POSITION, seq=LONG, event_number=INT),
+    partition_key="serial_number",
 )
 CALIBRATIONS = Table(
     "calibrations",
     struct_of(id=LONG, gage_id=LONG, **_stored(EVENT_FIELDS), created_at=TIME),
     required=("date_calibrated",),
     lineage=struct_of(**_POSITION, seq=LONG, event_number=INT, repeats=LONG),
+    partition_key="id",
 )
 MEASUREMENTS = Table(
     "calibration_measurements",
@@ -156,6 +160,7 @@ MEASUREMENTS = Table(
     unique=MEASUREMENT_KEY,
     required=("checkpoint", "reading_number"),
     lineage=struct_of(edit_id=LONG),
+    partition_key="calibration_id",
 )
 SNAPSHOT = Table(
     "gage_snapshot",
@@ -163,27 +168,36 @@ SNAPSHOT = Table(
     unique=("serial_number",),
     required=("serial_number",),
     lineage=struct_of(**_POSITION),
+    partition_key="serial_number",
 )
 SUMMARY = Table("calibration_summary", struct_of(calibration_id=LONG, gage_id=LONG, **_stored(SUMMARY_COLUMNS)))
 
 NORMALIZED = (GAGES, CALIBRATIONS, MEASUREMENTS)
 STORED_TABLES = (*NORMALIZED, SNAPSHOT)
-INPUT_TABLES = (SHEET_ROWS, WORKBOOKS, HEADED_ROWS, PAYLOADS, TRIAL_RECORDS, MEASUREMENT_EDITS, DELETE_REQUESTS)
+# The normalized tables as a database got them earlier.
+PUBLISHED = (
+    Table("published_gages", GAGES.schema),
+    Table("published_calibrations", CALIBRATIONS.schema),
+    Table("published_measurements", MEASUREMENTS.schema),
+)
+INPUT_TABLES = (
+    SHEET_ROWS, WORKBOOKS, HEADED_ROWS, PAYLOADS, TRIAL_RECORDS, MEASUREMENT_EDITS, DELETE_REQUESTS, *PUBLISHED,
+)
 # Child table -> (its column that holds the parent's id, the parent table).
 PARENTS = {CALIBRATIONS.name: ("gage_id", GAGES), MEASUREMENTS.name: ("calibration_id", CALIBRATIONS)}
 
 
-def _log(name: str, **types: T.DataType) -> Table:
+def _log(name: str, partition_key: str | None = None, /, **types: T.DataType) -> Table:
     """A table that jobs only append to. Its lineage is the version of the store that added a row."""
-    return Table(name, struct_of(**types), lineage=struct_of(version=LONG))
+    return Table(name, struct_of(**types), lineage=struct_of(version=LONG), partition_key=partition_key)
 
 
 # What the jobs record about their input. A null reason means that the record was accepted.
 REJECTED_ROWS = _log("rejected_rows", **_POSITION, serial_number=TEXT, raw_date=TEXT, reason=TEXT, errors=TEXT)
 FILE_LOG = _log("file_log", folder=TEXT, src_file=TEXT, state=TEXT, detail=TEXT)
 BATCH_LOG = _log("batch_log", src_file=TEXT, records=LONG, reason=TEXT)
-PAYLOAD_LOG = _log("payload_log", seq=LONG, serial_number=TEXT, reason=TEXT, rejected_body=TEXT)
-EDIT_LOG = _log("edit_log", edit_id=LONG, **_KEY, raw_value=TEXT, value=READING, reason=TEXT)
+PAYLOAD_LOG = _log("payload_log", "seq", seq=LONG, serial_number=TEXT, reason=TEXT, rejected_body=TEXT)
+EDIT_LOG = _log("edit_log", "edit_id", edit_id=LONG, **_KEY, raw_value=TEXT, value=READING, reason=TEXT)
 
 # What the jobs record about the stored rows that they change.
 APPLIED_EDITS = _log("applied_edits", edit_id=LONG, **_KEY, value=READING, old_value=READING, action=TEXT)
@@ -199,6 +213,10 @@ MERGED_GAGES = _log(
     calibrations_moved=LONG,
 )
 SUMMARY_CHANGES = _log("summary_changes", calibration_id=LONG, serial_number=TEXT, action=TEXT, **_stored(READINGS))
+# The logs of what went into the normalized tables, and those that name their ids.
+NORMALIZED_LOGS = (
+    REJECTED_ROWS, PAYLOAD_LOG, EDIT_LOG, APPLIED_EDITS, DELETED_ROWS, REMOVED_COPIES, MERGED_GAGES, SUMMARY_CHANGES,
+)
 
 # What the live monitors keep current.
 DAILY_COUNTS = Table(
@@ -207,9 +225,15 @@ DAILY_COUNTS = Table(
         received_day=DATE, total_rows=LONG, skipped=LONG, accepted=LONG, rejected=LONG, reject_rate=T.DoubleType()
     ),
 )
-OPEN_RUNS = Table("open_runs", struct_of(serial_number=TEXT, date_calibrated=DATE, **_POSITION, failed=FLAG))
+OPEN_RUNS = Table(
+    "open_runs",
+    struct_of(serial_number=TEXT, date_calibrated=DATE, **_POSITION, failed=FLAG),
+    partition_key="serial_number",
+)
 OPEN_FAILURES = Table(
-    "open_failures", struct_of(serial_number=TEXT, failures=LONG, failed_since=DATE, last_failed=DATE)
+    "open_failures",
+    struct_of(serial_number=TEXT, failures=LONG, failed_since=DATE, last_failed=DATE),
+    partition_key="serial_number",
 )
 MASTER_ALERTS = Table(
     "master_alerts",

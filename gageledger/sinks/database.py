@@ -33,18 +33,39 @@ from gageledger.schemas import (
 SETTINGS = "spark.gageledger.jdbc"
 
 _SENDING_ATTEMPTS = 3
+# The SQL states of PostgreSQL and of Derby.
+_NO_SUCH_TABLE = ("42P01", "42X05")
 # Derby counts lengths in UTF-16 units, so it gets its widest type and the jobs enforce the limits.
 _DERBY_TEXT = "VARCHAR(32672)"
 
 
 class DatabaseUnreachable(ConnectionError):
-    """No connection could be made. Nothing has been written."""
+    """No connection could be made, or a table is missing. Nothing has been written."""
 
 
 def _quoted(names: Iterable[str], prefix: str = "") -> str:
     return ", ".join(f'{prefix}"{name}"' for name in names)
 
 
+class Transaction:
+    """Statements on one open connection."""
+
+    def __init__(self, connection):
+        self._connection = connection
+
+    def execute(self, *statements: str) -> None:
+        for statement in statements:
+            with closing(self._connection.createStatement()) as cursor:
+                cursor.execute(statement)
+
+    def numbers(self, query: str) -> list[int]:
+        """The integers in the single row of an aggregate query; null reads as 0."""
+        with closing(self._connection.createStatement()) as cursor:
+            result = cursor.executeQuery(query)
+            result.next()
+            return [result.getLong(index + 1) for index in range(result.getMetaData().getColumnCount())]
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with its options, and how many connections Spark may open to it at once."""
@@ -58,25 +79,41 @@ class Database:
         """Raise DatabaseUnreachable unless a connection can be made."""
         self._connect().close()
 
-    def execute(self, *statements: str) -> None:
-        """Run statements as one transaction."""
+    def has(self, table: Table) -> bool:
+        try:
+            self.numbers(f"SELECT COUNT(*) FROM {table.name} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
+        return True
+
+    def require(self, *tables: Table) -> None:
+        """Raise DatabaseUnreachable unless the tables can be reached."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise DatabaseUnreachable(f"The database has no table {', '.join(missing)}. Publish a store to it first.")
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """All that the block runs takes effect when it ends, or nothing if it fails."""
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                yield Transaction(connection)
                 connection.commit()
-            except Py4JJavaError:
+            except BaseException:
                 if not connection.isClosed():
                     connection.rollback()
                 raise
 
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self.transaction() as transaction:
+            transaction.execute(*statements)
+
     def numbers(self, query: str) -> list[int]:
-        """The integers in the single row of an aggregate query; null reads as 0."""
-        with closing(self._connect()) as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getLong(index + 1) for index in range(result.getMetaData().getColumnCount())]
+        with self.transaction() as transaction:
+            return transaction.numbers(query)
 
     def query(self, query: str) -> DataFrame:
         """The result of a query that the database runs, read over one connection."""
@@ -91,13 +128,18 @@ class Database:
         return rows.select(*table.columns)
 
     @contextmanager
-    def staged(self, rows: DataFrame, key: str) -> Iterator[str]:
-        """Copy rows, unique in `key`, to a new table that lasts for the block, and give its name."""
+    def staged(self, rows: DataFrame, key: str, index: str | None = None) -> Iterator[str]:
+        """Copy rows, unique in `key`, to a new table that lasts for the block, and give its name.
+
+        `index` names a column that other staged tables will be joined on.
+        """
         name = f"staged_{uuid4().hex}"
         columns = ", ".join(f'"{c.name}" {self._staging_type(c, key)}' for c in rows.schema)
         self.execute(f"CREATE TABLE {name} ({columns})")
         try:
             self._send_once(rows, name, key)
+            if index:
+                self.execute(f'CREATE UNIQUE INDEX {name}_index ON {name} ("{index}")')
             yield name
         finally:
             self.execute(f"DROP TABLE {name}")
@@ -121,21 +163,23 @@ class Database:
         if table.name in PARENTS:
             column, parent = PARENTS[table.name]
             keys.append(f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ("id") ON DELETE CASCADE')
-        names = _quoted(table.columns)
         return [
             f"CREATE TABLE {table.name} ({', '.join(columns)})",
-            f"INSERT INTO {table.name} ({names}) SELECT {names} FROM {staged}",
+            self.insert_statement(table, staged, table.columns),
             *(f"ALTER TABLE {table.name} ADD {key}" for key in keys),
         ]
 
-    def upsert_statements(self, table: Table, staged: str, key: str, columns: Sequence[str]) -> list[str]:
-        """Statements that upsert the `columns` of staged rows by `key`; others keep their value or default."""
-        same_key = f't."{key}" = s."{key}"'
-        if table.schema[key].dataType == TEXT:
-            same_key += f' AND LENGTH(t."{key}") = LENGTH(s."{key}")'
+    def insert_statement(self, table: Table, staged: str, columns: Sequence[str]) -> str:
+        return f"INSERT INTO {table.name} ({_quoted(columns)}) SELECT {_quoted(columns)} FROM {staged}"
+
+    def upsert_statements(
+        self, table: Table, staged: str, key: str, columns: Sequence[str], keep: Sequence[str] = ()
+    ) -> list[str]:
+        """Statements that upsert the `columns` of staged rows by `key`. A stored row holds on to `keep`."""
+        same_key, updated = self._same_key(table, key), [name for name in columns if name not in (key, *keep)]
         # Derby's MERGE needs the casts, and cannot insert into a table with an identity column.
         settings = ", ".join(
-            f'"{name}" = CAST(s."{name}" AS {self._column_type(table.schema[name])})' for name in columns if name != key
+            f'"{name}" = CAST(s."{name}" AS {self._column_type(table.schema[name])})' for name in updated
         )
         return [
             f"MERGE INTO {table.name} t USING {staged} s ON {same_key} WHEN MATCHED THEN UPDATE SET {settings}",
@@ -143,6 +187,39 @@ class Database:
             f'FROM {staged} s LEFT JOIN {table.name} t ON {same_key} WHERE t."id" IS NULL',
         ]
 
+    def history_statements(self, gages: str, calibrations: str, measurements: str, last_id: int) -> list[str]:
+        """Statements that upsert staged gages and append their history. Staged calibrations are numbered from 1.
+
+        Those numbers are added to `last_id`, so measurements find their calibration without a join.
+        """
+        event, reading = (table.columns[2:] for table in (CALIBRATIONS, MEASUREMENTS))
+        return [
+            *self.upsert_statements(GAGES, gages, "serial_number", GAGES.columns[1:], keep=["created_at"]),
+            f'INSERT INTO {CALIBRATIONS.name} ("id", "gage_id", {_quoted(event)}) '
+            f'SELECT c."id" + {last_id}, t."id", {_quoted(event, "c.")} FROM {calibrations} c '
+            f'JOIN {gages} s ON s."id" = c."gage_id" JOIN {GAGES.name} t ON {self._same_key(GAGES, "serial_number")}',
+            f'INSERT INTO {MEASUREMENTS.name} ("calibration_id", {_quoted(reading)}) '
+            f'SELECT "calibration_id" + {last_id}, {_quoted(reading)} FROM {measurements}',
+        ]
+
+    def used_ids_query(self, table: Table) -> str:
+        """A query for the greatest id in a table, and the last one that its generator has given out."""
+        generated = f"nextval(pg_get_serial_sequence('{table.name}', 'id')) - 1"
+        if self._is_derby:
+            generated = f"SYSCS_UTIL.SYSCS_PEEK_AT_IDENTITY(CURRENT SCHEMA, '{table.name.upper()}') - 1"
+        return f'SELECT MAX("id"), {generated} FROM {table.name}'
+
+    def next_id_statement(self, table: Table, next_id: int) -> str:
+        """A statement that moves a table's generator on, past ids that were inserted as given."""
+        if self._is_derby:
+            return f'ALTER TABLE {table.name} ALTER COLUMN "id" RESTART WITH {next_id}'
+        return f"SELECT setval(pg_get_serial_sequence('{table.name}', 'id'), {next_id}, false)"
+
+    def _same_key(self, table: Table, key: str) -> str:
+        condition = f't."{key}" = s."{key}"'
+        ignores_spaces = self._is_derby and table.schema[key].dataType == TEXT
+        return f'{condition} AND LENGTH(t."{key}") = LENGTH(s."{key}")' if ignores_spaces else condition
+
     def _send_once(self, rows: DataFrame, name: str, key: str) -> None:
         """A task that is lost just after its commit sends its rows twice; those are taken out and sent anew."""
         missing, expected = rows, rows.count()

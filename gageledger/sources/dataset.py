@@ -6,7 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gageledger.runtime import spread, work_folder
-from gageledger.schemas import INPUT_ORDER, INPUT_TABLES, SHEET_ROWS, STORED_TABLES, TRIAL_RECORDS, WORKBOOKS, Table
+from gageledger.schemas import (
+    INPUT_ORDER,
+    INPUT_TABLES,
+    PAYLOADS,
+    SHEET_ROWS,
+    STORED_TABLES,
+    TRIAL_RECORDS,
+    WORKBOOKS,
+    Table,
+)
 from gageledger.sources.landing import Landing
 from gageledger.store import Store, TableFiles, Version, adopt_tables
 
@@ -48,6 +57,13 @@ def working_store(spark: SparkSession, dataset: str, *tables: Table) -> Store:
     return store
 
 
+def restored_payload_files(spark: SparkSession, dataset: str) -> str:
+    """A new folder in the shared folder that holds the dataset's archived payloads as JSON Lines."""
+    folder = work_folder(spark, "payloads")
+    read_table(spark, dataset, PAYLOADS).select("seq", "body").write.json(folder)
+    return folder
+
+
 def restored_landing(spark: SparkSession, dataset: str) -> Landing:
     """A new landing area in the shared folder that holds the dataset's archived workbooks as files."""
     landing = Landing(spark, work_folder(spark, "landing"), escaped=True)

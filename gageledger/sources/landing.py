@@ -1,7 +1,8 @@
 """A landing area: a tree of folders into which the sites drop their files.
 
 Executors list and read the files themselves. Spark's file sources would hold the whole listing in
-one process, read files before they can be chosen, and leave out empty ones, which must be reported.
+one process, read files before they can be chosen, and leave out empty ones and those in folders
+whose names start with a dot or an underscore.
 """
 
 import re
@@ -9,6 +10,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gageledger import filesystem
-from gageledger.runtime import spread
+from gageledger.runtime import materialize, observed, spread
 
 # The task functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +30,8 @@ Batches = Iterator[pa.RecordBatch]
 _BATCH_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 64 * 2**20
 _OPENING_COST_BYTES = 16 * 2**10
+_ENTRIES_PER_BATCH = 10_000
+_CONTENTS = pa.schema({"path": pa.string(), "content": pa.binary()})
 
 
 def folder_of(src_file: str) -> Column:
@@ -39,6 +43,12 @@ def name_of(src_file: str) -> Column:
     return F.substring_index(src_file, "/", -1)
 
 
+def weigh_files(files: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a choice of files, so that the area is listed once, and add up the work of reading them."""
+    files, totals = observed(files, work=F.sum(F.col("size") + _OPENING_COST_BYTES))
+    return materialize(files), totals()["work"]
+
+
 @dataclass(frozen=True)
 class Landing:
     """The files under `root`, each known by `src_file`, its path from there.
@@ -63,27 +73,16 @@ class Landing:
             entries = entries.mapInArrow(partial(_expand, self._uri, recursive), schema)
         return entries.where("NOT is_folder").select(self._src_file(F.col("path")), "path", "size")
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """`src_file` and `content` of chosen rows of `files()`, which should be materialized."""
-        work = files.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+    def read(self, files: DataFrame, work: int = 0) -> DataFrame:
+        """`src_file` and `content` of chosen rows of `files()`; null if a file is gone or may not be read.
+
+        The `work` that `weigh_files` found decides how many tasks share them.
+        """
         tasks = max(work // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         paths = files.select("path").repartition(tasks, "path")
         contents = paths.mapInArrow(partial(_read, self._uri), "path string, content binary")
         return contents.select(self._src_file(F.col("path")), "content")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """`src_file` and `content` of each non-empty file called `name`, as it arrives."""
-        root = filesystem.qualified(self.spark, self.root)
-        arrivals = self.spark.readStream.load(
-            root,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length long, content binary",
-            recursiveFileLookup=True,
-            pathGlobFilter=name,
-            **options,
-        )
-        return arrivals.select(self._src_file(F.substr("path", F.lit(len(root) + 2))), "content")
-
     def restore(self, archive: DataFrame) -> None:
         """Write the rows (`src_file`, `content`) of an archive table out as files."""
         if not self.escaped:
@@ -110,7 +109,7 @@ class Archive:
         """Like `Landing.files`, but without the sizes, which would mean reading the contents."""
         return self.table.selectExpr("src_file", "src_file AS path", "BIGINT(NULL) AS size")
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def read(self, files: DataFrame, work: int = 0) -> DataFrame:
         chosen = self.table.join(files.selectExpr("path AS src_file"), "src_file", "left_semi")
         return spread(chosen.select("src_file", "content"), "src_file")
 
@@ -124,18 +123,18 @@ def _escape(src_file: str) -> str:
 
 
 def _expand(uri: str, recursive: bool, batches: Batches) -> Batches:
-    """Replace each folder by its entries."""
+    """Replace each folder by its entries. A subtree is walked folder by folder, and never held whole."""
     system, root = fs.FileSystem.from_uri(uri)
+
+    def walk(folder: str) -> Iterator[dict]:
+        for info in system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)):
+            entry = {"path": info.path[len(root) + 1 :], "size": info.size or 0, "is_folder": not info.is_file}
+            yield from walk(entry["path"]) if recursive and info.type == fs.FileType.Directory else [entry]
+
     for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], batch.schema)
-        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            found = system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-            children = [
-                {"path": info.path[len(root) + 1 :], "size": info.size or 0, "is_folder": not info.is_file}
-                for info in found
-            ]
-            yield pa.RecordBatch.from_pylist(children, batch.schema)
+        found = (walk(entry["path"]) if entry["is_folder"] else [entry] for entry in batch.to_pylist())
+        for entries in batched((entry for group in found for entry in group), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _read(uri: str, batches: Batches) -> Batches:
@@ -143,14 +142,22 @@ def _read(uri: str, batches: Batches) -> Batches:
     files, size = [], 0
     for batch in batches:
         for path in batch["path"].to_pylist():
-            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                files.append({"path": path, "content": stream.read()})
-            size += len(files[-1]["content"])
+            content = _content(system, f"{root}/{path}")
+            files.append({"path": path, "content": content})
+            size += len(content or b"")
             if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files)
+                yield pa.RecordBatch.from_pylist(files, _CONTENTS)
                 files, size = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+    yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+
+
+def _content(system: fs.FileSystem, path: str) -> bytes | None:
+    """None if trying again cannot help. Any other error fails the task, which Spark then retries."""
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, NotADirectoryError, PermissionError):
+        return None
 
 
 def _write(uri: str, batches: Batches) -> Batches:

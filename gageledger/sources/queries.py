@@ -11,6 +11,7 @@ from gageledger.runtime import materialize, spread, work_folder
 from gageledger.schemas import INPUT_ORDER, NOMINALS, PAYLOADS, SHEET_LAYOUT, SNAPSHOT_COLUMNS, WORKBOOKS
 from gageledger.sources import workbooks
 from gageledger.sources.dataset import read_table, restored_landing
+from gageledger.sources.landing import weigh_files
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def select_workbooks(spark: SparkSession, dataset: str) -> DataFrame:
 def scan_workbook_cells(spark: SparkSession, dataset: str) -> DataFrame:
     """Every non-empty cell of every readable file in the landing area. The others are listed aside."""
     landing = restored_landing(spark, dataset)
-    parts = materialize(workbooks.decode_sheets(landing.read(materialize(landing.files())), or_active=True))
+    parts = materialize(workbooks.decode_sheets(landing.read(*weigh_files(landing.files())), or_active=True))
     unreadable, folder = parts.where("error IS NOT NULL").select("src_file", "error"), work_folder(spark, "unreadable")
     unreadable.write.parquet(folder)
     log.info("%d files are no readable workbooks; they are listed in %s.", unreadable.count(), folder)

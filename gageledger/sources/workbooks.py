@@ -116,7 +116,7 @@ def _decode(sheet: str, or_active: bool, schema: pa.Schema, batches: Batches) ->
     parts, size = [], 0
     for batch in batches:
         for src_file, content in zip(batch["src_file"], batch["content"]):
-            for number, part in enumerate(_sheet_parts(content.as_py() or b"", sheet, or_active)):
+            for number, part in enumerate(_sheet_parts(content.as_py(), sheet, or_active)):
                 parts.append({"src_file": src_file.as_py(), "part": number, **part})
                 size += 1 + len(part["rows"])
                 if size >= _ROWS_PER_BATCH:
@@ -125,11 +125,13 @@ def _decode(sheet: str, or_active: bool, schema: pa.Schema, batches: Batches) ->
     yield pa.RecordBatch.from_pylist(parts, schema)
 
 
-def _sheet_parts(content: bytes, sheet: str, or_active: bool) -> Iterator[dict]:
+def _sheet_parts(content: bytes | None, sheet: str, or_active: bool) -> Iterator[dict]:
+    facts, rows = {"error": "The file is gone or may not be read"}, []
     try:
-        facts, rows = _read_sheet(xlsx.Workbook(content), sheet, or_active)
+        if content is not None:
+            facts, rows = _read_sheet(xlsx.Workbook(content), sheet, or_active)
     except xlsx.DAMAGE as error:
-        facts, rows = {"error": f"{type(error).__name__}: {error}"}, []
+        facts = {"error": f"{type(error).__name__}: {error}"}
     for part in batched(rows, _ROWS_PER_PART) if rows else [()]:
         yield {**facts, "rows": part}
 

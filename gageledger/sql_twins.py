@@ -14,6 +14,7 @@ _SHARED_RELATIONS = (
     "judged_rows",
     "valid_rows",
     "valid_readings",
+    "upserted_gages",
     "snapshot_rows",
     "snapshot_after_sync",
     "payload_documents",
@@ -34,6 +35,7 @@ _SHARED_RELATIONS = (
     "master_bases",
     "current_masters",
     "master_paths",
+    "admitted_rows",
 )
 _SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
 _MACROS = {
@@ -44,7 +46,12 @@ _MACROS = {
 
 def sql_twin(query: Callable) -> str | None:
     """The query's twin as one self-contained statement, or None if it has none."""
-    source = files(query.__module__) / "sql" / f"{query.__name__}.sql"
+    return named_sql(query.__module__, query.__name__)
+
+
+def named_sql(module: str, name: str) -> str | None:
+    """`sql/<name>.sql` beside a module as one self-contained statement, or None if there is no such file."""
+    source = files(module) / "sql" / f"{name}.sql"
     if not source.is_file():
         return None
     statement, relations = source.read_text(), []

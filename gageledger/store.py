@@ -8,7 +8,7 @@ a finished load is recognized when it is started again. Nothing is overwritten o
 import json
 import logging
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
@@ -22,24 +22,20 @@ from gageledger import filesystem
 from gageledger.functions.dates import timestamp_literal, utc_now
 from gageledger.operators.checks import with_defaults
 from gageledger.operators.merge import overlay
-from gageledger.operators.ordered import last_per_key
-from gageledger.runtime import scratch_space
+from gageledger.partitioning import partition_column
+from gageledger.runtime import materialize, scratch_space
 from gageledger.schemas import PARENTS, TABLES, TIMESTAMPS, Table
 
 log = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
-# A stream writes only the rows that it changes, and rewrites the table after this many batches.
-MAX_PATCHES = 8
-
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's Parquet folders. Rows in `patches` replace earlier rows with the same id."""
+    """A table's Parquet folders, and the last id that it has given out."""
 
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     last_id: int = 0
 
 
@@ -56,18 +52,10 @@ class Version:
     def files(self, table: Table) -> TableFiles:
         return self.tables.get(table.name, TableFiles())
 
-    def read(self, table: Table, lineage: bool = False) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        files = self.files(table)
+    def read(self, table: Table, lineage: bool = False, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its `folders`. A table that was never written is empty."""
         schema = table.schema_with_lineage if lineage else table.schema
-        rows = self._scan(schema, *files.folders)
-        if not files.patches:
-            return rows
-        patches = [self._scan(schema, folder).withColumn("_turn", F.lit(n)) for n, folder in enumerate(files.patches)]
-        changed = reduce(DataFrame.union, patches)
-        if len(patches) > 1:
-            changed = last_per_key(changed, ["id"], ["_turn"])
-        return overlay(rows, changed.drop("_turn"))
+        return self._scan(schema, *(self.files(table).folders if folders is None else folders))
 
     def added_since(self, earlier: "Version", table: Table) -> DataFrame:
         """The rows, with lineage, whose ids were given out after an earlier version."""
@@ -104,25 +92,36 @@ class Load(Version):
         self._update(table, last_id=last_id + count)
         return last_id
 
+    def folders_around(self, table: Table, rows: DataFrame) -> list[str]:
+        """The table's folders that can hold the values which `rows` have in its partition key.
+
+        For a stream these are the partitions that are hit; folders that it did not write itself are
+        partitioned first, once. Other jobs work on the whole table.
+        """
+        if not self.streaming or not self.files(table).folders:
+            return self.files(table).folders
+        name, partition = partition_column(self.spark, table)
+        if foreign := [folder for folder in self.files(table).folders if f"/{name}=" not in folder]:
+            self.replace(table, self.read(table, lineage=True, folders=foreign), foreign)
+        hit = {f"{name}={value}" for value, in rows.select(partition).distinct().collect()}
+        return [folder for folder in self.files(table).folders if posixpath.basename(folder) in hit]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
-        folder = self._write(table, rows)
-        self._update(table, folders=[*self.files(table).folders, folder])
-        return self._scan(table.schema_with_lineage, folder)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of a table, and return them as written."""
-        folder = self._write(table, rows)
-        self._update(table, folders=[folder], patches=[])
-        return self._scan(table.schema_with_lineage, folder)
-
-    def put(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace or add rows by id, and return them as written."""
-        folder = self._write(table, rows)
-        self._update(table, patches=[*self.files(table).patches, folder])
-        if not self.streaming or len(self.files(table).patches) > MAX_PATCHES:
-            self.replace(table, self.read(table, lineage=True))
-        return self._scan(table.schema_with_lineage, folder)
+        return self.replace(table, rows, folders=())
+
+    def replace(self, table: Table, rows: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
+        """Make `rows` the whole content of a table, or of some of its `folders`, and return them as written."""
+        written, before = self._write(table, rows), self.files(table).folders
+        gone = set(before if folders is None else folders)
+        self._update(table, folders=[folder for folder in before if folder not in gone] + written)
+        return self._scan(table.schema_with_lineage, *written)
+
+    def put(self, table: Table, rows: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
+        """Replace or add rows by id, and return them. If `folders` hold all that are replaced, only they change."""
+        changed = materialize(self._stamped(table, rows))
+        self.replace(table, overlay(self.read(table, lineage=True, folders=folders), changed), folders)
+        return changed
 
     def drop(self, table: Table) -> None:
         """Take a table out of the store. Earlier versions can still read its files."""
@@ -131,15 +130,23 @@ class Load(Version):
     def _update(self, table: Table, **changes) -> None:
         self.tables[table.name] = replace(self.files(table), **changes)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.number:08d}-{uuid4().hex}"
+    def _stamped(self, table: Table, rows: DataFrame) -> DataFrame:
         stamps = {**dict.fromkeys(TIMESTAMPS, self.timestamp), "version": F.lit(self.number).cast("long")}
         stamped = with_defaults(rows, stamps)
-        lineage = [name for name in table.lineage.fieldNames() if name in stamped.columns]
-        stamped.select(*table.columns, *lineage).write.parquet(self.locate(folder))
+        return stamped.select(*table.columns, *(name for name in table.lineage.names if name in stamped.columns))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        folder, rows = f"{table.name}/{self.number:08d}-{uuid4().hex}", self._stamped(table, rows)
+        path, written = self.locate(folder), [folder]
+        if self.streaming and table.partition_key:
+            name, partition = partition_column(self.spark, table)
+            rows.withColumn(name, partition).hint("rebalance", name).write.partitionBy(name).parquet(path)
+            written = [f"{folder}/{entry}" for entry in sorted(filesystem.list_names(self.spark, path)) if "=" in entry]
+        else:
+            rows.write.parquet(path)
         if self.on_write:
             self.on_write(table)
-        return folder
+        return written
 
 
 @dataclass(frozen=True)
@@ -155,7 +162,9 @@ class Store:
         if not number:
             return Version(self.spark, self.root, 0, {}, {})
         manifest = json.loads(filesystem.read_text(self.spark, self._manifest(number)))
-        tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
+        if any(files.get("patches") for files in manifest["tables"].values()):
+            raise ValueError(f"Run `compact` on {self.root} with the release whose streams wrote to it.")
+        tables = {name: TableFiles(files["folders"], files["last_id"]) for name, files in manifest["tables"].items()}
         return Version(self.spark, self.root, number, tables, manifest["loads"])
 
     def run(
@@ -178,11 +187,14 @@ class Store:
             log.info("Load %s has finished before; nothing to do.", load_id)
             return finished["counts"]
         time = load_time or utc_now()
-        load = Load(self.spark, self.root, base.number + 1, base.tables, base.loads, time, batch is not None, on_write)
+        tables = dict(base.tables)
+        load = Load(self.spark, self.root, base.number + 1, tables, base.loads, time, batch is not None, on_write)
         with scratch_space(self.spark):
             counts = job(load, *inputs) or {}
         if load_id:
             load.loads[load_id] = {"batch": batch or 0, "counts": counts}
+        elif load.streaming and load.tables == base.tables:
+            return counts
         manifest = {
             "time": time.isoformat(),
             "counts": counts,
@@ -196,13 +208,15 @@ class Store:
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or stopped jobs used. A running job's are not among them."""
         version = self.current()
-        used = {folder for files in version.tables.values() for folder in files.folders + files.patches}
-        return [
-            version.locate(f"{table}/{name}")
-            for table in TABLES
-            for name in sorted(filesystem.list_names(self.spark, version.locate(table)))
-            if name < f"{version.number + 1:08d}" and f"{table}/{name}" not in used
-        ]
+        used = {folder for files in version.tables.values() for folder in files.folders}
+
+        def entries(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in sorted(filesystem.list_names(self.spark, version.locate(folder)))]
+
+        folders = [entry for table in TABLES for entry in entries(table) if entry < f"{table}/{version.number + 1:08d}"]
+        partitioned = set(map(posixpath.dirname, used)).intersection(folders)
+        folders += (entry for folder in sorted(partitioned) for entry in entries(folder) if "=" in entry)
+        return [version.locate(folder) for folder in folders if folder not in used and folder not in partitioned]
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/_versions/{number:08d}.json"
@@ -223,10 +237,6 @@ def adopt_tables(load: Load, source: Version, *tables: Table) -> None:
 
     New ids start above every id that is stored or pointed to, so that no orphan gains a parent.
     """
-
-    def uris(folders: list[str]) -> list[str]:
-        return [filesystem.qualified(load.spark, source.locate(folder)) for folder in folders]
-
     used = []
     for table in tables:
         rows = source.read(table)
@@ -237,5 +247,6 @@ def adopt_tables(load: Load, source: Version, *tables: Table) -> None:
     highest = dict(reduce(DataFrame.union, used).groupBy("owner").max("id").collect())
     for table in tables:
         files = source.files(table)
+        folders = [filesystem.qualified(load.spark, source.locate(folder)) for folder in files.folders]
         last_id = max(highest.get(table.name) or 0, files.last_id)
-        load.tables[table.name] = TableFiles(uris(files.folders), uris(files.patches), last_id)
+        load.tables[table.name] = TableFiles(folders, last_id)

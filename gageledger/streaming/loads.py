@@ -5,7 +5,6 @@ as `every="1 minute"`, keeps running.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gageledger.plans.edits import upsert_measurements
@@ -15,10 +14,10 @@ from gageledger.plans.snapshot import sync_snapshot
 from gageledger.plans.upserts import unlogged
 from gageledger.runtime import materialize
 from gageledger.schemas import FILE_LOG, MEASUREMENT_EDITS, PAYLOADS, SHEET_ROWS
-from gageledger.sources.landing import Landing, folder_of, name_of
+from gageledger.sources.landing import Landing, name_of, weigh_files
 from gageledger.sources.workbooks import TEMPLATE, layout_rows
 from gageledger.store import Counts, Load, Store
-from gageledger.streaming.runner import FILE_STREAM_OPTIONS, start, watch_table
+from gageledger.streaming.runner import start, watch_table
 
 
 def stream_sheet_rows(store: Store, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,19 +41,20 @@ def stream_edits(store: Store, folder: str, every: str | None = None) -> Streami
 
 
 def stream_workbooks(store: Store, landing: Landing, every: str | None = None) -> StreamingQuery:
-    """Import each template workbook that is moved into a landing area, once."""
-    arrivals = landing.stream(TEMPLATE, **FILE_STREAM_OPTIONS)
-    return start(store, "workbooks", _import_arrivals, arrivals, landing, every=every)
-
-
-def _import_arrivals(load: Load, files: DataFrame, landing: Landing) -> Counts:
-    # An empty file starts a batch but is not delivered in it, so those are found by listing.
-    empty = materialize(landing.files().where((name_of("src_file") == TEMPLATE) & (F.col("size") == 0)))
-    unreadable = unlogged(load, empty, FILE_LOG, "src_file").select(
-        folder_of("src_file").alias("folder"),
-        "src_file",
-        F.lit("unreadable").alias("state"),
-        F.lit("The file is empty").alias("detail"),
-    )
-    parts, counts = take_in_files(load, files, unreadable)
+    """Import each template workbook that is moved into a landing area, once.
+
+    Spark's file source would pass over some of the files that the batch import loads, and remember
+    all others in one process. So the stream only keeps time. At every tick the executors list the
+    area once, and the store's file log says which files are new.
+    """
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(store, "landing", _import_arrivals, ticks, landing, every=every, repeatable=True)
+
+
+def _import_arrivals(load: Load, tick: DataFrame, landing: Landing) -> Counts:
+    templates = materialize(landing.files().where(name_of("src_file") == TEMPLATE))
+    arrivals, work = weigh_files(unlogged(load, templates, FILE_LOG, "src_file"))
+    if not work:
+        return {}
+    parts, counts = take_in_files(load, landing.read(arrivals, work))
     return counts | import_sheet_rows(load, layout_rows(parts))

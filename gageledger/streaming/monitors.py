@@ -36,7 +36,9 @@ def monitor_daily_counts(store: Store, folder: str, every: str | None = None) ->
         F.expr("count_if(found AND reason IS NULL) AS accepted"),
     ).selectExpr("*", "total_rows - skipped - accepted AS rejected")
     rated = counts.withColumn("reject_rate", F.expr("try_divide(rejected, accepted + rejected)"))
-    return start(store, DAILY_COUNTS.name, _write_daily_counts, rated, every=every, output_mode="complete")
+    return start(
+        store, DAILY_COUNTS.name, _write_daily_counts, rated, every=every, output_mode="complete", repeatable=True
+    )
 
 
 def _write_daily_counts(load: Load, counts: DataFrame) -> None:
@@ -53,23 +55,23 @@ def _update_open_failures(load: Load, rows: DataFrame) -> None:
     """Keep each gage's last pass and the failures after it, which is all that a late row can change.
 
     They are rows of a table rather than a list in per-key state, since a run can be of any length.
+    Both tables are partitioned by serial, and only the partitions of the batch's serials are touched.
     """
     arrived = materialize(store_valid(rows).withColumn("failed", is_failed("status")).select(*OPEN_RUNS.columns))
-    serials, runs = arrived.select("serial_number").distinct(), load.read(OPEN_RUNS)
-    untouched = lookup(runs, serials, ["serial_number"], "left_anti", spread_by=INPUT_ORDER)
-    touched = lookup(runs, serials, ["serial_number"], "left_semi", spread_by=INPUT_ORDER).unionByName(arrived)
+    folders = load.folders_around(OPEN_RUNS, arrived)
+    touched = load.read(OPEN_RUNS, folders=folders).unionByName(arrived)
 
     place = F.struct("date_calibrated", *INPUT_ORDER)
     passes = touched.where("NOT failed").groupBy("serial_number").agg(F.max(place).alias("last_pass"))
     placed = lookup(touched, passes, ["serial_number"], "left", spread_by=INPUT_ORDER)
     still_open = placed.where(F.isnull("last_pass") | (place >= F.col("last_pass"))).drop("last_pass")
-    runs = load.replace(OPEN_RUNS, untouched.unionByName(still_open))
+    runs = load.replace(OPEN_RUNS, still_open, folders)
     failures = runs.where("failed").groupBy("serial_number").agg(
         F.count("*").alias("failures"),
         F.min("date_calibrated").alias("failed_since"),
         F.max("date_calibrated").alias("last_failed"),
     )
-    load.replace(OPEN_FAILURES, failures)
+    load.replace(OPEN_FAILURES, failures, load.folders_around(OPEN_FAILURES, arrived))
 
 
 def monitor_masters(store: Store, folder: str, every: str | None = None) -> StreamingQuery:

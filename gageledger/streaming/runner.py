@@ -26,19 +26,19 @@ def start(
     *inputs,
     every: str | None = None,
     output_mode: str = "append",
+    repeatable: bool = False,
 ) -> StreamingQuery:
     """Start running `job(load, batch, *inputs)` on what has arrived, or continuously at `every` interval.
 
     Progress is saved inside the store under the stream's `name`. Spark delivers a batch again if
-    it stops before noting it as done; the store then knows the batch and skips it. In complete
-    mode a batch holds the whole result and has to be computed to advance the state, so it is
-    simply written again.
+    it stops before noting it as done; the store then knows the batch and skips it. A `repeatable`
+    job is simply run again, as a batch must be whose computation advances the stream's state.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the query's id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_id = None if output_mode == "complete" else f"{name}/{query_id}"
+        load_id = None if repeatable else f"{name}/{query_id}"
         store.run(job, batch, *inputs, load_id=load_id, batch=number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

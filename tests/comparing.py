@@ -32,6 +32,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def without_new_ids(actual: pa.Table, dataset: str, table: str, column: str = "id") -> pa.Table:
+    """Check that no two rows got the same id above those of a stored table, and put null in their place."""
+    last_id = run_sql(dataset, f"SELECT coalesce(max(id), 0) AS id FROM {table}")["id"][0].as_py()
+    ids = actual[column].to_pylist()
+    assert len(set(ids)) == len(ids)
+    masked = pa.array([None if value > last_id else value for value in ids], pa.int64())
+    return actual.set_column(actual.column_names.index(column), column, masked)
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Floats may differ in their last digits, and a JSON `body` in how it is spelled."""
     actual, expected = _in_order(actual), _in_order(expected)

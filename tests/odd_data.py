@@ -46,7 +46,7 @@ def write_dataset(folder: Path, tables: dict[Table, list[dict]]) -> str:
 class OddData(random.Random):
     def tables(self) -> dict[Table, list[dict]]:
         calibrations, measurements = self.history()
-        return {
+        tables = {
             schemas.GAGES: self.gages(),
             schemas.CALIBRATIONS: calibrations,
             schemas.MEASUREMENTS: measurements,
@@ -59,6 +59,15 @@ class OddData(random.Random):
             schemas.MEASUREMENT_EDITS: self.delivered("edit_id", [self.edit() for _ in range(300)]),
             schemas.DELETE_REQUESTS: self.delivered("request_id", [self.request() for _ in range(20)]),
         }
+        return tables | dict(zip(schemas.PUBLISHED, (self.earlier(tables[table]) for table in schemas.NORMALIZED)))
+
+    def earlier(self, rows: list[dict]) -> list[dict]:
+        """An earlier copy of a table: some rows are missing or have another id, and some have swapped a value."""
+        copy = [row | self.mostly({}, [{"id": row["id"] + 1}]) for row in rows if self.random() < 0.95]
+        for name in sorted(rows[0].keys() - {"id"}) * 3:
+            a, b = self.sample(copy, 2)
+            a[name], b[name] = b[name], a[name]
+        return copy
 
     def mostly(self, usual, odd: list, share: float = 0.03):
         return self.choice(odd) if self.random() < share else usual
@@ -259,7 +268,8 @@ class OddData(random.Random):
         wrong = [{"gage_type": 5}, {"graduation": {"a": "b"}}, {"history": "x"}, {"history": [3]}, {"checkpoints": []}]
         wrong.append({"history": [entry | {"readings": {"A": [0.1], "B": [], "C": []}}]})
         broken = [None, "", "null", "{}", "[]", f"[{text}]", text[:-9], f"{text} x", f"{text},{text}"]
-        broken.append(text.replace('"', "'"))
+        broken += [text.replace('"', "'"), text + '],"closed":true} junk']
+        wrong.append({"checkpoints": sound["checkpoints"] | {"D": 5}})
         documents = [self.document() for _ in range(150)] + [sound | change for change in wrong]
         return [*map(json.dumps, documents), *broken, text, f" {text}\n"]
 

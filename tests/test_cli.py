@@ -8,7 +8,7 @@ from gageledger.catalog import QUERIES
 from gageledger.cli import main
 from gageledger.schemas import SHEET_LAYOUT
 from gageledger.sources.workbooks import TEMPLATE
-from tests.records import sheet_row
+from tests.records import event, payload, sheet_row
 from tests.xlsx_files import workbook
 
 
@@ -38,6 +38,17 @@ def test_publishing_without_a_database_says_what_to_set(spark, tmp_path):
         main(["publish", str(tmp_path / "store"), str(tmp_path / "held")])
 
 
+def test_payload_files_are_imported_and_reported_on_as_of_a_date(spark, tmp_path, capsys):
+    # The second line is cut off on purpose.
+    line = json.dumps({"seq": 1, "body": payload(1, "G1", event("6/10/2020"))["body"]})
+    (tmp_path / "in.json").write_text(f"{line}\n{line[:-9]}\n\n")
+    main(["import-payload-files", str(tmp_path / "in.json"), str(tmp_path / "store")])
+    assert json.loads(capsys.readouterr().out) == {"found": 2, "rejected": 1, "imported": 1}
+    for day, overdue in {"2021-01-01": 0, "2022-01-01": 1}.items():
+        main(["query", "overdue_gages", str(tmp_path / "store"), "--as-of", day, "--output", str(tmp_path / day)])
+        assert spark.read.parquet(str(tmp_path / day)).count() == overdue
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

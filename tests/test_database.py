@@ -1,15 +1,33 @@
 """The database jobs, against an embedded database."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from gageledger.plans.publish import create_filled, publish_store, sync_snapshot_to_database
-from gageledger.schemas import CALIBRATIONS, GAGES, MEASUREMENTS, SHEET_ROWS, SNAPSHOT, SUMMARY_COLUMNS
-from gageledger.sinks.database import SETTINGS, DatabaseUnreachable, configured_database, database_or_stand_in
-from tests.records import sheet_row
+from gageledger.catalog import QUERIES
+from gageledger.plans import database_loads
+from gageledger.plans.publish import copy_from_database, create_filled, publish_store, refresh_store
+from gageledger.schemas import (
+    CALIBRATIONS,
+    GAGES,
+    MEASUREMENTS,
+    NORMALIZED,
+    PAYLOADS,
+    REJECTED_ROWS,
+    SHEET_ROWS,
+    SNAPSHOT,
+    SUMMARY_COLUMNS,
+)
+from gageledger.sinks.database import SETTINGS, Database, DatabaseUnreachable, configured_database, database_or_stand_in
+from gageledger.store import Store
+from tests.comparing import assert_same_table
+from tests.records import event, payload, sheet_row, stored
+
+THEN, NOW = datetime(2025, 1, 1), datetime(2027, 1, 1)
 
 
 @pytest.fixture
@@ -78,19 +96,119 @@ def test_rows_that_a_retried_task_sends_twice_are_staged_once(database, tables,
         assert database.numbers(f'SELECT COUNT(*), COUNT(DISTINCT "id") FROM {staged}') == [5, 5]
 
 
-def test_sync_keeps_ids_stamps_only_written_rows_and_can_be_repeated(database, frame, tmp_path):
-    then, now = datetime(2025, 1, 1), datetime(2027, 1, 1)
-    old = {"notes": "old", "updated_at": then}
+def test_sync_keeps_ids_stamps_only_written_rows_and_can_be_repeated(spark, database, frame, tmp_path):
+    old = {"notes": "old", "updated_at": THEN}
     existing = [{"id": 4, "serial_number": "G", **old}, {"id": 7, "serial_number": "G ", **old}]
     create_filled(database, {SNAPSHOT: frame(SNAPSHOT, existing)})
-    rows = frame(SHEET_ROWS, [sheet_row(2, "G"), sheet_row(3, "H", notes="")])
-    for attempt, action in enumerate(["inserted", "updated"]):
-        after = sync_snapshot_to_database(database, rows, str(tmp_path / str(attempt)), now)
-        assert sorted(after.select("id", "serial_number", "notes", "updated_at", "action").collect()) == [
-            (4, "G", None, now, "updated"),
-            (7, "G ", "old", then, "kept"),
-            (8, "H", "", now, action),
+    rows = frame(SHEET_ROWS, [sheet_row(2, "G"), sheet_row(3, "H", notes=""), sheet_row(4, "I", status="x" * 21)])
+    for attempt in ("first", "second"):
+        staging = Store(spark, str(tmp_path / attempt))
+        assert database_loads.sync_rows(database, staging, rows, NOW).counts["synchronized"] == 2
+        assert stored(staging, REJECTED_ROWS, "serial_number", "reason") == [("I", "too_long")]
+        assert sorted(database.read(SNAPSHOT).select("id", "serial_number", "notes", "updated_at").collect()) == [
+            (4, "G", None, NOW),
+            (7, "G ", "old", THEN),
+            (8, "H", "", NOW),
         ]
+    with pytest.raises(FileExistsError, match="earlier load"):
+        database_loads.sync_rows(database, staging, rows, NOW)
+
+
+def test_a_load_adds_to_what_other_writers_have_added(database, store, tables, frame, tmp_path):
+    by_hand = 'INSERT INTO calibrations ("gage_id", "date_calibrated") VALUES (1, CURRENT_DATE)'
+    publish_store(database, *tables, str(tmp_path / "held"))
+    database.execute(by_hand)
+    before = {table: set(database.read(table).collect()) for table in (CALIBRATIONS, MEASUREMENTS)}
+    payloads = frame(PAYLOADS, [payload(1, "G", event(A=["1"]), gage_type="new"), payload(2, "H", event(B=["2"]))])
+    delivery = database_loads.import_payloads(database, store, payloads, NOW)
+    database.execute(by_hand)
+    assert sorted(delivery.written.select("id", "seq").collect()) == [(4, 1), (5, 2)]
+    assert all(rows < set(database.read(table).collect()) for table, rows in before.items())
+    assert sorted(database.read(GAGES).select("id", "serial_number", "gage_type", "created_at").collect()) == [
+        (1, "G", "new", None),
+        (2, "H", None, NOW),
+    ]
+    assert sorted(database.read(CALIBRATIONS).select("id", "gage_id").collect())[-3:] == [(4, 1), (5, 2), (6, 1)]
+    added = database.read(MEASUREMENTS).where("id > 4").select("calibration_id", "value")
+    assert sorted(added.collect()) == [(4, 1), (5, 2)]
+
+
+def test_a_load_that_the_database_refuses_halfway_leaves_no_trace(database, store, tables, frame, tmp_path):
+    publish_store(database, *tables, str(tmp_path / "held"))
+    database.execute('ALTER TABLE calibration_measurements ADD CHECK ("value" < 0)')
+    before = [set(database.read(table).collect()) for table in NORMALIZED]
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database_loads.import_payloads(database, store, frame(PAYLOADS, [payload(1, "H", event(A=["1"]))]), NOW)
+    assert [set(database.read(table).collect()) for table in NORMALIZED] == before
+
+
+def test_a_load_into_missing_tables_fails_before_any_write(database, store, frame, tmp_path):
+    with pytest.raises(DatabaseUnreachable, match="no table gage_snapshot"):
+        database_loads.sync_rows(database, store, frame(SHEET_ROWS, []), NOW)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_copied_store_doubles_nothing_and_gives_out_higher_ids(database, store, tables, tmp_path):
+    publish_store(database, *tables, str(tmp_path / "held"))
+    for _ in range(2):
+        assert store.run(copy_from_database, database) == {"gages": 1, "calibrations": 2, MEASUREMENTS.name: 3}
+    assert stored(store, MEASUREMENTS, "id") == [(1,), (3,), (4,)]
+    assert [store.current().files(table).last_id for table in NORMALIZED] == [1, 2, 4]
+
+
+def test_every_database_query_can_run_twice_against_one_database(spark, datasets):
+    def run_twice(name: str) -> list[pa.Table]:
+        session = spark.newSession()
+        with database_or_stand_in(session) as embedded:
+            session.conf.set(f"{SETTINGS}.url", embedded.url)
+            return [QUERIES[name](session, datasets["odd"]).toArrow() for _ in range(2)]
+
+    may_differ = {
+        "sync_snapshot_to_database": ["action"],
+        "sync_workbooks_to_database": ["action"],
+        "import_by_header_to_database": ["src_file", "src_row"],
+        "import_workbooks_to_database": ["calibration_id"],
+        "import_payload_files_to_database": [],
+        "import_store_from_database": [],
+    }
+    names = [*may_differ, "refresh_published_store"]
+    with ThreadPoolExecutor(4) as pool:
+        runs = dict(zip(names, pool.map(run_twice, names)))
+    for name, columns in may_differ.items():
+        assert_same_table(*(table.drop_columns(columns) for table in runs[name]))
+    assert set(runs["sync_snapshot_to_database"][1]["action"].to_pylist()) == {"kept", "updated"}
+    assert set(runs["import_by_header_to_database"][1]["src_file"].to_pylist()) == {None}
+    assert runs["refresh_published_store"][1].num_rows == 0
+
+
+def test_the_statements_for_postgresql(spark):
+    postgres = Database(spark, "jdbc:postgresql:never-connected")
+    assert postgres.upsert_statements(SNAPSHOT, "new", "serial_number", ["serial_number", "status", "notes"]) == [
+        'MERGE INTO gage_snapshot t USING new s ON t."serial_number" = s."serial_number" WHEN MATCHED THEN UPDATE SET '
+        '"status" = CAST(s."status" AS VARCHAR(20)), "notes" = CAST(s."notes" AS TEXT)',
+        'INSERT INTO gage_snapshot ("serial_number", "status", "notes") '
+        'SELECT s."serial_number", s."status", s."notes" '
+        'FROM new s LEFT JOIN gage_snapshot t ON t."serial_number" = s."serial_number" WHERE t."id" IS NULL',
+    ]
+    assert postgres.insert_statement(SNAPSHOT, "new", ["notes"]) == (
+        'INSERT INTO gage_snapshot ("notes") SELECT "notes" FROM new'
+    )
+    update, _, calibrations, measurements = postgres.history_statements("new_g", "new_c", "new_m", 70)
+    assert update.endswith('"procedure_number" = CAST(s."procedure_number" AS VARCHAR(50))')
+    assert calibrations == (
+        'INSERT INTO calibrations ("id", "gage_id", "sn_gage_used_to_cal", "date_calibrated", "calibrated_by", '
+        '"checkpoint_a_value", "checkpoint_b_value", "checkpoint_c_value", "status", "notes", "created_at") '
+        'SELECT c."id" + 70, t."id", c."sn_gage_used_to_cal", c."date_calibrated", c."calibrated_by", '
+        'c."checkpoint_a_value", c."checkpoint_b_value", c."checkpoint_c_value", c."status", c."notes", c."created_at" '
+        'FROM new_c c JOIN new_g s ON s."id" = c."gage_id" JOIN gages t ON t."serial_number" = s."serial_number"'
+    )
+    assert measurements == (
+        'INSERT INTO calibration_measurements ("calibration_id", "checkpoint", "reading_number", "value") '
+        'SELECT "calibration_id" + 70, "checkpoint", "reading_number", "value" FROM new_m'
+    )
+    sequence = "pg_get_serial_sequence('calibrations', 'id')"
+    assert postgres.used_ids_query(CALIBRATIONS) == f'SELECT MAX("id"), nextval({sequence}) - 1 FROM calibrations'
+    assert postgres.next_id_statement(CALIBRATIONS, 81) == f"SELECT setval({sequence}, 81, false)"
 
 
 def test_a_refresh_makes_the_copy_equal_to_the_store_again(database, frame, tmp_path):
@@ -105,7 +223,11 @@ def test_a_refresh_makes_the_copy_equal_to_the_store_again(database, frame, tmp_
     first = store_of({1: ("A", "old"), 2: ("a", None), 3: ("B", None)}, {1: 1, 2: 2, 3: 3}, {1: 1, 2: 2, 3: 3})
     # Gage 2 is merged into gage 1, which gets another type; gage 3 is deleted and entered anew.
     second = store_of({1: ("A", None), 4: ("B", "new")}, {1: 1, 2: 1, 4: 4}, {1: 1, 2: 2, 4: 4})
+    # Two gages swap their serials, and two measurements their keys.
+    third = store_of({1: ("B", None), 4: ("A", "new")}, {1: 1, 2: 1, 4: 4}, {1: 2, 2: 1, 4: 4})
     publish_store(database, *first, str(tmp_path / "first"))
-    publish_store(database, *second, str(tmp_path / "second"), refresh=True)
-    for table, rows in zip((GAGES, CALIBRATIONS, MEASUREMENTS), second):
-        assert sorted(database.read(table).collect()) == sorted(rows.collect())
+    for name, wanted in {"second": second, "third": third}.items():
+        refresh_store(database, *wanted, str(tmp_path / name))
+        for table, rows in zip(NORMALIZED, wanted):
+            assert sorted(database.read(table).collect()) == sorted(rows.collect())
+    database.execute("""INSERT INTO gages ("serial_number") VALUES ('by hand')""")

@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from gageledger.plans import maintenance
+from gageledger.plans import export, maintenance
 from gageledger.plans.edits import upsert_measurements
-from gageledger.plans.export import build_documents
-from gageledger.plans.lifecycle import reset_store
+from gageledger.plans.lifecycle import rebuild_store, reset_store
 from gageledger.plans.normalized import import_payloads, import_sheet_rows
 from gageledger.plans.summary import refresh_summary, write_summary
 from gageledger.reports.summary import calibration_summary
@@ -22,6 +21,8 @@ from gageledger.schemas import (
     MEASUREMENTS,
     MERGED_GAGES,
     NORMALIZED,
+    NORMALIZED_LOGS,
+    PAYLOADS,
     REMOVED_COPIES,
     SHEET_ROWS,
     STORED_TABLES,
@@ -115,18 +116,35 @@ def test_reset_works_on_nothing_on_tables_and_twice(spark, store, datasets):
     assert (view.columns, view.count()) == (list(SUMMARY_COLUMNS), 0)
 
 
-def test_an_export_loads_back_to_the_same_summary_even_if_histories_are_split(spark, store, datasets, tmp_path):
+def test_an_export_loads_back_to_the_same_summary(spark, store, datasets, tmp_path):
     def summary(of: Store) -> list:
         rows = calibration_summary(*map(of.current().read, NORMALIZED)).drop("calibration_id").collect()
         assert [row.date_calibrated for row in rows] == sorted((row.date_calibrated for row in rows), reverse=True)
         return sorted(rows, key=repr)
 
     store.run(import_sheet_rows, read_table(spark, datasets["odd"], SHEET_ROWS))
-    documents = build_documents(*map(store.current().read, NORMALIZED), events_per_document=4)
-    documents.select("body").write.text(str(tmp_path / "export"))
+    documents = export.export_payloads(*map(store.current().read, NORMALIZED), str(tmp_path / "export"))
     payloads = read_documents(spark, str(tmp_path / "export"))
-    assert max(len(json.loads(row.body)["history"]) for row in payloads.collect()) == 4
+    lengths = sorted(len(json.loads(row.body)["history"]) for row in payloads.collect())
+    assert lengths == sorted(row.events for row in documents.collect())
 
     copy = Store(spark, str(tmp_path / "copy"))
     assert copy.run(import_payloads, payloads)["rejected"] == 0
     assert summary(copy) == summary(store)
+
+
+def test_a_history_that_fits_in_no_row_is_a_clear_error(filled, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "_LARGEST_ROW_BYTES", 1000)
+    with pytest.raises(ValueError, match="The history of gage .* fits in no document"):
+        export.export_payloads(*map(filled.current().read, NORMALIZED), str(tmp_path / "export"))
+    assert not (tmp_path / "export").exists()
+
+
+def test_a_second_rebuild_leaves_the_same_logs(spark, store, datasets):
+    def rebuilt_logs() -> list[list]:
+        store.run(rebuild_store, *read_tables(spark, datasets["odd"], SHEET_ROWS, PAYLOADS))
+        return [sorted(store.current().read(log).collect(), key=repr) for log in NORMALIZED_LOGS]
+
+    first = rebuilt_logs()
+    store.run(upsert_measurements, read_table(spark, datasets["odd"], MEASUREMENT_EDITS))
+    assert rebuilt_logs() == first and sum(map(bool, first)) == 2

@@ -3,8 +3,8 @@
 import pytest
 
 from gageledger.catalog import QUERIES
-from gageledger.sql_twins import sql_twin
-from tests.comparing import assert_same_table, run_sql
+from gageledger.sql_twins import named_sql, sql_twin
+from tests.comparing import assert_same_table, on_both_datasets, run_sql, without_new_ids
 
 TWINS = {name: sql for name, query in QUERIES.items() if (sql := sql_twin(query))}
 
@@ -17,6 +17,26 @@ def test_query_matches_its_twin(result, datasets, query, dataset):
     assert_same_table(result(query, dataset), expected)
 
 
+@pytest.mark.parametrize("query", ["sync_snapshot", "upsert_snapshot"])
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+def test_the_synced_flat_table_matches_but_for_the_choice_of_new_ids(result, datasets, query, dataset):
+    expected = run_sql(datasets[dataset], named_sql("gageledger.plans", "synced_snapshot_without_new_ids"))
+    assert_same_table(without_new_ids(result(query, dataset), datasets[dataset], "gage_snapshot"), expected)
+
+
+@on_both_datasets("import_payload_files_to_database")
+def test_payload_files_load_into_a_database_as_the_table_loads_into_a_store(result, datasets, query, dataset):
+    assert_same_table(result(query, dataset), run_sql(datasets[dataset], TWINS["import_payloads"]))
+
+
+@on_both_datasets("compact_store")
+def test_compaction_changes_no_row(result, datasets, query, dataset):
+    compacted, counts = result(query, dataset), ["files_before", "files_after"]
+    assert all(row["files_before"] >= 10 and row["files_after"] == 1 for row in compacted.select(counts).to_pylist())
+    expected = run_sql(datasets[dataset], named_sql("gageledger.plans", "compact_store_rows"))
+    assert_same_table(compacted.drop_columns(counts), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -24,6 +44,7 @@ def test_query_matches_its_twin(result, datasets, query, dataset):
         "import_by_header",
         "stream_sync_snapshot",
         "publish_store_to_database",
+        "refresh_published_store",
         "sheet_column_profile",
         "store_integrity_audit",
         "fleet_status_by_month",

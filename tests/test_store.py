@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from gageledger import store as store_module
 from gageledger.plans.maintenance import compact
 from gageledger.runtime import materialize
 from gageledger.schemas import CALIBRATIONS, GAGES
@@ -71,19 +70,26 @@ def test_unused_folders_leave_out_those_in_use_or_being_written(store, put_gage)
     store.run(write_and_look)
 
 
-def test_a_stream_writes_patches_and_folds_them_in_time(store, put_gage, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    patches = []
-    for batch, (gage_id, serial) in enumerate([(1, "a"), (1, "b"), (2, "c"), (2, "d"), (2, "e")]):
-        store.run(put_gage, gage_id, serial, load_id="stream", batch=batch)
-        patches.append(len(store.current().files(GAGES).patches))
-    store.run(put_gage, 2, "replayed", load_id="stream", batch=4)
-    assert patches == [1, 2, 0, 1, 2]
-    assert stored(store, GAGES, "serial_number") == [("b",), ("e",)]
-
-    assert store.run(compact) == {"tables": 1}
-    assert store.current().files(GAGES).patches == []
-    assert stored(store, GAGES, "serial_number") == [("b",), ("e",)]
+def test_a_stream_rewrites_only_the_partitions_that_it_hits(store, frame):
+    def upsert(load, *gages: tuple):
+        rows = frame(GAGES, [{"id": n, "serial_number": f"G{n}", "gage_type": kind} for n, kind in gages])
+        load.put(GAGES, rows, load.folders_around(GAGES, rows))
+
+    store.run(upsert, *((n, "old") for n in range(40)))
+    store.run(upsert, (1, "new"), load_id="stream", batch=0)
+    before = store.current()
+    store.run(upsert, (2, "new"), load_id="stream", batch=1)
+    store.run(upsert, (2, "replayed"), load_id="stream", batch=1)
+    (replaced,) = set(before.files(GAGES).folders) - set(store.current().files(GAGES).folders)
+    unused = set(store.unused_folders())
+    assert unused & set(map(before.locate, before.files(GAGES).folders)) == {before.locate(replaced)}
+    assert str(Path(before.locate(replaced)).parent) not in unused
+    expected = [("new" if n in (1, 2) else "old",) for n in range(40)]
+    assert stored(store, GAGES, "gage_type") == expected
+
+    assert [store.run(compact) for _ in range(2)] == [{"tables": 1}, {"tables": 0}]
+    assert len(store.current().read(GAGES).inputFiles()) == 1
+    assert stored(store, GAGES, "gage_type") == expected
 
 
 def test_new_ids_start_above_those_that_orphans_point_to(spark, store, tmp_path):

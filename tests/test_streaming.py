@@ -9,19 +9,24 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from gageledger.partitioning import ID_RANGE_SETTING
+from gageledger.plans.edits import upsert_measurements
 from gageledger.schemas import (
     CALIBRATIONS,
     DAILY_COUNTS,
+    EDIT_LOG,
     GAGES,
     MEASUREMENT_EDITS,
     MEASUREMENTS,
     OPEN_FAILURES,
+    OPEN_RUNS,
     PAYLOAD_LOG,
     PAYLOADS,
     REJECTED_ROWS,
     SHEET_ROWS,
     SNAPSHOT,
 )
+from gageledger.store import Store
 from gageledger.streaming import loads, monitors
 from gageledger.streaming.replay import deliveries
 from tests.odd_data import arrow_table
@@ -122,6 +127,52 @@ def test_late_rows_shorten_and_close_open_failures(store, deliver):
     assert stored(store, OPEN_FAILURES) == []
 
 
+def spoil_other_partitions(store, table, key: str, value) -> set[str]:
+    """Corrupt on purpose every folder of a table that does not hold `value`, so that reading one fails."""
+    version, spoiled = store.current(), set()
+    for folder in version.files(table).folders:
+        files = list(Path(version.locate(folder)).glob("*.parquet"))
+        if not any(value in pq.ParquetFile(file).read()[key].to_pylist() for file in files):
+            spoiled.add(folder)
+            for file in files:
+                file.write_bytes(b"not to be read")
+    assert spoiled
+    return spoiled
+
+
+def test_small_batches_of_edits_neither_read_nor_write_other_ranges(spark, frame, tmp_path):
+    def add_history(load):
+        readings = [{"id": n, "calibration_id": n, "checkpoint": "A", "reading_number": 1} for n in range(300)]
+        load.append(CALIBRATIONS, frame(CALIBRATIONS, [{"id": n} for n in range(300)]))
+        load.append(MEASUREMENTS, frame(MEASUREMENTS, readings))
+
+    store = Store(spark.newSession(), str(tmp_path))
+    store.spark.conf.set(ID_RANGE_SETTING, "100")
+    store.run(add_history)
+    store.run(upsert_measurements, frame(MEASUREMENT_EDITS, [edit(1, 5, "1"), edit(500, 150, "1")]), batch=0)
+    places = {CALIBRATIONS: ("id", 150), MEASUREMENTS: ("calibration_id", 150), EDIT_LOG: ("edit_id", 500)}
+    spoiled = {table: spoil_other_partitions(store, table, *place) for table, place in places.items()}
+    for batch in range(1, 11):
+        store.run(upsert_measurements, frame(MEASUREMENT_EDITS, [edit(500 + batch, 150, str(batch))]), batch=batch)
+    version = store.current()
+    assert all(folders < set(version.files(table).folders) for table, folders in spoiled.items())
+    rest = set(version.files(MEASUREMENTS).folders) - spoiled[MEASUREMENTS]
+    values = dict(version.read(MEASUREMENTS, folders=list(rest)).select("id", "value").collect())
+    assert values == dict.fromkeys(range(100, 200)) | {150: 10}
+
+
+def test_small_batches_of_rows_leave_the_open_failures_of_other_gages_alone(store, deliver):
+    deliver(monitors.monitor_open_failures, SHEET_ROWS, [sheet_row(n, f"G{n}", status="FAILED") for n in range(20)])
+    tables = OPEN_RUNS, OPEN_FAILURES
+    spoiled = {table: spoil_other_partitions(store, table, "serial_number", "G1") for table in tables}
+    for batch in range(10):
+        deliver(monitors.monitor_open_failures, SHEET_ROWS, [sheet_row(100 + batch, "G1", status="FAILED")])
+    version = store.current()
+    assert all(folders < set(version.files(table).folders) for table, folders in spoiled.items())
+    rest = set(version.files(OPEN_FAILURES).folders) - spoiled[OPEN_FAILURES]
+    assert version.read(OPEN_FAILURES, folders=list(rest)).where("serial_number = 'G1'").first().failures == 11
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(frame):
     archive = frame(PAYLOADS, [{"seq": day, "received_at": datetime(2026, 1, day)} for day in range(1, 31)])
     spans = [sorted(row.seq for row in span.collect()) for span in deliveries(archive)]

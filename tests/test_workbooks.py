@@ -6,6 +6,7 @@ import random
 from datetime import datetime
 from fnmatch import fnmatchcase
 from functools import cache
+from pathlib import Path
 from zipfile import ZipFile
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from gageledger.plans.normalized import import_workbooks
 from gageledger.schemas import (
     CALIBRATIONS,
     EVENT_FIELDS,
+    FILE_LOG,
     HEADED_ROWS,
     INPUT_ORDER,
     READINGS,
@@ -27,9 +29,12 @@ from gageledger.sources import workbooks
 from gageledger.sources.dataset import read_table
 from gageledger.sources.landing import Archive, Landing
 from gageledger.sources.xlsx import Workbook
-from gageledger.sql_twins import sql_twin
-from tests.comparing import assert_same_rows, assert_same_table, on_both_datasets, run_sql
+from gageledger.sql_twins import named_sql, sql_twin
+from gageledger.store import Store
+from gageledger.streaming.loads import stream_workbooks
+from tests.comparing import assert_same_rows, assert_same_table, on_both_datasets, run_sql, without_new_ids
 from tests.odd_data import arrow_table
+from tests.records import sheet_row, stored
 from tests.xlsx_files import naive_read, package, workbook
 
 TEMPLATE = "calibration_template_v2.xlsx"
@@ -185,11 +190,30 @@ def test_an_archive_loads_like_the_files_that_it_holds(spark, store, result, dat
     assert_same_table(loaded.toArrow(), result(query, dataset).select(loaded.columns))
 
 
-@on_both_datasets("sync_snapshot_from_workbooks")
+@on_both_datasets("import_workbooks_to_database")
+def test_import_into_a_database_equals_importing_the_picked_files_rows(result, datasets, query, dataset):
+    folder, ids = datasets[dataset], ["calibration_id", "gage_id"]
+    rows = layout_rows(folder, picked(folder, "calibration_template_v2*.xlsx"))
+    added = without_new_ids(result(query, dataset), folder, "calibrations", "calibration_id")
+    expected = twin_over("import_sheet_rows", folder, SHEET_ROWS, rows)
+    assert_same_table(added.drop_columns(ids), expected.drop_columns(ids))
+    assert added["calibration_id"].null_count == added.num_rows
+    old_ids = {row["serial_number"]: row["id"] for row in pq.read_table(f"{folder}/gages.parquet").to_pylist()}
+    gages = without_new_ids(added.group_by(["serial_number", "gage_id"]).aggregate([]), folder, "gages", "gage_id")
+    assert all(row["gage_id"] == old_ids.get(row["serial_number"]) for row in gages.to_pylist())
+
+
+@pytest.mark.parametrize("query", ["sync_snapshot_from_workbooks", "sync_workbooks_to_database"])
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
 def test_sync_equals_syncing_the_picked_files_rows(result, datasets, query, dataset):
     folder = datasets[dataset]
     rows = layout_rows(folder, picked(folder, "calibration_template*.xlsx"))
-    assert_same_table(result(query, dataset), twin_over("sync_snapshot", folder, SHEET_ROWS, rows))
+    sql = named_sql("gageledger.plans", "synced_snapshot_without_new_ids")
+    if query == "sync_workbooks_to_database":
+        action = "CASE WHEN id IS NULL THEN 'inserted' WHEN updated_at = '2027-01-01' THEN 'updated' ELSE 'kept' END"
+        sql = f"SELECT * EXCLUDE updated_at, {action} AS action FROM ({sql})"
+    expected = run_sql(folder, sql, sheet_rows=arrow_table(SHEET_ROWS, rows))
+    assert_same_table(without_new_ids(result(query, dataset), folder, "gage_snapshot"), expected)
 
 
 @on_both_datasets("import_workbooks_by_header")
@@ -313,6 +337,38 @@ def test_a_plain_landing_area_lists_and_reads_every_file(spark, tmp_path):
     assert dict(landing.read(landing.files()).collect()) == contents
 
 
+def drop_workbook(area: Path, folder: str) -> Path:
+    path, cells = area / folder / TEMPLATE, sheet_row(2, folder)
+    path.parent.mkdir(parents=True)
+    path.write_bytes(workbook([list(SHEET_LAYOUT), [cells.get(name) for name in SHEET_LAYOUT]]))
+    return path
+
+
+def test_batch_and_stream_load_the_same_files_and_a_tick_lists_once(spark, store, tmp_path, monkeypatch):
+    area, listings, list_files = tmp_path / "in", [], Landing.files
+    monkeypatch.setattr(Landing, "files", lambda landing: listings.append(landing) or list_files(landing))
+    landing, batch_store = Landing(spark, str(area)), Store(spark, str(tmp_path / "batch"))
+    for delivery in (["site", "_site"], [".site", "a/_b/c"], []):
+        for folder in delivery:
+            drop_workbook(area, folder)
+        stream_workbooks(store, landing).awaitTermination()
+    assert (len(listings), store.current().number) == (3, 2)
+    batch_store.run(import_workbooks, landing)
+    streamed, loaded = (sorted(stored(of, CALIBRATIONS, "src_file")) for of in (store, batch_store))
+    assert streamed == loaded and len(loaded) == 4
+
+
+def test_a_file_that_vanishes_after_the_listing_is_logged(spark, store, tmp_path, monkeypatch):
+    _, doomed = (drop_workbook(tmp_path / "in", folder) for folder in ("a", "b"))
+    read = Landing.read
+    monkeypatch.setattr(Landing, "read", lambda *arguments: doomed.unlink() or read(*arguments))
+    assert store.run(import_workbooks, Landing(spark, str(tmp_path / "in")))["imported"] == 1
+    assert stored(store, FILE_LOG, "state", "detail") == [
+        ("loaded", None),
+        ("unreadable", "The file is gone or may not be read"),
+    ]
+
+
 def test_restoring_never_writes_outside_the_landing_area(spark, frame, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), escaped=True)
     landing.restore(frame(WORKBOOKS, [{"src_file": "../escape.xlsx", "content": b"x"}]))
