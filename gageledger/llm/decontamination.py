@@ -100,6 +100,10 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def _without_case(token: Column) -> Column:
+    return F.replace(F.lower(token), F.lit("ß"), F.lit("ss"))
+
+
 def _templates(rows: DataFrame) -> DataFrame:
     """Replace `tokens` by their lower-case `values` and their `marks`: the value, or the type of its slot."""
 
@@ -114,7 +118,7 @@ def _templates(rows: DataFrame) -> DataFrame:
             .otherwise(value)
         )
 
-    lowered = rows.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+    lowered = rows.withColumn("values", F.transform("tokens", _without_case))
     return lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens")
 
 

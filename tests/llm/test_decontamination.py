@@ -23,6 +23,7 @@ CASES = {
     QUESTION.format("Zoë", 3, "pounds", "Raj", 3, "liters", "Kim", "Lee"): [],
     QUESTION.format("Zoë", 9, "kg", "Raj", 4, "kg", "Raj", "Zoë"): [],
     ORIGINAL.replace("carries", "sells").replace("carry", "sell"): [],
+    ESSAY.upper(): [(2, 1.0, False)],
     " ".join(ESSAY.split()[5:18]): [(2, 13 / 40, False)],
     " ".join(ESSAY.split()[5:17]): [],
     f"{ESSAY} {ORIGINAL} {ESSAY}": [(1, 1.0, False), (2, 1.0, False)],
