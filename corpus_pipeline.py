@@ -6,6 +6,8 @@ Texts may be of any length, rows with null or repeated ids are judged by their o
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gageledger.llm.language_id import fit_language_model, keep_identified
 from gageledger.llm.line_dedup import dedup_lines
 from gageledger.llm.queries import packing_plan, read_corpus_table, read_documents
 from gageledger.llm.simhash import drop_near_duplicates
-from gageledger.runtime import materialize, releasing_shuffles
+from gageledger.runtime import releasing_shuffles, scratch_path, scratch_space
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,7 +64,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents. Each result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    for _, stage in STAGES:
+        output = scratch_path(spark)
+        with scratch_space(spark), releasing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.dataset).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
