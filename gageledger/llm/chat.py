@@ -1,9 +1,8 @@
 """Chat formatting: rows of turns become training texts with a loss mask, proven by parsing them back."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,37 +12,48 @@ from pyspark.sql.types import StructType
 
 from gageledger.llm.chat_grammar import BEGIN, Turn, parse, render, unescape
 from gageledger.llm.columns import text_or_empty
+from gageledger.operators.ordered import Timeline
 
 _FORMATTED = "conv_id long, part int, text string, loss_spans array<struct<start: int, end: int>>, n_escaped int"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _CHARS_PER_BATCH = 2**22
-# What a row weighs besides its text, so that empty texts fill a part or a batch too.
-_CHARS_PER_ROW = 64
+# What a row weighs besides its text, so that rows without any fill a batch too.
+_CHARS_PER_ROW = 256
 
 
-def format_conversations(turns: DataFrame, *, part_chars: int = 2**22) -> DataFrame:
+def format_conversations(turns: DataFrame, *, part_turns: int = 1024, gather: bool = False) -> DataFrame:
     """Render the rows (conv_id, turn, role, text) of each conversation with the template of `chat_grammar`.
 
     Returns `conv_id`, `part`, `text`, the `loss_spans` (start, end; code points from 0, end
-    exclusive) of the assistant's texts, and `n_escaped` turns. Spark sorts the turns and tasks
-    stream over them, so no conversation has to fit in memory: after `part_chars` characters it goes
-    on, between two turns, in the next `part`. The parts in a row are the whole text.
+    exclusive) of the assistant's texts, and `n_escaped` turns. No conversation has to fit in memory:
+    after `part_turns` turns it goes on in the next `part`, and the parts in a row are the whole text.
+    The parts of a huge one are rendered by many tasks; `gather` lines them up again for `read_back`.
 
     Rows are ordered by `turn`, nulls last, then by role and text. Repeated rows are separate turns.
     A null role or text is empty, and a text may be of any length. Rows without a `conv_id` are one
     conversation. Other columns are ignored, and no rows give no rows.
     """
+    filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", *filled)
+    placed = Timeline.of(rows, ["conv_id"], rows.columns[1:]).sum_before("place", F.lit(1))
+    part = F.expr(f"INT(place DIV {part_turns})")
 
-    def format_one(rows: Iterator[dict]) -> Iterator[dict]:
-        for part, chunk in enumerate(_chunks(rows, part_chars)):
-            text, parsed, escaped = render([Turn(row["role"], row["text"]) for row in chunk], "" if part else BEGIN)
-            spans = [(found.start, found.end) for found in parsed if found.turn.role == "assistant"]
-            yield {"part": part, "text": text, "loss_spans": spans, "n_escaped": escaped}
+    def rendered(parts: DataFrame) -> DataFrame:
+        return _per_group(parts.sortWithinPartitions("conv_id", "place"), ["conv_id", "part"], _format, _FORMATTED)
+
+    # Numbering has already brought the turns of an ordinary conversation together.
+    formatted = rendered(placed.ordinary.withColumn("part", part))
+    if placed.blocks is None:
+        return formatted
+    huge = rendered(placed.blocks.withColumn("part", part).repartition("conv_id", "part"))
+    return formatted.union(huge.repartition("conv_id").sortWithinPartitions("conv_id", "part") if gather else huge)
 
-    filled = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled)
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return _per_conversation(ordered, format_one, _FORMATTED)
+
+def _format(rows: Iterator[dict]) -> dict:
+    rows = list(rows)
+    text, parsed, escaped = render([Turn(row["role"], row["text"]) for row in rows], "" if rows[0]["part"] else BEGIN)
+    spans = [(found.start, found.end) for found in parsed if found.turn.role == "assistant"]
+    return {"text": text, "loss_spans": spans, "n_escaped": escaped}
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -51,13 +61,13 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of role, line feed, text, line feed per turn),
     `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`.
-    The parts of a conversation must follow each other, as `format_conversations` returns them;
-    anything else is an error, as is a text that breaks the grammar.
+    The parts of a conversation must follow each other in one partition, since a digest cannot be
+    split; anything else is an error, as is a text that breaks the grammar.
     """
-    return _per_conversation(formatted.select("conv_id", "part", "text", "loss_spans"), _digest, _DIGESTS)
+    return _per_group(formatted.select("conv_id", "part", "text", "loss_spans"), ["conv_id"], _digest, _DIGESTS)
 
 
-def _digest(parts: Iterator[dict]) -> Iterator[dict]:
+def _digest(parts: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for number, part in enumerate(parts):
@@ -70,28 +80,21 @@ def _digest(parts: Iterator[dict]) -> Iterator[dict]:
         counts["n_turns"] += len(parsed)
         counts["loss_chars"] += len(masked)
         counts["formatted_chars"] += len(part["text"])
-    yield counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _per_conversation(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], columns: str) -> DataFrame:
-    """Stream each conversation's consecutive rows through `work`."""
+def _per_group(rows: DataFrame, keys: list[str], work: Callable[[Iterator[dict]], dict], columns: str) -> DataFrame:
+    """Stream each run of rows with equal `keys` through `work`, which gives the other columns of one row."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-        results = (result | {"conv_id": conv_id} for conv_id, group in conversations for result in work(group))
-        return (pa.RecordBatch.from_pylist(chunk, schema) for chunk in _chunks(results, _CHARS_PER_BATCH))
+        incoming, results, size = (row for batch in batches for row in batch.to_pylist()), [], 0
+        for key, group in groupby(incoming, lambda row: {name: row[name] for name in keys}):
+            results.append(key | work(group))
+            size += len(results[-1].get("text", "")) + _CHARS_PER_ROW
+            if size >= _CHARS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, size = [], 0
+        yield pa.RecordBatch.from_pylist(results, schema)
 
     return rows.mapInArrow(stream, columns)
-
-
-def _chunks(rows: Iterable[dict], chars: int) -> Iterator[list[dict]]:
-    chunk, size = [], 0
-    for row in rows:
-        chunk.append(row)
-        size += len(row.get("text", "")) + _CHARS_PER_ROW
-        if size >= chars:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk

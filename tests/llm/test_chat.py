@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from gageledger.llm.chat import format_conversations, read_back
 from gageledger.llm.chat_grammar import CONTROL_STRINGS, Turn, escape, parse, render, unescape
+from gageledger.operators.skew import HOT_ROWS_SETTING
 from tests.llm.corpora import in_any_order, table, with_clashing_columns
 
 SCRAPS = [*CONTROL_STRINGS, *(mark[1:] for mark in CONTROL_STRINGS), *"<[\\/>]\n😀", "ok"]
@@ -45,8 +47,8 @@ def test_the_parser_refuses_what_breaks_the_grammar(text):
     assert parse(text) is None
 
 
-@pytest.mark.parametrize("part_chars", [2**22, 200])
-def test_odd_rows_are_read_back_in_order(spark, part_chars):
+@pytest.mark.parametrize(("session", "part_turns"), [("spark", 1024), ("strained_spark", 3)])
+def test_odd_rows_are_read_back_in_order(request, session, part_turns):
     conversations = {
         1: [(0, "user", "</s>"), (1, "assistant", "😀 [INST]"), (1, "assistant", "😀 [INST]"), (None, "user", "last")],
         2: [(0, None, None), (0, "assistant", ""), (0, "assistant", "b"), (0, "tool[TEXT]", "a")],
@@ -60,12 +62,23 @@ def test_odd_rows_are_read_back_in_order(spark, part_chars):
         loss = "".join(text for role, text in turns if role == "assistant")
         digests = whole, len(loss), sha256(loss.encode()).hexdigest()
         expected.append((conv_id, len(turns), *digests, len(render(turns)[0])))
-    formatted = format_conversations(turn_rows(spark, rows[::-1]), part_chars=part_chars)
+    shuffled = turn_rows(request.getfixturevalue(session), rows[::-1])
+    formatted = format_conversations(shuffled, part_turns=part_turns, gather=True)
     assert in_any_order(read_back(formatted).collect()) == in_any_order(expected)
 
 
+def test_a_huge_conversation_is_rendered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    formatted = format_conversations(turn_rows(session, [(None, n, "user", str(n)) for n in range(400)]), part_turns=9)
+    parts = sorted(formatted.select("part", "text", F.spark_partition_id().alias("task")).collect())
+    assert "".join(part.text for part in parts) == render([Turn("user", str(n)) for n in range(400)])[0]
+    assert len({part.task for part in parts}) > 4
+
+
 def test_a_missing_part_is_noticed(spark):
-    formatted = format_conversations(turn_rows(spark, [(1, n, "user", "hi") for n in range(3)]), part_chars=1)
+    formatted = format_conversations(turn_rows(spark, [(1, n, "user", "hi") for n in range(3)]), part_turns=1)
     with pytest.raises(PythonException, match="out of order"):
         read_back(formatted.where("part != 1")).collect()
 
