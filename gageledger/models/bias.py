@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gageledger.models.features import clipped, observations
 from gageledger.operators.skew import lookup, repeated_lookup
-from gageledger.runtime import materialize
+from gageledger.runtime import materialize, pass_writer
 
 _LARGEST_DEVIATION = 3.0
 
@@ -41,8 +41,9 @@ def technician_bias(
     state = materialize(technicians.selectExpr("*", "0D AS bias", "residual / diagonal AS direction"))
 
     by_technician = repeated_lookup(pairs, ["calibrated_by"], spread_by=["gage_id"])
+    save = pass_writer(state.sparkSession)
     while True:
-        state = materialize(_with_image(state, by_technician, by_gage, penalty))
+        state = save(_with_image(state, by_technician, by_gage, penalty))
         # The matrix is diagonally dominant and has no positive entry off the diagonal, so no effect
         # is further from the solution than the largest residual relative to its row's sum.
         sums = state.selectExpr(

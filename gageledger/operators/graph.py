@@ -2,7 +2,7 @@
 
 `links` is a DataFrame with one row per `node` and the `parent` that it points to, null at the end
 of a chain. Every parent is itself a node. Each pass is materialized, so plans stay short and a
-lost executor repeats at most one pass.
+lost executor repeats at most one pass; only the latest is kept.
 """
 
 from itertools import count, cycle
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gageledger.operators.ordered import Timeline
 from gageledger.operators.skew import lookup
-from gageledger.runtime import materialize
+from gageledger.runtime import materialize, pass_writer
 
 
 def _with_target(rows: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
@@ -27,7 +27,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Every pass doubles how far each node has looked ahead. Depths have no gaps, so once a pass
     finishes no node, only cycles and their tails are left.
     """
-    state = materialize(
+    save = pass_writer(links.sparkSession)
+    state = save(
         links.selectExpr(
             "node", "coalesce(parent, node) AS jump", "IF(parent IS NULL, 0L, 1L) AS hops", "parent IS NULL AS done"
         )
@@ -37,7 +38,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         advanced = _with_target(state.where("NOT done"), state, "jump", "hops", "done").selectExpr(
             "node", "target.jump", "hops + target.hops AS hops", "target.done"
         )
-        state = materialize(state.where("done").unionByName(advanced))
+        state = save(state.where("done").unionByName(advanced))
         before, unfinished = unfinished, state.where("NOT done").count()
     return state.selectExpr("node", "IF(done, jump, NULL) AS top", "CAST(IF(done, hops, NULL) AS INT) AS hops")
 
@@ -50,15 +51,14 @@ def count_dependents(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.withColumn("parent", F.nullif("parent", "node")))
     children = links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct"))
-    state = materialize(
-        links.join(children, "node").selectExpr("*", "parent AS jump", "direct AS total", "1L AS depth")
-    )
+    save = pass_writer(links.sparkSession)
+    state = save(links.join(children, "node").selectExpr("*", "parent AS jump", "direct AS total", "1L AS depth"))
     before = None
     for power in count():
         sent = state.groupBy(F.col("jump").alias("node")).agg(
             F.sum("total").alias("sent_total"), (F.max("depth") + 2**power).alias("sent_depth")
         )
-        state = materialize(
+        state = save(
             _with_target(state, state, "jump")
             .join(sent, "node", "left")
             .selectExpr(
@@ -105,8 +105,9 @@ def _cycle_dependents(members: DataFrame, trees: DataFrame) -> DataFrame:
 def _place_on_cycles(members: DataFrame) -> DataFrame:
     """For nodes on cycles, the cycle's smallest node as `leader` and the `steps` to reach it."""
     state = members.selectExpr("node", "parent AS jump", "node AS leader", "0L AS steps")
+    save = pass_writer(members.sparkSession)
     for power in count():
-        state = materialize(
+        state = save(
             _with_target(state, state, "jump", "leader", "steps").selectExpr(
                 "node", "target.jump",
                 "least(leader, target.leader) AS leader",
@@ -124,12 +125,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps until only stars are left (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The number of edges never grows.
     """
-    edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    save = pass_writer(edges.sparkSession)
+    edges = save(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     quiet_steps = 0
     for step in cycle((_large_star, _small_star)):
         lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
         rewired = step(edges.select("node", "root"), lowest)
-        edges = materialize(rewired.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        edges = save(rewired.groupBy("node", "root").agg(F.max("moved").alias("moved")))
         quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
         if quiet_steps == 2:
             return edges.select("node", "root")

@@ -84,10 +84,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of any executor. Unlike an RDD checkpoint, it lets each reader
     prune columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+def pass_writer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for the state of a loop. Once it has written a pass, it frees the one before."""
+    folders = []
+
+    def write(rows: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(spark, _scratch(spark).path))
+        written = _written(rows, f"{folders[-1].path}/rows")
+        if len(folders) > 1:
+            folders.pop(0).close()
+        return written
+
+    return write
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:

@@ -2,9 +2,11 @@
 
 from types import SimpleNamespace
 
+from pathlib import Path
+
 import pytest
 
-from gageledger.runtime import CHECKPOINT_SETTING, shared_folder
+from gageledger.runtime import CHECKPOINT_SETTING, pass_writer, shared_folder
 from gageledger.sinks.database import DatabaseUnreachable, database_or_stand_in
 
 
@@ -41,3 +43,12 @@ def test_a_cluster_never_falls_back_on_anything_machine_local(master):
         shared_folder(session(master, {}))
     with pytest.raises(DatabaseUnreachable, match="embedded"), database_or_stand_in(session(master, {})):
         pass
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    save, state, files = pass_writer(spark), spark.range(1), []
+    for _ in range(3):
+        state = save(state.selectExpr("id + 1 AS id"))
+        files.append(Path(state.inputFiles()[0].removeprefix("file://")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert state.first().id == 3
