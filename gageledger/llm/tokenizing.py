@@ -10,7 +10,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +29,11 @@ WORD_START = re.compile(r"[\t-\r ](?=[^\x00-\x20\x80-\xbfက-㿿])")
 _IS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _IS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_BYTES_PER_DICTIONARY = 2**24
-_WORDS_PER_CALL = 4096
+_BYTES_PER_DICTIONARY = 2**21
+# A task remembers the ids of the words that it meets first, which include the frequent ones.
+_MEMORY_BYTES = 2**24
+_WORDS_PER_RUN = 32
+_RUNS_PER_CALL = 128
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -78,6 +81,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level vocabulary spells each byte as one character.
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter(map(len, tokens), np.int32)
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -91,18 +98,42 @@ class Encoder:
         opens[bounds - 1] = False
         opens[bounds] = True
         starts = np.flatnonzero(opens)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        ids = self._encode_dictionary(words.dictionary)
+        words = _strings(data, starts).dictionary_encode()
+        ids = self._recall_or_encode(words.dictionary)
         return EncodedTexts(np.searchsorted(starts, bounds), words.indices.to_numpy(), words.dictionary, ids)
 
-    def _encode_dictionary(self, words: pa.Array) -> pa.Array:
-        sizes, ids = [], [np.empty(0, np.uint32)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            encoded = self.encode(words[start : start + _WORDS_PER_CALL].to_pylist())
-            sizes.extend(map(len, encoded))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        return pa.LargeListArray.from_arrays(bounds_of(np.array(sizes)), np.concatenate(ids))
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        # The memory is looked up in the words, since they make the smaller hash table.
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_in_runs(new)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _encode_in_runs(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, which is cheaper, and divide the ids among them by their bytes.
+
+        A word that began a text may lack the usual start, and then has to begin a run.
+        """
+        data, bounds = flat_bytes(words)
+        starts = bounds[:-1]
+        joins = (np.diff(bounds) > 1) & _IS_SPACE[data[starts]] & _IS_VISIBLE[data.take(starts + 1, mode="clip")]
+        joins[::_WORDS_PER_RUN] = False
+        runs = _strings(data, bounds[np.append(~joins, True)]).to_pylist()
+        encoded = chain.from_iterable(self.encode(some) for some in batched(runs, _RUNS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != len(data):
+            raise ValueError("The tokenizer's vocabulary does not cover every byte")
+        return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds).astype(np.int32), ids)
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 def dictionary_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
