@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -113,12 +112,13 @@ def _heap_sums(leaves: list[int]) -> list[int]:
 
 def _trees(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[SegmentTree]:
     """Each row's stored tree, or a new one."""
-    new = encoder.encode_words(pc.if_else(batch["tree"].is_null(), batch["text"], None))
-    per_word = new.word_chars(), new.word_tokens()
-    for stored, (low, high) in zip(batch["tree"].to_pylist(), pairwise(new.text_bounds.tolist())):
+    new = encoder.encode_words(batch["text"].filter(batch["tree"].is_null()))
+    per_word, texts = (new.word_chars(), new.word_tokens()), pairwise(new.text_bounds.tolist())
+    for stored in batch["tree"].to_pylist():
         if stored:
             yield SegmentTree(**stored)
         else:
+            low, high = next(texts)
             leaves = np.arange(0, high - low, _WORDS_PER_LEAF)
             yield SegmentTree(*(_heap_sums(np.add.reduceat(sizes[low:high], leaves).tolist()) for sizes in per_word))
 

@@ -80,6 +80,15 @@ def test_stored_trees_spare_all_but_the_edited_regions(spark, plain_ids, tmp_pat
     assert 0 < sum(row.reencoded_chars for row in counted) < 600
 
 
+def test_a_task_with_more_text_than_one_dictionary_holds_and_some_stored_trees(spark, plain_ids):
+    prose = Prose(3)
+    sentences = [f" {prose.words(100)}" for _ in range(40)]
+    docs = documents(spark, enumerate(sentence * 200 for sentence in sentences)).coalesce(1)
+    some_trees = count_tokens(docs).withColumn("token_tree", F.expr("IF(doc_id % 3 = 0, token_tree, NULL)"))
+    counts = count_tokens(some_trees, trees="token_tree").select("n_tokens").collect()
+    assert counts == [(200 * len(plain_ids(sentence)),) for sentence in sentences]
+
+
 def test_a_tree_of_another_text_is_an_error(spark):
     changed = count_tokens(documents(spark, [(1, "one text")])).withColumn("text", F.lit("another text"))
     with pytest.raises(PythonException, match="belongs to another text"):
