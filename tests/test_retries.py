@@ -1,33 +1,12 @@
 """Results do not change when tasks are lost halfway and run again."""
 
 import pytest
-from pyspark import TaskContext
 
 from gageledger.catalog import QUERIES
 from gageledger.sql_twins import sql_twin
 from tests.comparing import assert_same_table, run_sql
 
 
-@pytest.fixture
-def unreliable_spark(strained_spark, monkeypatch):
-    """A session in which every task that writes a table dies on its first attempt, after its last row."""
-    frame_type = type(strained_spark.range(0))
-    writer_of = frame_type.write.fget
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("This loss of an executor is made up for the test.")
-
-    def write(rows):
-        return writer_of(rows.mapInArrow(die_once, rows.schema) if rows.sparkSession is strained_spark else rows)
-
-    monkeypatch.setattr(frame_type, "write", property(write))
-    strained_spark.sparkContext.setLogLevel("OFF")
-    yield strained_spark
-    strained_spark.sparkContext.setLogLevel("ERROR")
-
-
 @pytest.mark.parametrize("name", ["import_sheet_rows", "failure_episodes", "sync_snapshot_to_database"])
 def test_query_matches_its_twin_although_every_writing_task_fails_once(unreliable_spark, datasets, name):
     query = QUERIES[name]
