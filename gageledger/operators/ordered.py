@@ -12,6 +12,7 @@ from gageledger.runtime import materialize, observed, shuffle_partitions, spread
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+_MOST_PARTITIONS = 1_000_000
 # The lines of a block are the bits of one long.
 _LINES_PER_BLOCK = 64
 
@@ -20,11 +21,16 @@ def number_rows(rows: DataFrame, name: str = "position") -> tuple[DataFrame, int
     """Number rows from 1, in the order they are sorted in if any, and return them with their count.
 
     The rows are materialized, so a retried task cannot renumber them. Each partition counts its
-    own rows; only one total per partition is collected.
+    own rows while they are written; only one total per partition is collected.
     """
-    marked = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(marked.groupBy(partition).count().collect())
+    # This sketch counts exactly as long as it has room for every partition.
+    tally = F.call_function("approx_top_k", partition, F.lit(_MOST_PARTITIONS), F.lit(_MOST_PARTITIONS))
+    marked, totals = observed(rows.withColumn(name, F.monotonically_increasing_id()), sizes=tally, rows=F.count("*"))
+    marked = materialize(marked)
+    sizes = dict(totals()["sizes"] or ())
+    if sum(sizes.values()) != totals()["rows"]:
+        raise ValueError(f"Cannot number rows in more than {_MOST_PARTITIONS:,} partitions")
     starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=1))
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
     return marked.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)), starts[-1] - 1

@@ -23,7 +23,7 @@ from gageledger.functions.dates import timestamp_literal, utc_now
 from gageledger.operators.checks import with_defaults
 from gageledger.operators.merge import overlay
 from gageledger.partitioning import partition_column
-from gageledger.runtime import materialize, scratch_space
+from gageledger.runtime import materialize, observed, scratch_space
 from gageledger.schemas import PARENTS, TABLES, TIMESTAMPS, Table
 
 log = logging.getLogger(__name__)
@@ -244,9 +244,11 @@ def adopt_tables(load: Load, source: Version, *tables: Table) -> None:
         if table.name in PARENTS:
             column, parent = PARENTS[table.name]
             used.append(rows.selectExpr(f"'{parent.name}'", column))
-    highest = dict(reduce(DataFrame.union, used).groupBy("owner").max("id").collect())
+    maxima = {table.name: F.max(F.when(F.col("owner") == table.name, F.col("id"))) for table in tables}
+    ids, highest = observed(reduce(DataFrame.union, used), **maxima)
+    ids.write.save(format="noop", mode="append")
     for table in tables:
         files = source.files(table)
         folders = [filesystem.qualified(load.spark, source.locate(folder)) for folder in files.folders]
-        last_id = max(highest.get(table.name) or 0, files.last_id)
+        last_id = max(highest()[table.name], files.last_id)
         load.tables[table.name] = TableFiles(folders, last_id)
