@@ -25,7 +25,7 @@ from gageledger.llm.batches import bounds_of, flat_bytes, slices
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The same rule for strings and for UTF-8. To be safe, no block that holds any white space counts as visible.
-WORD_START = re.compile(r"[\t-\r ](?=[^\x00-\x20\x80-\xbfက-㿿])")
+WORD_START = re.compile(r"[\t-\r ](?=[^\x00-\x20\x80-\xbf\u1000-\u3fff])")
 _IS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _IS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
