@@ -80,7 +80,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # Pieces are ranked within their length shard by shard, since one length may hold most of them.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("order")) - 1
-    ranked = marked.join(shards.withColumn("earlier", earlier), ["length", "shard"])
+    # The shards grow with the input. A merge join shares the window's shuffle, so they need no broadcast.
+    ranked = marked.join(shards.withColumn("earlier", earlier).hint("merge"), ["length", "shard"])
     ranked = ranked.withColumn("rank", F.col("earlier") + within)
 
     # The number of slots is bounded by the capacity, whatever the number of pieces.
