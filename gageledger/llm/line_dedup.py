@@ -38,7 +38,9 @@ def hash_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
 
     A key is the line without ASCII white space at its ends and with A-Z in lower case.
     """
-    lines = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    # Beside the generator, the key would hash the whole text again for every line.
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     trimmed = F.btrim("text", F.lit(ASCII_SPACE))
     return lines.where(F.length(trimmed) >= min_chars).select(
         "doc", "doc.doc_id", "line", F.unhex(F.md5(ascii_lower(trimmed))).alias("line_hash")
