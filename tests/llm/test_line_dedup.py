@@ -50,6 +50,14 @@ def test_planted_lines_and_odd_rows(request, session, batches):
     assert in_any_order(deduped.select(*RESULT).collect()) == brute_force(planted_rows())
 
 
+def test_a_text_is_not_carried_along_with_each_of_its_lines(spark):
+    text = "\n".join(f"{number:040}" for number in range(200_000))
+    lines = hash_lines(documents(spark, [(1, text)]).repartition(1))
+    assert lines.where("doc.text_hash != 0").count() == 200_000
+    per_line, _ = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate")
+    assert "xxhash64" not in per_line
+
+
 def test_an_index_is_reopened_compacted_and_not_fooled_by_a_replay(spark, tmp_path):
     rows, folder = planted_rows()[:60], str(tmp_path / "an index's folder")
     levels = []
