@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.llm.clusters import unite, with_component_ids
-from gageledger.operators.ordered import number_rows
+from gageledger.operators.ordered import Timeline, number_rows
 from gageledger.operators.skew import lookup
-from gageledger.runtime import materialize, releasing_shuffles
+from gageledger.runtime import materialize, releasing_shuffles, shuffle_partitions
 
 # The bound is tested after this many leading dimensions. What survives the last test is compared in full.
 _STOPS = (0, 8, 16, 32, 64, 128)
@@ -111,13 +111,23 @@ def _in_blocks(distinct: DataFrame, axes: np.ndarray, block_rows: int) -> DataFr
 
 
 def _tiles(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of blocks, `first` <= `second`, between which there can be a link."""
+    """The pairs of blocks, `first` <= `second`, between which there can be a link.
+
+    Blocks are sorted, so a block's partners run up to the last one that opens within reach of its
+    end. One sweep along the axis finds that one, and no task has to pair up a whole label's blocks.
+    """
     reach = math.sqrt(2 - 2 * threshold) + _SLACK
     place = F.struct("group", "lead")
     blocks = nodes.groupBy("block").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    near = F.expr(f"high.group = low.group AND first < second AND low.lead - high.lead <= {reach}")
-    across = blocks.selectExpr("block AS first", "high").join(blocks.selectExpr("block AS second", "low"), near)
-    return across.select("first", "second").union(blocks.select("block", "block"))
+    opening = F.struct("low.group", "low.lead", F.lit(False).alias("closes"))
+    closing = F.struct("high.group", (F.col("high.lead") + reach).alias("lead"), F.lit(True).alias("closes"))
+    borders = materialize(blocks.select("block", F.inline(F.array(opening, closing))))
+    swept = Timeline.of(borders, ["group"], ["lead", "closes", "block"]).max_before("last", F.col("block")).rows()
+    return (
+        swept.where("closes")
+        .repartition(shuffle_partitions(nodes.sparkSession), "block")
+        .selectExpr("block AS first", "explode(sequence(block, greatest(block, last))) AS second")
+    )
 
 
 def _compare_blocks(nodes: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:

@@ -52,6 +52,13 @@ def test_planted_groups_and_odd_rows(request, session, dimensions, block_rows):
     assert in_any_order(embedding_groups(vectors, block_rows=block_rows).collect()) == brute_force(rows)
 
 
+def test_a_label_of_many_blocks_loses_no_link(strained_spark):
+    vectors = np.random.default_rng(4).normal(size=(240, 3)).tolist()
+    rows = [(vec_id, vector, max(vec_id % 12, 8)) for vec_id, vector in enumerate(vectors)]
+    groups = embedding_groups(table(strained_spark, COLUMNS, rows), block_rows=2)
+    assert in_any_order(groups.collect()) == brute_force(rows)
+
+
 def test_axes_come_in_the_order_of_their_energy(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 3)) * [1, 9, 3]
     axes = principal_axes(table(spark, "vector array<double>", zip(vectors.tolist())))
