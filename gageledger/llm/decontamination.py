@@ -40,6 +40,8 @@ _COMMON_WORDS = """
     that the their then there these they this those to was we were what when where which while who why will with write
     you your
 """.split()
+# One reading of a document against one reading of an item.
+_READING = ("doc", "joined", "item", "item_joined", "n_tokens", "width")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -72,6 +74,10 @@ def benchmark_matches(
     degree of `min_consistency`. The benchmark's windows are broadcast if they take at most
     `broadcast_bytes`; otherwise both sides are shuffled, with frequent windows salted.
 
+    Texts with slots of several tokens, such as "Mary Ann", "twenty-five" or "km/h", are read both
+    token by token and with those joined. The reading that covers most of an item gives its match,
+    and of two that tie, the one that changes no slot.
+
     Null and empty texts match nothing, nor do items of fewer than `min_words` tokens. Texts may be
     of any length. Documents and items are judged by their own text, also with a null or repeated id,
     and a repeated item counts once. Other columns are ignored, and an empty table gives no matches.
@@ -83,7 +89,7 @@ def benchmark_matches(
         widths = sorted(width for width, in items.select("width").distinct().collect()) or [window]
         templates = _templates(docs.select(document_key(), _tokens(F.col("text")).alias("tokens")))
         wanted = materialize(_union([_windows(items.where(F.col("width") == n), n, min_words) for n in widths]))
-        wanted = wanted.withColumnsRenamed({"at": "item_at", "values": "item_values"})
+        wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
         offered = _union([_windows(templates, n, min_words) for n in widths]).drop("marks")
         if _memory_needed(wanted) <= broadcast_bytes:
             hits = offered.join(F.broadcast(wanted), "key")
@@ -119,7 +125,31 @@ def _templates(rows: DataFrame) -> DataFrame:
         )
 
     lowered = rows.withColumn("values", F.transform("tokens", _without_case))
-    return lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens")
+    return _readings(lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens"))
+
+
+def _readings(templates: DataFrame) -> DataFrame:
+    """Each template as it is and, if slots of one type follow each other in it, once more with those `joined`.
+
+    Digits always start a new slot. A joined name has the value of its first word, by which it is mentioned again.
+    """
+    marks, values, starts, joined = map(F.col, ("marks", "values", "starts", "joined"))
+
+    def opens(at: Column) -> Column:
+        goes_on = marks[at].startswith("<") & marks[at].eqNullSafe(F.get(marks, at - 1))
+        return ~goes_on | values[at].rlike(r"^\p{N}")
+
+    def value(at: Column, place: Column) -> Column:
+        length = F.coalesce(F.get(starts, place + 1), F.size(marks)) - at
+        whole = F.array_join(F.transform(F.sequence(at, at + length - 1), lambda part: values[part]), " ")
+        return F.when((length == 1) | (marks[at] == "<name>"), values[at]).otherwise(whole)
+
+    places = F.when(F.size(marks) > 0, F.sequence(F.lit(0), F.size(marks) - 1))
+    ways = F.when(F.array_size(starts) < F.size(marks), F.lit([False, True])).otherwise(F.lit([False]))
+    return templates.withColumn("starts", F.filter(places, opens)).withColumn("joined", F.explode(ways)).withColumns({
+        "marks": F.when(joined, F.transform(starts, lambda at: marks[at])).otherwise(marks),
+        "values": F.when(joined, F.transform(starts, value)).otherwise(values),
+    }).drop("starts")
 
 
 def _item_templates(benchmark: DataFrame, window: int) -> DataFrame:
@@ -150,7 +180,7 @@ def _memory_needed(windows: DataFrame) -> int:
 def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
     """For each way to lay an item over a document: the windows that count, and whether they change a slot."""
     slots = "filter(arrays_zip(marks, item_values, values), slot -> startswith(slot.marks, '<'))"
-    aligned = hits.groupBy("doc", "item", "n_tokens", "width", "form", F.col("at") - F.col("item_at")).agg(
+    aligned = hits.groupBy(*_READING, "form", F.col("at") - F.col("item_at")).agg(
         F.collect_set("item_at").alias("windows"),
         F.collect_set(F.when(F.col("values") == F.col("item_values"), F.col("item_at"))).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(slots)))).alias("pairs"),
@@ -163,10 +193,10 @@ def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
 
 def _matches(alignments: DataFrame, min_tokens: int) -> DataFrame:
     windows = F.array_distinct(F.flatten(F.collect_set("windows")))
-    found = alignments.groupBy("doc", "item", "n_tokens", "width").agg(
-        windows.alias("windows"), F.max("changed").alias("reparameterised")
-    )
+    found = alignments.groupBy(*_READING).agg(windows.alias("windows"), F.max("changed").alias("reparameterised"))
     covered = F.expr("size(array_distinct(flatten(transform(windows, at -> sequence(at, at + width - 1)))))")
     match = F.struct("item.item_id", (covered / F.col("n_tokens")).alias("coverage"), "reparameterised")
     enough = found.where(covered >= F.least("n_tokens", F.lit(min_tokens)))
-    return enough.groupBy("doc").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    best = F.max_by(match, F.struct(match["coverage"], ~F.col("reparameterised"))).alias("match")
+    per_item = enough.groupBy("doc", "item").agg(best)
+    return per_item.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("matches"))

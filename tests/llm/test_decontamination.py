@@ -9,10 +9,12 @@ from tests.llm.corpora import Prose, documents, in_any_order, table, with_clashi
 
 QUESTION = "{} carries {} {} of rice and {} carries {} {} of beans, so how much more does {} carry than {}?"
 ORIGINAL = QUESTION.format("Tom", 12, "kg", "Ann", 5, "kg", "Tom", "Ann")
+RIDE = "{} rides home at {} {} and wonders when {} will be there."
 ESSAY = Prose(1).words(40)
 ITEMS = [
     (1, ORIGINAL), (1, ORIGINAL), (2, ESSAY), (3, "Name the longest river of Freedonia."),
     (4, "What is 12 + 34 * 5 - 6 / 7 + 8 - 9?"), (5, None), (6, ""), (7, "Yes sir"), (None, "an item without any id"),
+    (8, RIDE.format("Jean Luc Moreau", "twenty-five", "km/h", "Jean")),
 ]
 # Text -> its matches, as (item_id, coverage, reparameterised).
 CASES = {
@@ -22,6 +24,11 @@ CASES = {
     QUESTION.format("Zoë", "1,200.5", "pounds", "Raj", "seven", "pounds", "Zoë", "Raj"): [(1, 1.0, True)],
     QUESTION.format("Zoë", 3, "pounds", "Raj", 3, "liters", "Kim", "Lee"): [],
     QUESTION.format("Zoë", 9, "kg", "Raj", 4, "kg", "Raj", "Zoë"): [],
+    QUESTION.format("Mary Lou", "twenty-one", "kg", "Raj Rao", "twenty-two", "kg", "Mary", "Raj"): [(1, 1.0, True)],
+    QUESTION.format("Mary Lou", "3 million", "kg", "Raj Rao", 4, "kg", "Raj Rao", "Mary Lou"): [],
+    f"Question {ORIGINAL} Answer": [(1, 1.0, False)],
+    RIDE.format("Jean Luc Moreau", "twenty-five", "km/h", "Jean"): [(8, 1.0, False)],
+    RIDE.format("Kim", 9, "mph", "Kim"): [(8, 1.0, True)],
     ORIGINAL.replace("carries", "sells").replace("carry", "sell"): [],
     ESSAY.upper(): [(2, 1.0, False)],
     " ".join(ESSAY.split()[5:18]): [(2, 13 / 40, False)],
