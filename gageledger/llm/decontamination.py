@@ -6,8 +6,6 @@ that line up are then checked for slot consistency: where the item repeats a val
 document, and where it does not, the document must not either (Baker's parameterized matching).
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,9 +86,10 @@ def benchmark_matches(
         items = materialize(_item_templates(benchmark, window).where(F.col("n_tokens") >= min_words))
         widths = sorted(width for width, in items.select("width").distinct().collect()) or [window]
         templates = _templates(docs.select(document_key(), _tokens(F.col("text")).alias("tokens")))
-        wanted = materialize(_union([_windows(items.where(F.col("width") == n), n, min_words) for n in widths]))
+        wanted = materialize(_windows(items, window, min_words))
         wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
-        offered = _union([_windows(templates, n, min_words) for n in widths]).drop("marks")
+        in_all_widths = templates.withColumn("width", F.explode(F.lit(widths)))
+        offered = _windows(in_all_widths, window, min_words).drop("marks", "width")
         if _memory_needed(wanted) <= broadcast_bytes:
             hits = offered.join(F.broadcast(wanted), "key")
         else:
@@ -98,10 +97,6 @@ def benchmark_matches(
         return materialize(_matches(_alignments(hits, min_consistency), min_tokens))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
@@ -161,19 +156,23 @@ def _item_templates(benchmark: DataFrame, window: int) -> DataFrame:
     return _templates(items).withColumns({"n_tokens": size, "width": F.least(size, F.lit(window))})
 
 
-def _windows(templates: DataFrame, width: int, min_words: int) -> DataFrame:
-    """A row per window `at` a token, with its own `marks`, `values` and `key`. Too few words make a key of values."""
+def _windows(templates: DataFrame, widest: int, min_words: int) -> DataFrame:
+    """A row per window `at` a token, with its own `marks`, `values` and `key`. Too few words make a key of values.
+
+    Windows have their template's `width` and are padded with nulls, which the hash passes over.
+    """
+    at, width = F.col("at"), F.col("width")
     last = F.size("marks") - width
     placed = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    marks, values = ([F.col(name)[F.col("at") + k] for k in range(width)] for name in ("marks", "values"))
-    words = sum((~mark.startswith("<")).cast("int") for mark in marks)
+    marks, values = ([F.when(width > k, F.col(name)[at + k]) for k in range(widest)] for name in ("marks", "values"))
+    words = sum(F.when(~mark.startswith("<"), 1).otherwise(0) for mark in marks)
     key = F.when(words >= min_words, F.xxhash64(*marks)).otherwise(F.xxhash64(*values))
     return placed.withColumns({"key": key, "marks": F.array(*marks), "values": F.array(*values)})
 
 
 def _memory_needed(windows: DataFrame) -> int:
     """An upper estimate of the bytes of the items' windows in a hash table."""
-    size = 192 + 40 * F.col("width") + 2 * F.octet_length(F.array_join("item_values", ""))
+    size = 192 + 40 * F.size("marks") + 2 * F.octet_length(F.array_join("item_values", ""))
     return windows.agg(F.sum(size)).first()[0] or 0
 
 
