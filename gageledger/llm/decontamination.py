@@ -9,12 +9,12 @@ document, and where it does not, the document must not either (Baker's parameter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gageledger.llm.columns import document_key, join_findings, unpack
+from gageledger.llm.columns import document_key, join_findings, text_or_empty, unpack
 from gageledger.operators.skew import lookup
 from gageledger.runtime import materialize, releasing_shuffles
 
-# Numbers, words, and signs that stand for units. Other punctuation is ignored.
-_TOKEN = r"\p{N}+(?:[.,]\p{N}+)*+|[\p{L}\p{M}]+|[\p{Sc}%°]"
+# Words, numbers, and signs that stand for units. Other punctuation is ignored. Plain words come first, for speed.
+_TOKEN = r"(?! )(?:[a-z]++(?= )|[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*+|[\p{Sc}%°])"
 # English numerals.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -85,33 +85,30 @@ def benchmark_matches(
     with releasing_shuffles(docs.sparkSession):
         items = materialize(_item_templates(benchmark, window).where(F.col("n_tokens") >= min_words))
         widths = sorted(width for width, in items.select("width").distinct().collect()) or [window]
-        templates = _templates(docs.select(document_key(), _tokens(F.col("text")).alias("tokens")))
-        wanted = materialize(_windows(items, window, min_words))
+        templates = _templates(docs.select(document_key(), _tokens(text_or_empty()).alias("tokens")), margin=window - 1)
+        wanted = materialize(_windows(items, min_words).drop("tails"))
         wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
         in_all_widths = templates.withColumn("width", F.explode(F.lit(widths)))
-        offered = _windows(in_all_widths, window, min_words).drop("marks", "width")
+        offered = _windows(in_all_widths, min_words).drop("marks", "width")
         if _memory_needed(wanted) <= broadcast_bytes:
             hits = offered.join(F.broadcast(wanted), "key")
         else:
             hits = lookup(offered, wanted, ["key"], spread_by=["doc", "at"])
-        return materialize(_matches(_alignments(hits, min_consistency), min_tokens))
+        return materialize(_matches(_alignments(_in_both_readings(hits), min_consistency), min_tokens))
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    """The sharp s is spelled out, as an upper-cased copy would have it."""
+    spelled_out = F.replace(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit("ẞ"), F.lit("SS"))
+    return F.regexp_extract_all(spelled_out, F.lit(_TOKEN), 0)
 
 
-def _without_case(token: Column) -> Column:
-    return F.replace(F.lower(token), F.lit("ß"), F.lit("ss"))
-
-
-def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `tokens` by their lower-case `values` and their `marks`: the value, or the type of its slot."""
+def _templates(rows: DataFrame, margin: int | None = None) -> DataFrame:
+    """Replace `tokens` by their lower-case `values` and their `marks`: the value, or the type of those in `slots`."""
 
     def mark(token: Column, value: Column) -> Column:
         return (
-            F.when(value.isin(_NUMBER_WORDS), "<number>")
-            .when(value.isin(_UNITS), "<unit>")
+            F.when(value.isin(*_NUMBER_WORDS, *_UNITS), F.when(value.isin(_UNITS), "<unit>").otherwise("<number>"))
             .when(token.between("a", "{") | value.isin(_COMMON_WORDS), value)
             .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), "<name>")
             .when(token.rlike(r"^\p{N}"), "<number>")
@@ -119,60 +116,86 @@ def _templates(rows: DataFrame) -> DataFrame:
             .otherwise(value)
         )
 
-    lowered = rows.withColumn("values", F.transform("tokens", _without_case))
-    return _readings(lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens"))
+    lowered = rows.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+    readings = _readings(lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens"), margin)
+    return readings.withColumn("slots", F.expr("transform(marks, mark -> startswith(mark, '<'))"))
 
 
-def _readings(templates: DataFrame) -> DataFrame:
-    """Each template as it is and, if slots of one type follow each other in it, once more with those `joined`.
+def _readings(templates: DataFrame, margin: int | None) -> DataFrame:
+    """Each template as it is, with the `tails` at which a slot goes on, and its stretches with those `joined`.
 
-    Digits always start a new slot. A joined name has the value of its first word, by which it is mentioned again.
+    A stretch begins at the `first` place of the joined reading and reaches `margin` places to each
+    side of a joined slot; without a margin, one stretch is the whole. Digits always start a new
+    slot. A joined name has the value of its first word, by which it is mentioned again.
     """
-    marks, values, starts, joined = map(F.col, ("marks", "values", "starts", "joined"))
+    marks, values, tails, starts = map(F.col, ("marks", "values", "tails", "starts"))
+
+    def goes_on(at: Column) -> Column:
+        return marks[at].eqNullSafe(F.get(marks, at - 1)) & marks[at].startswith("<") & ~values[at].rlike(r"^\p{N}")
+
+    def value(place: Column) -> Column:
+        parts = F.transform(F.sequence(starts[place], starts[place + 1] - 1), lambda at: values[at])
+        return F.when(marks[starts[place]] == "<name>", values[starts[place]]).otherwise(F.array_join(parts, " "))
+
+    def reading(*fields: Column) -> Column:
+        return F.struct(*(f.alias(name) for f, name in zip(fields, ("joined", "first", "marks", "values", "tails"))))
+
+    def stretch(slot: Column) -> Column:
+        reach = F.size(marks) if margin is None else margin
+        places = F.sequence(F.greatest(slot - reach, F.lit(0)), F.least(slot + reach, F.size(starts) - 2))
+        own_marks = F.transform(places, lambda place: marks[starts[place]])
+        return reading(F.lit(True), places[0], own_marks, F.transform(places, value), F.lit(None).cast("array<int>"))
+
+    slots = F.array_distinct(F.transform(tails, lambda at, earlier: at - earlier - 1))
+    stretches = F.transform(F.slice(slots, 1, 1) if margin is None else slots, stretch)
+    borders = F.sequence(F.lit(0), F.size(marks))
+    return _one_row_each(
+        templates.withColumn("tails", F.filter(F.slice(borders, 1, F.size(marks)), goes_on))
+        .withColumn("starts", F.when(F.size(tails) > 0, F.array_except(borders, tails))),
+        F.concat(F.array(reading(F.lit(False), F.lit(0), marks, values, tails)), stretches),
+        replacing=("marks", "values", "tails", "starts"),
+    )
+
 
-    def opens(at: Column) -> Column:
-        goes_on = marks[at].startswith("<") & marks[at].eqNullSafe(F.get(marks, at - 1))
-        return ~goes_on | values[at].rlike(r"^\p{N}")
+def _in_both_readings(hits: DataFrame) -> DataFrame:
+    """Repeat each hit that touches no slot of several tokens at its place in the document's joined reading."""
+    untouched = "size(tails) > 0 AND NOT exists(tails, tail -> tail BETWEEN at AND at + width)"
+    moved = "(true AS joined, at - size(filter(tails, tail -> tail < at)) AS at)"
+    places = F.expr(f"array_compact(array((joined, at), IF({untouched}, {moved}, NULL)))")
+    return _one_row_each(hits, places, replacing=("joined", "at", "tails"))
 
-    def value(at: Column, place: Column) -> Column:
-        length = F.coalesce(F.get(starts, place + 1), F.size(marks)) - at
-        whole = F.array_join(F.transform(F.sequence(at, at + length - 1), lambda part: values[part]), " ")
-        return F.when((length == 1) | (marks[at] == "<name>"), values[at]).otherwise(whole)
 
-    places = F.when(F.size(marks) > 0, F.sequence(F.lit(0), F.size(marks) - 1))
-    ways = F.when(F.array_size(starts) < F.size(marks), F.lit([False, True])).otherwise(F.lit([False]))
-    return templates.withColumn("starts", F.filter(places, opens)).withColumn("joined", F.explode(ways)).withColumns({
-        "marks": F.when(joined, F.transform(starts, lambda at: marks[at])).otherwise(marks),
-        "values": F.when(joined, F.transform(starts, value)).otherwise(values),
-    }).drop("starts")
+def _one_row_each(rows: DataFrame, structs: Column, replacing: tuple[str, ...]) -> DataFrame:
+    # For an inner generator, Spark would add a filter that computes all of `structs` a second time.
+    return rows.withColumn("structs", structs).drop(*replacing).select("*", F.inline_outer("structs")).drop("structs")
 
 
 def _item_templates(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item in two `form`s: as written, and without capitals for the copies in which no names show."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     forms = F.posexplode(F.array_distinct(F.array(_tokens(F.col("text")), _tokens(F.lower("text")))))
-    items = benchmark.select("item_id", "text").distinct().select(item, forms.alias("form", "tokens"))
+    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
+    items = items.select(item, forms.alias("form", "tokens"))
     size = F.array_size("marks")
     return _templates(items).withColumns({"n_tokens": size, "width": F.least(size, F.lit(window))})
 
 
-def _windows(templates: DataFrame, widest: int, min_words: int) -> DataFrame:
-    """A row per window `at` a token, with its own `marks`, `values` and `key`. Too few words make a key of values.
+def _windows(templates: DataFrame, min_words: int) -> DataFrame:
+    """A row per window of `width` tokens `at` a token, with its own `marks`, `values` and `key`.
 
-    Windows have their template's `width` and are padded with nulls, which the hash passes over.
+    Too few words make a key of values. Slices keep the generated loop short, whatever the width.
     """
-    at, width = F.col("at"), F.col("width")
-    last = F.size("marks") - width
+    last = F.size("marks") - F.col("width")
     placed = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    marks, values = ([F.when(width > k, F.col(name)[at + k]) for k in range(widest)] for name in ("marks", "values"))
-    words = sum(F.when(~mark.startswith("<"), 1).otherwise(0) for mark in marks)
-    key = F.when(words >= min_words, F.xxhash64(*marks)).otherwise(F.xxhash64(*values))
-    return placed.withColumns({"key": key, "marks": F.array(*marks), "values": F.array(*values)})
+    marks, values, slots = (F.slice(name, F.col("at") + 1, "width") for name in ("marks", "values", "slots"))
+    key = F.xxhash64(F.when(F.size(F.array_remove(slots, True)) >= min_words, marks).otherwise(values))
+    at = F.col("first") + F.col("at")
+    return placed.withColumns({"key": key, "marks": marks, "values": values, "at": at}).drop("slots", "first")
 
 
 def _memory_needed(windows: DataFrame) -> int:
     """An upper estimate of the bytes of the items' windows in a hash table."""
-    size = 192 + 40 * F.size("marks") + 2 * F.octet_length(F.array_join("item_values", ""))
+    size = 192 + 40 * F.col("width") + 2 * F.octet_length(F.array_join("item_values", ""))
     return windows.agg(F.sum(size)).first()[0] or 0
 
 
