@@ -62,7 +62,10 @@ class Landing:
     escaped: bool = False
 
     def files(self) -> DataFrame:
-        """`src_file`, `path` on disk and `size` of every file. Subtrees are listed in parallel."""
+        """`src_file`, `path` on disk and `size` of every file. Subtrees are listed in parallel.
+
+        A folder that may not be listed gives one `forbidden` file without a name, which cannot be read.
+        """
         if not filesystem.exists(self.spark, self.root):
             raise FileNotFoundError(f"There is no landing area at {self.root}")
         schema = "path string, size long, is_folder boolean"
@@ -71,7 +74,8 @@ class Landing:
         for recursive in (False, True):
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
             entries = entries.mapInArrow(partial(_expand, self._uri, recursive), schema)
-        return entries.where("NOT is_folder").select(self._src_file(F.col("path")), "path", "size")
+        forbidden = F.col("path").endswith("/").alias("forbidden")
+        return entries.where("NOT is_folder").select(self._src_file(F.col("path")), "path", "size", forbidden)
 
     def read(self, files: DataFrame, work: int = 0) -> DataFrame:
         """`src_file` and `content` of chosen rows of `files()`; null if a file is gone or may not be read.
@@ -107,7 +111,7 @@ class Archive:
 
     def files(self) -> DataFrame:
         """Like `Landing.files`, but without the sizes, which would mean reading the contents."""
-        return self.table.selectExpr("src_file", "src_file AS path", "BIGINT(NULL) AS size")
+        return self.table.selectExpr("src_file", "src_file AS path", "BIGINT(NULL) AS size", "false AS forbidden")
 
     def read(self, files: DataFrame, work: int = 0) -> DataFrame:
         chosen = self.table.join(files.selectExpr("path AS src_file"), "src_file", "left_semi")
@@ -127,7 +131,14 @@ def _expand(uri: str, recursive: bool, batches: Batches) -> Batches:
     system, root = fs.FileSystem.from_uri(uri)
 
     def walk(folder: str) -> Iterator[dict]:
-        for info in system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)):
+        try:
+            listed = _list(system, f"{root}/{folder}".rstrip("/"))
+        except PermissionError:
+            if not folder:
+                raise
+            yield {"path": f"{folder}/", "size": 0, "is_folder": False}
+            return
+        for info in listed:
             entry = {"path": info.path[len(root) + 1 :], "size": info.size or 0, "is_folder": not info.is_file}
             yield from walk(entry["path"]) if recursive and info.type == fs.FileType.Directory else [entry]
 
@@ -137,12 +148,16 @@ def _expand(uri: str, recursive: bool, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
+def _list(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    return system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+
 def _read(uri: str, batches: Batches) -> Batches:
     system, root = fs.FileSystem.from_uri(uri)
     files, size = [], 0
     for batch in batches:
         for path in batch["path"].to_pylist():
-            content = _content(system, f"{root}/{path}")
+            content = None if path.endswith("/") else _content(system, f"{root}/{path}")
             files.append({"path": path, "content": content})
             size += len(content or b"")
             if size >= _BATCH_BYTES:

@@ -5,6 +5,7 @@ as `every="1 minute"`, keeps running.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gageledger.plans.edits import upsert_measurements
@@ -52,7 +53,7 @@ def stream_workbooks(store: Store, landing: Landing, every: str | None = None) -
 
 
 def _import_arrivals(load: Load, tick: DataFrame, landing: Landing) -> Counts:
-    templates = materialize(landing.files().where(name_of("src_file") == TEMPLATE))
+    templates = materialize(landing.files().where((name_of("src_file") == TEMPLATE) | F.col("forbidden")))
     arrivals, work = weigh_files(unlogged(load, templates, FILE_LOG, "src_file"))
     if not work:
         return {}

@@ -11,6 +11,7 @@ from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import FileSelector
 
 from gageledger.catalog import QUERIES
 from gageledger.plans.normalized import import_workbooks
@@ -369,6 +370,19 @@ def test_a_file_that_vanishes_after_the_listing_is_logged(spark, store, tmp_path
     ]
 
 
+def test_a_folder_that_may_not_be_listed_is_logged(spark, store, tmp_path, monkeypatch):
+    def list_unless_locked(system, folder):
+        if folder.endswith("/locked"):
+            raise PermissionError("This refusal is made up for the test.")
+        return system.get_file_info(FileSelector(folder))
+
+    for folder in ("a", "locked"):
+        drop_workbook(tmp_path / "in", folder)
+    monkeypatch.setattr("gageledger.sources.landing._list", list_unless_locked)
+    assert store.run(import_workbooks, Landing(spark, str(tmp_path / "in")))["imported"] == 1
+    assert stored(store, FILE_LOG, "folder", "state") == [("a", "loaded"), ("locked", "unreadable")]
+
+
 def test_restoring_never_writes_outside_the_landing_area(spark, frame, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), escaped=True)
     landing.restore(frame(WORKBOOKS, [{"src_file": "../escape.xlsx", "content": b"x"}]))
