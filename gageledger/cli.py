@@ -259,7 +259,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gageledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"gageledger {args.command}").config(map=dict(args.conf)).getOrCreate()
+    settings = {"spark.ui.enabled": "false"} | dict(args.conf)
+    spark = SparkSession.builder.appName(f"gageledger {args.command}").config(map=settings).getOrCreate()
     try:
         args.run(spark, args)
     except (DatabaseUnreachable, FileExistsError, FileNotFoundError) as error:
