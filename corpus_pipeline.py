@@ -77,7 +77,8 @@ def main() -> None:
     parser.add_argument("dataset", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     args = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.dataset).write.parquet(args.output)
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.dataset).write.parquet(args.output)
 
 
 if __name__ == "__main__":
