@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gageledger.llm.columns import document_key, join_findings, text_or_empty, unpack
+from gageledger.llm.key_sieve import sift
 from gageledger.operators.skew import lookup
 from gageledger.runtime import materialize, releasing_shuffles
 
@@ -69,8 +70,8 @@ def benchmark_matches(
     slot was `reparameterised`. It takes `min_tokens` of the item's tokens, or all of a shorter item,
     in shared windows of `window` tokens. Windows with changed slots count only if they have
     `min_words` words besides, and if the values of their alignment correspond one to one to a
-    degree of `min_consistency`. The benchmark's windows are broadcast if they take at most
-    `broadcast_bytes`; otherwise both sides are shuffled, with frequent windows salted.
+    degree of `min_consistency`. The documents are read once. A filter of at most `broadcast_bytes`
+    sifts their windows, and those that pass are joined to the benchmark's, frequent ones salted.
 
     Texts with slots of several tokens, such as "Mary Ann", "twenty-five" or "km/h", are read both
     token by token and with those joined. The reading that covers most of an item gives its match,
@@ -87,14 +88,10 @@ def benchmark_matches(
         widths = sorted(width for width, in items.select("width").distinct().collect()) or [window]
         templates = _templates(docs.select(document_key(), _tokens(text_or_empty()).alias("tokens")), margin=window - 1)
         wanted = materialize(_windows(items, min_words).drop("tails"))
-        wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
         in_all_widths = templates.withColumn("width", F.explode(F.lit(widths)))
-        offered = _windows(in_all_widths, min_words).drop("marks", "width")
-        if _memory_needed(wanted) <= broadcast_bytes:
-            hits = offered.join(F.broadcast(wanted), "key")
-        else:
-            hits = lookup(offered, wanted, ["key"], spread_by=["doc", "at"])
-        return materialize(_matches(_alignments(_in_both_readings(hits), min_consistency), min_tokens))
+        sifted = sift(_windows(in_all_widths, min_words).drop("marks"), wanted, broadcast_bytes)
+        offered = materialize(_in_both_readings(sifted).drop("width"))
+        return materialize(_matches(_alignments(_hits(offered, wanted), min_consistency), min_tokens))
 
 
 def _tokens(text: Column) -> Column:
@@ -157,12 +154,12 @@ def _readings(templates: DataFrame, margin: int | None) -> DataFrame:
     )
 
 
-def _in_both_readings(hits: DataFrame) -> DataFrame:
-    """Repeat each hit that touches no slot of several tokens at its place in the document's joined reading."""
+def _in_both_readings(windows: DataFrame) -> DataFrame:
+    """Repeat each window that touches no slot of several tokens at its place in the document's joined reading."""
     untouched = "size(tails) > 0 AND NOT exists(tails, tail -> tail BETWEEN at AND at + width)"
     moved = "(true AS joined, at - size(filter(tails, tail -> tail < at)) AS at)"
     places = F.expr(f"array_compact(array((joined, at), IF({untouched}, {moved}, NULL)))")
-    return _one_row_each(hits, places, replacing=("joined", "at", "tails"))
+    return _one_row_each(windows, places, replacing=("joined", "at", "tails"))
 
 
 def _one_row_each(rows: DataFrame, structs: Column, replacing: tuple[str, ...]) -> DataFrame:
@@ -193,10 +190,10 @@ def _windows(templates: DataFrame, min_words: int) -> DataFrame:
     return placed.withColumns({"key": key, "marks": marks, "values": values, "at": at}).drop("slots", "first")
 
 
-def _memory_needed(windows: DataFrame) -> int:
-    """An upper estimate of the bytes of the items' windows in a hash table."""
-    size = 192 + 40 * F.col("width") + 2 * F.octet_length(F.array_join("item_values", ""))
-    return windows.agg(F.sum(size)).first()[0] or 0
+def _hits(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each window of a document beside each window of an item that has the same key."""
+    wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
+    return lookup(offered, wanted, ["key"], spread_by=["doc", "at"])
 
 
 def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
