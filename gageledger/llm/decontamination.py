@@ -41,6 +41,7 @@ _COMMON_WORDS = """
 """.split()
 # One reading of a document against one reading of an item.
 _READING = ("doc", "joined", "item", "item_joined", "n_tokens", "width")
+_TITLE_CASE_FORM = 0
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -75,7 +76,8 @@ def benchmark_matches(
 
     Texts with slots of several tokens, such as "Mary Ann", "twenty-five" or "km/h", are read both
     token by token and with those joined. The reading that covers most of an item gives its match,
-    and of two that tie, the one that changes no slot.
+    and of two that tie, the one that changes no slot. In Title Case most words look like names, so
+    such a copy is found only where it changes nothing else.
 
     Null and empty texts match nothing, nor do items of fewer than `min_words` tokens. Texts may be
     of any length. Documents and items are judged by their own text, also with a null or repeated id,
@@ -168,13 +170,16 @@ def _one_row_each(rows: DataFrame, structs: Column, replacing: tuple[str, ...])
 
 
 def _item_templates(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item in two `form`s: as written, and without capitals for the copies in which no names show."""
+    """Each item in up to three `form`s, since names show by their case: in Title Case, as written and in lower case."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    forms = F.posexplode(F.array_distinct(F.array(_tokens(F.col("text")), _tokens(F.lower("text")))))
+    written, lowered = _tokens(F.col("text")), _tokens(F.lower("text"))
+    titled = F.transform(written, lambda token: F.initcap(token))
+    forms = F.posexplode(F.array_prepend(F.array_distinct(F.array(written, lowered)), titled))
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items = items.select(item, forms.alias("form", "tokens"))
     size = F.array_size("marks")
-    return _templates(items).withColumns({"n_tokens": size, "width": F.least(size, F.lit(window))})
+    readings = _templates(items).where((F.col("form") != _TITLE_CASE_FORM) | ~F.col("joined"))
+    return readings.withColumns({"n_tokens": size, "width": F.least(size, F.lit(window))})
 
 
 def _windows(templates: DataFrame, min_words: int) -> DataFrame:
@@ -191,7 +196,10 @@ def _windows(templates: DataFrame, min_words: int) -> DataFrame:
 
 
 def _hits(offered: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each window of a document beside each window of an item that has the same key."""
+    """Each window of a document beside the items' windows of the same key and, in Title Case, the same values."""
+    verbatim = F.xxhash64("key", "values")
+    offered = offered.withColumn("key", F.explode(F.array("key", verbatim)))
+    wanted = wanted.withColumn("key", F.when(F.col("form") == _TITLE_CASE_FORM, verbatim).otherwise(F.col("key")))
     wanted = wanted.withColumnsRenamed({name: f"item_{name}" for name in ("at", "values", "joined")})
     return lookup(offered, wanted, ["key"], spread_by=["doc", "at"])
 

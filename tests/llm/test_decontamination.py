@@ -14,7 +14,7 @@ ESSAY = Prose(1).words(40)
 ITEMS = [
     (1, ORIGINAL), (1, ORIGINAL), (2, ESSAY), (3, "Name the longest river of Freedonia."),
     (4, "What is 12 + 34 * 5 - 6 / 7 + 8 - 9?"), (5, None), (6, ""), (7, "Yes sir"), (None, "an item without any id"),
-    (8, RIDE.format("Jean Luc Moreau", "twenty-five", "km/h", "Jean")),
+    (8, RIDE.format("Jean Luc Moreau", "twenty-five", "km/h", "Jean")), (9, "What is the capital of Freedonia?"),
 ]
 # Text -> its matches, as (item_id, coverage, reparameterised).
 CASES = {
@@ -31,6 +31,10 @@ CASES = {
     RIDE.format("Kim", 9, "mph", "Kim"): [(8, 1.0, True)],
     ORIGINAL.replace("carries", "sells").replace("carry", "sell"): [],
     ESSAY.upper(): [(2, 1.0, False)],
+    ESSAY.title(): [(2, 1.0, False)],
+    ORIGINAL.title(): [(1, 1.0, False)],
+    "What is the Capital of Freedonia?": [(9, 1.0, False)],
+    "What Is The Meaning Of Life?": [],
     " ".join(ESSAY.split()[5:18]): [(2, 13 / 40, False)],
     " ".join(ESSAY.split()[5:17]): [],
     f"{ESSAY} {ORIGINAL} {ESSAY}": [(1, 1.0, False), (2, 1.0, False)],
