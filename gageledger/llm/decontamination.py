@@ -6,6 +6,8 @@ that line up are then checked for slot consistency: where the item repeats a val
 document, and where it does not, the document must not either (Baker's parameterized matching).
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ _COMMON_WORDS = """
 # One reading of a document against one reading of an item.
 _READING = ("doc", "joined", "item", "item_joined", "n_tokens", "width")
 _TITLE_CASE_FORM = 0
+_SLOT_TYPES = ("<name>", "<number>", "<unit>")
+_SEED_TOKENS = 5
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -71,8 +75,8 @@ def benchmark_matches(
     slot was `reparameterised`. It takes `min_tokens` of the item's tokens, or all of a shorter item,
     in shared windows of `window` tokens. Windows with changed slots count only if they have
     `min_words` words besides, and if the values of their alignment correspond one to one to a
-    degree of `min_consistency`. The documents are read once. A filter of at most `broadcast_bytes`
-    sifts their windows, and those that pass are joined to the benchmark's, frequent ones salted.
+    degree of `min_consistency`. The documents are read once. Filters of at most `broadcast_bytes` in
+    all sift their windows, and those that pass are joined to the benchmark's, frequent ones salted.
 
     Texts with slots of several tokens, such as "Mary Ann", "twenty-five" or "km/h", are read both
     token by token and with those joined. The reading that covers most of an item gives its match,
@@ -89,10 +93,10 @@ def benchmark_matches(
         items = materialize(_item_templates(benchmark, window).where(F.col("n_tokens") >= min_words))
         widths = sorted(width for width, in items.select("width").distinct().collect()) or [window]
         templates = _templates(docs.select(document_key(), _tokens(text_or_empty()).alias("tokens")), margin=window - 1)
-        wanted = materialize(_windows(items, min_words).drop("tails"))
+        wanted = materialize(_windows(items, F.lit(0), F.size("marks"), min_words).drop("tails"))
         in_all_widths = templates.withColumn("width", F.explode(F.lit(widths)))
-        sifted = sift(_windows(in_all_widths, min_words).drop("marks"), wanted, broadcast_bytes)
-        offered = materialize(_in_both_readings(sifted).drop("width"))
+        seeded = _seeded_windows(in_all_widths, items, min_words, broadcast_bytes // 2).drop("marks")
+        offered = materialize(_in_both_readings(sift(seeded, wanted, broadcast_bytes // 2)).drop("width"))
         return materialize(_matches(_alignments(_hits(offered, wanted), min_consistency), min_tokens))
 
 
@@ -103,7 +107,7 @@ def _tokens(text: Column) -> Column:
 
 
 def _templates(rows: DataFrame, margin: int | None = None) -> DataFrame:
-    """Replace `tokens` by their lower-case `values` and their `marks`: the value, or the type of those in `slots`."""
+    """Replace `tokens` by their lower-case `values` and their `marks`: the value of a word, or the type of a slot."""
 
     def mark(token: Column, value: Column) -> Column:
         return (
@@ -116,8 +120,7 @@ def _templates(rows: DataFrame, margin: int | None = None) -> DataFrame:
         )
 
     lowered = rows.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-    readings = _readings(lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens"), margin)
-    return readings.withColumn("slots", F.expr("transform(marks, mark -> startswith(mark, '<'))"))
+    return _readings(lowered.withColumn("marks", F.zip_with("tokens", "values", mark)).drop("tokens"), margin)
 
 
 def _readings(templates: DataFrame, margin: int | None) -> DataFrame:
@@ -130,7 +133,7 @@ def _readings(templates: DataFrame, margin: int | None) -> DataFrame:
     marks, values, tails, starts = map(F.col, ("marks", "values", "tails", "starts"))
 
     def goes_on(at: Column) -> Column:
-        return marks[at].eqNullSafe(F.get(marks, at - 1)) & marks[at].startswith("<") & ~values[at].rlike(r"^\p{N}")
+        return marks[at].startswith("<") & marks[at].eqNullSafe(F.get(marks, at - 1)) & ~values[at].rlike(r"^\p{N}")
 
     def value(place: Column) -> Column:
         parts = F.transform(F.sequence(starts[place], starts[place + 1] - 1), lambda at: values[at])
@@ -148,8 +151,10 @@ def _readings(templates: DataFrame, margin: int | None) -> DataFrame:
     slots = F.array_distinct(F.transform(tails, lambda at, earlier: at - earlier - 1))
     stretches = F.transform(F.slice(slots, 1, 1) if margin is None else slots, stretch)
     borders = F.sequence(F.lit(0), F.size(marks))
+    slots_meet = F.concat_ws("", marks).contains("><")
+    suspects = F.when(slots_meet, F.slice(borders, 1, F.size(marks))).otherwise(F.array())
     return _one_row_each(
-        templates.withColumn("tails", F.filter(F.slice(borders, 1, F.size(marks)), goes_on))
+        templates.withColumn("tails", F.filter(suspects, goes_on))
         .withColumn("starts", F.when(F.size(tails) > 0, F.array_except(borders, tails))),
         F.concat(F.array(reading(F.lit(False), F.lit(0), marks, values, tails)), stretches),
         replacing=("marks", "values", "tails", "starts"),
@@ -182,17 +187,37 @@ def _item_templates(benchmark: DataFrame, window: int) -> DataFrame:
     return readings.withColumns({"n_tokens": size, "width": F.least(size, F.lit(window))})
 
 
-def _windows(templates: DataFrame, min_words: int) -> DataFrame:
-    """A row per window of `width` tokens `at` a token, with its own `marks`, `values` and `key`.
+def _places(low: Column, high: Column, step: Column | None = None) -> Column:
+    return F.explode(F.when(low <= high, F.sequence(low, high, step)))
+
+
+def _windows(templates: DataFrame, low: Column, high: Column, min_words: int) -> DataFrame:
+    """A row per window of `width` tokens `at` a place from `low` to `high`, with its `marks`, `values` and `key`.
 
-    Too few words make a key of values. Slices keep the generated loop short, whatever the width.
+    With too few words, the values are part of the key. Slices keep the generated loop short, whatever the width.
     """
-    last = F.size("marks") - F.col("width")
-    placed = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    marks, values, slots = (F.slice(name, F.col("at") + 1, "width") for name in ("marks", "values", "slots"))
-    key = F.xxhash64(F.when(F.size(F.array_remove(slots, True)) >= min_words, marks).otherwise(values))
+    placed = templates.withColumn("at", _places(low, F.least(high, F.size("marks") - F.col("width"))))
+    marks, values = (F.slice(name, F.col("at") + 1, "width") for name in ("marks", "values"))
+    words = reduce(F.array_remove, _SLOT_TYPES, marks)
+    key = F.xxhash64(marks, F.when(F.size(words) < min_words, values))
     at = F.col("first") + F.col("at")
-    return placed.withColumns({"key": key, "marks": marks, "values": values, "at": at}).drop("slots", "first")
+    return placed.withColumns({"key": key, "marks": marks, "values": values, "at": at}).drop("first")
+
+
+def _seeded_windows(templates: DataFrame, items: DataFrame, min_words: int, broadcast_bytes: int) -> DataFrame:
+    """The `_windows` that hold a seed, a few marks in a row, which one of the `items` may have too.
+
+    A document's seeds are so far apart that each window holds exactly one, so no shared window is lost.
+    """
+    length, seed = F.least("width", F.lit(_SEED_TOKENS)), F.col("seed")
+    stride = F.col("width") - length + 1
+
+    def seeds(rows: DataFrame, step: Column | None = None) -> DataFrame:
+        placed = rows.withColumn("seed", _places(F.lit(0), F.size("marks") - length, step))
+        return placed.withColumn("key", F.xxhash64(F.slice("marks", seed + 1, length)))
+
+    found = sift(seeds(templates, stride), seeds(items), broadcast_bytes)
+    return _windows(found, F.greatest(seed - stride + 1, F.lit(0)), seed, min_words).drop("seed")
 
 
 def _hits(offered: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def test_planted_items_and_odd_rows(request, session, broadcast_bytes):
     assert in_any_order(actual) == in_any_order(expected)
 
 
+def test_a_passage_is_found_at_every_offset_and_at_both_ends(spark):
+    prose, passage = Prose(3), " ".join(ESSAY.split()[5:18])
+    texts = [f"{prose.words(before)} {passage} {prose.words(after)}" for before in range(9) for after in range(5)]
+    benchmark = table(spark, "item_id long, text string", [(2, ESSAY)])
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark).collect()
+    assert [list(map(tuple, row.matches)) for row in found] == [[(2, 13 / 40, False)]] * len(texts)
+
+
 def test_clean_rows_stay_unchanged(spark):
     clean = [row for row, matches in zip(planted_rows(), expected_matches()) if not matches]
     kept = drop_contaminated(documents(spark, planted_rows()), table(spark, "item_id long, text string", ITEMS))
