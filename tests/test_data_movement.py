@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
 from gageledger.plans import normalized
 from gageledger.reports.summary import summarize
-from gageledger.schemas import MEASUREMENTS, NORMALIZED, SHEET_ROWS
+from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, SHEET_ROWS
 from gageledger.store import Store
 from tests.odd_data import arrow_table
-from tests.records import sheet_row
+from tests.records import sheet_row, stored
 
 
 @pytest.fixture
@@ -94,3 +94,11 @@ def test_rising_ids_take_less_than_a_byte_each(session, tmp_path):
     })
     Store(session, str(tmp_path)).run(lambda load: {"rows": load.append(MEASUREMENTS, readings).count()})
     assert sum(file.stat().st_size for file in Path(tmp_path).rglob("*.parquet")) < 400_000
+
+
+def test_only_new_events_that_repeat_are_joined_to_their_counts(session, tmp_path, rows, written, capsys):
+    store = Store(session, str(tmp_path / "store"))
+    assert store.run(normalized.import_new_events, rows) == {"found": 200, "rejected": 0, "imported": 150, "known": 50}
+    assert stored(store, CALIBRATIONS, "src_row", "repeats") == [(line, int(line < 50)) for line in range(150)]
+    next(frame for frame in written if {"repeats", "a1"} <= set(frame.columns)).explain()
+    assert "GreaterThan(repeats,0)" in capsys.readouterr().out
