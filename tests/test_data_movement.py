@@ -102,3 +102,11 @@ def test_only_new_events_that_repeat_are_joined_to_their_counts(session, tmp_pat
     assert stored(store, CALIBRATIONS, "src_row", "repeats") == [(line, int(line < 50)) for line in range(150)]
     next(frame for frame in written if {"repeats", "a1"} <= set(frame.columns)).explain()
     assert "GreaterThan(repeats,0)" in capsys.readouterr().out
+
+
+def test_a_micro_batch_shuffles_no_single_readings(session, tmp_path, rows, written, shuffles):
+    store = Store(session, str(tmp_path / "store"))
+    store.run(normalized.import_sheet_rows, rows, load_id="stream", batch=0)
+    assert not any("reading_number" in columns for columns in shuffles(written))
+    assert stored(store, MEASUREMENTS, "value") == [(line,) for line in range(200)]
+    assert len(store.current().read(MEASUREMENTS).inputFiles()) == 1
