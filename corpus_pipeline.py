@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the dataset folder, and works on all that
 the stage before it kept. All but the last return the columns of `documents` and drop any others.
 Texts may be of any length, rows with null or repeated ids are judged by their own text, and an
-empty table stays empty.
+empty table stays empty. The stages that run Python lower the session's limit on Arrow batches.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gageledger.llm.batches import limit_arrow_batches
 from gageledger.llm.decontamination import drop_contaminated
 from gageledger.llm.language_id import fit_language_model, keep_identified
 from gageledger.llm.line_dedup import dedup_lines
@@ -26,6 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null `lang` only keeps a row from being learned from. Repeated rows stay or go together.
     """
+    limit_arrow_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
@@ -39,6 +41,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, of each group of near-duplicates. Null and empty texts form one group."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
@@ -49,6 +52,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in sequences of 1024 tokens. A null or empty text is its end token alone."""
+    limit_arrow_batches(spark)
     return packing_plan(docs)
 
 

@@ -5,6 +5,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_ARROW_BATCH_BYTES = 2**21
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand rows to Python in batches of 2 MB, unless its limit is lower.
+
+    By default a whole split of texts is one batch. That is held several times outside the heap, in
+    the JVM and in Python, and both keep the memory for later tasks.
+    """
+    if not 0 < spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() <= _ARROW_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ all orders up to a limit, that two texts share, divided by the geometric mean of
 (Nyström), with one column of coefficients per language against the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 
 _ROWS_PER_PRODUCT = 128
 _BYTES_PER_PRODUCT = 2**18
+_GRAMS_PER_PRODUCT = 2**11
 # An n-gram is known by the upper bits of its hash. While they are sorted, the lower bits hold the text's row.
 _ROW_BITS = np.uint64(2**16 - 1)
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -153,18 +154,24 @@ def _gram_sets(texts: pa.Array, max_order: int) -> tuple[np.ndarray, np.ndarray]
     return (keys & _ROW_BITS).astype(np.intp), keys & ~_ROW_BITS
 
 
-def _times_presence(texts: pa.Array, max_order: int, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit presence vectors times a `matrix` with a row per known gram, a batch of texts at a time."""
+def _times_presence(
+    texts: pa.Array, max_order: int, grams: np.ndarray, matrix_rows: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The texts' unit presence vectors times a matrix with a row per known gram, a few texts and rows at a time."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_PRODUCT // _ROWS_PER_PRODUCT
-    product = np.zeros((len(texts), matrix.shape[1]))
+    product = np.zeros((len(texts), matrix_rows(np.arange(0)).shape[1]))
     for batch in slices(sizes, _BYTES_PER_PRODUCT):
         rows, found = _gram_sets(texts[batch], max_order)
         places = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
         known = grams[places] == found
         used = np.bincount(places[known], minlength=len(grams)) > 0
-        presence = np.zeros((len(sizes[batch]), used.sum()), np.float32)
-        presence[rows[known], (np.cumsum(used) - 1)[places[known]]] = 1
-        product[batch] = presence @ matrix[used].astype(np.float64) / np.sqrt(np.bincount(rows))[:, None]
+        presence = np.zeros((len(sizes[batch]), used.sum()), bool)
+        presence[rows[known], (np.cumsum(used) - 1)[places[known]]] = True
+        wanted = np.flatnonzero(used)
+        for start in range(0, len(wanted), _GRAMS_PER_PRODUCT):
+            some = slice(start, start + _GRAMS_PER_PRODUCT)
+            product[batch] += presence[:, some].astype(np.float64) @ matrix_rows(wanted[some]).astype(np.float64)
+        product[batch] /= np.sqrt(np.bincount(rows))[:, None]
     return product
 
 
@@ -172,11 +179,15 @@ class _Kernel:
     """The kernel between any texts and the landmarks, whose `presence` has a row per gram."""
 
     def __init__(self, max_order: int, grams: np.ndarray, presence: np.ndarray):
-        self._max_order, self._grams, self._presence = max_order, grams, presence
+        # Every task gets a copy, so the presence is kept as bits.
+        self._max_order, self._grams, self._bits = max_order, grams, np.packbits(presence, axis=1)
         self.scales = 1 / np.sqrt(presence.sum(axis=0))
 
     def against_landmarks(self, texts: pa.Array) -> np.ndarray:
-        return _times_presence(texts, self._max_order, self._grams, self._presence) * self.scales
+        return _times_presence(texts, self._max_order, self._grams, self._presence_rows) * self.scales
+
+    def _presence_rows(self, places: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self._bits[places], axis=1, count=len(self.scales))
 
 
 def _normal_equations(sample: DataFrame, kernel: _Kernel, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +210,7 @@ def _normal_equations(sample: DataFrame, kernel: _Kernel, languages: list[str])
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     winners, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
-        outputs = _times_presence(texts.drop_null(), model.max_order, model.grams, model.weights)
+        outputs = _times_presence(texts.drop_null(), model.max_order, model.grams, lambda places: model.weights[places])
         positive, readable = np.maximum(outputs, 0), texts.is_valid().to_numpy(zero_copy_only=False)
         winners[readable] = outputs.argmax(axis=1)
         scores[readable] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
