@@ -12,6 +12,7 @@ from gageledger.functions.readings import reading
 from gageledger.functions.text import exceeds, or_default, trimmed
 from gageledger.operators.checks import all_broken, any_of, first_broken, where_computed
 from gageledger.operators.ordered import last_per_key, number_lines
+from gageledger.operators.skew import in_even_shares
 from gageledger.schemas import INPUT_ORDER, READINGS, SHEET_LAYOUT, SHEET_STATUS, SNAPSHOT_COLUMNS, TEXT_LIMITS
 
 LIMITED_COLUMNS = tuple(name for name in SHEET_LAYOUT if name in TEXT_LIMITS)
@@ -117,7 +118,8 @@ def snapshot_outcomes(rows: DataFrame) -> DataFrame:
         *INPUT_ORDER, *SNAPSHOT_COLUMNS,
         F.when(refused, F.struct(*INPUT_ORDER, "raw_date", "long_columns")).alias("refusal"),
     )
-    outcomes = last_per_key(judged, ["serial_number", "refusal"], INPUT_ORDER, found=F.count("*"))
+    shares = in_even_shares(judged, "serial_number")
+    outcomes = last_per_key(shares, ["serial_number", "refusal"], INPUT_ORDER, found=F.count("*"))
     return outcomes.withColumns({
         "raw_date": F.col("refusal.raw_date"),
         "reason": F.when(F.isnotnull("refusal"), "too_long"),

@@ -88,3 +88,12 @@ def salt(
     typed = entries.withColumns({key: F.col(key).try_cast(wanted[key]) for key in on if given[key] != wanted[key]})
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     return salted, typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def in_even_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key into tasks of the session's advisory size, cutting hot keys where needed.
+
+    An aggregate that sorts its input then holds one such share at a time, however large the input's splits are.
+    """
+    # Spark cuts no partition that a following aggregate by the same columns could use as it is.
+    return rows.withColumn("_share", F.hash(*keys)).hint("rebalance", "_share").drop("_share")

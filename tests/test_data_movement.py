@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
+from gageledger.operators.sheets import snapshot_outcomes
 from gageledger.plans import normalized
 from gageledger.reports.summary import summarize
 from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, SHEET_ROWS
@@ -110,3 +111,15 @@ def test_a_micro_batch_shuffles_no_single_readings(session, tmp_path, rows, writ
     assert not any("reading_number" in columns for columns in shuffles(written))
     assert stored(store, MEASUREMENTS, "value") == [(line,) for line in range(200)]
     assert len(store.current().read(MEASUREMENTS).inputFiles()) == 1
+
+
+def assert_sorted_in_shares(pick_winners, rows: DataFrame, capsys) -> None:
+    rows.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    winners = pick_winners(rows.withColumn("serial_number", F.expr("left(serial_number, 1)")).repartition(8))
+    assert [(row.serial_number, row.notes) for row in winners.collect()] == [("G", "note 199")]
+    winners.explain()
+    assert "skewed" in capsys.readouterr().out
+
+
+def test_the_flat_sync_sorts_even_one_serial_in_bounded_shares(rows, capsys):
+    assert_sorted_in_shares(snapshot_outcomes, rows, capsys)
