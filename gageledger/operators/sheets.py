@@ -139,4 +139,4 @@ def snapshot_rejects(rows: DataFrame) -> DataFrame:
 def winning_rows(rows: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS[1:], **totals: Column) -> DataFrame:
     """Per serial, the position and `columns` of the last raw sheet row that the flat table accepts."""
     accepted = snapshot_valid(rows).select("serial_number", *INPUT_ORDER, *columns)
-    return last_per_key(accepted, ["serial_number"], INPUT_ORDER, **totals)
+    return last_per_key(in_even_shares(accepted, "serial_number"), ["serial_number"], INPUT_ORDER, **totals)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
-from gageledger.operators.sheets import snapshot_outcomes
+from gageledger.operators.sheets import snapshot_outcomes, winning_rows
 from gageledger.plans import normalized
 from gageledger.reports.summary import summarize
 from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, SHEET_ROWS
@@ -123,3 +123,7 @@ def assert_sorted_in_shares(pick_winners, rows: DataFrame, capsys) -> None:
 
 def test_the_flat_sync_sorts_even_one_serial_in_bounded_shares(rows, capsys):
     assert_sorted_in_shares(snapshot_outcomes, rows, capsys)
+
+
+def test_its_dry_run_sorts_even_one_serial_in_bounded_shares(rows, capsys):
+    assert_sorted_in_shares(winning_rows, rows, capsys)
