@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gageledger.functions.text import is_failed
 from gageledger.operators.ordered import Timeline, last_per_key
+from gageledger.runtime import materialize, short_splits
 from gageledger.schemas import INTERVAL_DAYS
 
 # A gage's history runs by date, and by id within a day. When it was entered plays no role.
@@ -42,6 +43,8 @@ def history_totals(calibrations: DataFrame, measurements: DataFrame, by: str, **
 def gage_totals(gages: DataFrame, calibrations: DataFrame, measurements: DataFrame, **counts: Column) -> DataFrame:
     """Every gage with its `history_totals`; the counts are 0 for one that was never calibrated."""
     totals = history_totals(calibrations, measurements, "gage_id", **counts).withColumnRenamed("gage_id", "id")
+    with short_splits(totals.sparkSession):
+        totals = materialize(totals)
     return gages.join(totals, "id", "left").fillna(0, ["calibrations", "measurements", *counts])
 
 

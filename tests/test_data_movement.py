@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
 from gageledger.operators.sheets import snapshot_outcomes, winning_rows
 from gageledger.plans import normalized
+from gageledger.reports.history import gage_totals
 from gageledger.reports.summary import summarize
 from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, SHEET_ROWS
 from gageledger.store import Store
@@ -127,3 +128,23 @@ def test_the_flat_sync_sorts_even_one_serial_in_bounded_shares(rows, capsys):
 
 def test_its_dry_run_sorts_even_one_serial_in_bounded_shares(rows, capsys):
     assert_sorted_in_shares(winning_rows, rows, capsys)
+
+
+def test_gages_and_their_totals_are_aggregated_from_short_splits(session, tmp_path, rows, monkeypatch):
+    setting, frame_type, splits = "spark.sql.files.maxPartitionBytes", type(rows), {}
+    writer_of = frame_type.write.fget
+
+    def write(frame):
+        if frame.sparkSession is session:
+            for name in frame.columns:
+                splits.setdefault(name, int(session.conf.get(setting)))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    session.conf.set(setting, str(2**30))
+    store = Store(session, str(tmp_path / "store"))
+    store.run(normalized.import_sheet_rows, rows)
+    totals = gage_totals(*map(store.current().read, NORMALIZED))
+    assert sorted(row.measurements for row in totals.collect()) == [1] * 100 + [2] * 50
+    assert splits["created_at"] == splits["value_sum"] == 16 * 2**20
+    assert session.conf.get(setting) == str(2**30)
