@@ -21,12 +21,17 @@ def lookup_numbers(rows: DataFrame, entries: DataFrame, on: Sequence[str], *, sp
     share a fingerprint, are the rows shuffled. A key of one long is its own fingerprint. Other keys
     are hashed, so each one that is not null must have an entry, with the same column types.
     """
+
+    def shuffled() -> DataFrame:
+        # A merge join would also sort the wide rows.
+        return lookup(rows, entries.hint("shuffle_hash"), on, spread_by=spread_by)
+
     if will_broadcast(entries):
         return rows.join(entries, list(on))
     numbers, count = [name for name in entries.columns if name not in on], entries.count()
     most_bytes = int(rows.sparkSession.conf.get(DIRECTORY_BYTES_SETTING, str(_DEFAULT_DIRECTORY_BYTES)))
     if not 0 < 8 * (1 + len(numbers)) * count <= most_bytes:
-        return lookup(rows, entries, on, spread_by=spread_by)
+        return shuffled()
 
     is_one_long = [kind for name, kind in entries.dtypes if name in on] == ["bigint"]
     fingerprint = F.col(on[0]) if is_one_long else F.xxhash64(*on)
@@ -39,7 +44,7 @@ def lookup_numbers(rows: DataFrame, entries: DataFrame, on: Sequence[str], *, sp
     )
     pages = materialize(pages)
     if totals()["clashes"]:
-        return lookup(rows, entries, on, spread_by=spread_by)
+        return shuffled()
 
     paged = rows.dropna(subset=list(on)).join(F.broadcast(pages), page == F.col("_page"))
     found = paged.withColumn("_slot", F.array_position("_key", fingerprint).cast("int") - 1).where("_slot >= 0")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
 from gageledger.operators.sheets import snapshot_outcomes, winning_rows
-from gageledger.plans import normalized
+from gageledger.plans import lifecycle, normalized
 from gageledger.reports.history import gage_totals
 from gageledger.reports.summary import summarize
-from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, SHEET_ROWS
+from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, PAYLOADS, SHEET_ROWS, SUMMARY
 from gageledger.store import Store
 from tests.odd_data import arrow_table
-from tests.records import sheet_row, stored
+from tests.records import event, payload, sheet_row, stored
 
 
 @pytest.fixture
@@ -148,3 +148,13 @@ def test_gages_and_their_totals_are_aggregated_from_short_splits(session, tmp_pa
     assert sorted(row.measurements for row in totals.collect()) == [1] * 100 + [2] * 50
     assert splits["created_at"] == splits["value_sum"] == 16 * 2**20
     assert session.conf.get(setting) == str(2**30)
+
+
+def test_a_rebuild_with_no_room_to_broadcast_moves_no_summary_rows(session, tmp_path, rows, written, shuffles):
+    session.conf.set(DIRECTORY_BYTES_SETTING, "0")
+    payloads = session.createDataFrame(arrow_table(PAYLOADS, [payload(1, "P", event(A=["200"]))]), PAYLOADS.schema)
+    store = Store(session, str(tmp_path / "store"))
+    store.run(lifecycle.rebuild_store, rows, payloads)
+    assert not any({"calibration_id", "manufacturer"} <= columns for columns in shuffles(written))
+    expected = [(line, f"G{line % 150}") for line in range(200)] + [(200, "P")]
+    assert stored(store, SUMMARY, "a1", "serial_number") == expected
