@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
+from gageledger.operators.queries import upsert_snapshot
 from gageledger.operators.sheets import snapshot_outcomes, winning_rows
 from gageledger.plans import lifecycle, normalized
 from gageledger.reports.history import gage_totals
@@ -158,3 +159,8 @@ def test_a_rebuild_with_no_room_to_broadcast_moves_no_summary_rows(session, tmp_
     assert not any({"calibration_id", "manufacturer"} <= columns for columns in shuffles(written))
     expected = [(line, f"G{line % 150}") for line in range(200)] + [(200, "P")]
     assert stored(store, SUMMARY, "a1", "serial_number") == expected
+
+
+def test_the_flat_upsert_deals_out_its_rows_before_it_sorts_them(session, datasets, written, shuffles):
+    upsert_snapshot(session, datasets["odd"])
+    assert any("notes" in columns for columns in shuffles(written, "REBALANCE"))
