@@ -12,7 +12,7 @@ from gageledger.functions.readings import reading, reading_or_zero
 from gageledger.functions.trials import trial_nominal, trial_number
 from gageledger.operators import checks, headers, merge, ordered, payloads, reshape, sheets, trials
 from gageledger.operators.skew import lookup
-from gageledger.runtime import materialize, spread
+from gageledger.runtime import materialize, small_shares, spread
 from gageledger.schemas import (
     ATTRIBUTES,
     CALIBRATIONS,
@@ -168,7 +168,8 @@ def upsert_gages(spark: SparkSession, dataset: str) -> DataFrame:
 def upsert_snapshot(spark: SparkSession, dataset: str) -> DataFrame:
     """The flat table as the sheet rows would leave it. New rows get an id, and all written rows the load time."""
     stored = read_table(spark, dataset, SNAPSHOT)
-    outcomes, _ = ordered.number_rows(sheets.snapshot_outcomes(read_sheet_rows(spark, dataset)))
+    with small_shares(spark):
+        outcomes, _ = ordered.number_rows(sheets.snapshot_outcomes(read_sheet_rows(spark, dataset)))
     incoming = merge.incoming_flat_rows(outcomes, _last_id(stored), timestamp_literal(LOAD_TIME))
     return merge.overlay(stored, merge.upserted_serials(stored, incoming.drop(*INPUT_ORDER)))
 

@@ -9,7 +9,7 @@ from gageledger.functions.text import is_filled
 from gageledger.operators.checks import all_broken
 from gageledger.operators.sheets import winning_rows
 from gageledger.reports.history import latest_calibrations
-from gageledger.runtime import materialize
+from gageledger.runtime import materialize, small_shares
 from gageledger.schemas import (
     CHECKPOINTS,
     EVENT_FIELDS,
@@ -107,9 +107,10 @@ def preview_snapshot_changes(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     """A dry run of the flat sync: every stored value that it would overwrite or erase."""
     stored = snapshot.select("serial_number", F.struct(*_VALUES).alias("old"))
     pairs = ", ".join(f"'{name}', STRING(old.{name}), STRING({name})" for name in _VALUES)
+    with small_shares(rows.sparkSession):
+        winners = materialize(winning_rows(rows))
     return (
-        winning_rows(rows)
-        .join(stored, "serial_number")
+        winners.join(stored, "serial_number")
         .selectExpr(
             "serial_number", f"stack({len(_VALUES)}, {pairs}) AS (column_name, old_value, new_value)", *INPUT_ORDER
         )
@@ -119,7 +120,8 @@ def preview_snapshot_changes(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def stale_overwrites(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The serials that the flat sync would leave with an older date, or none, because input order wins."""
-    winners = winning_rows(rows, ["date_calibrated"], newest_incoming=F.max("date_calibrated"))
+    with small_shares(rows.sparkSession):
+        winners = materialize(winning_rows(rows, ["date_calibrated"], newest_incoming=F.max("date_calibrated")))
     return (
         winners.join(snapshot.selectExpr("serial_number", "date_calibrated AS stored_date"), "serial_number", "left")
         .selectExpr(

@@ -1,19 +1,23 @@
 """How much the loads shuffle, write and hold in one task, on made-up tables that Spark may not broadcast."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gageledger.catalog import QUERIES
 from gageledger.operators.directory import DIRECTORY_BYTES_SETTING, lookup_numbers
 from gageledger.operators.queries import upsert_snapshot
 from gageledger.operators.sheets import snapshot_outcomes, winning_rows
+from gageledger.operators.skew import in_even_shares
 from gageledger.plans import lifecycle, normalized
 from gageledger.reports.history import gage_totals
 from gageledger.reports.summary import summarize
-from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, PAYLOADS, SHEET_ROWS, SUMMARY
+from gageledger.runtime import observed, small_shares
+from gageledger.schemas import CALIBRATIONS, MEASUREMENTS, NORMALIZED, PAYLOADS, SHEET_ROWS, SNAPSHOT, SUMMARY
 from gageledger.store import Store
 from tests.odd_data import arrow_table
 from tests.records import event, payload, sheet_row, stored
@@ -164,3 +168,55 @@ def test_a_rebuild_with_no_room_to_broadcast_moves_no_summary_rows(session, tmp_
 def test_the_flat_upsert_deals_out_its_rows_before_it_sorts_them(session, datasets, written, shuffles):
     upsert_snapshot(session, datasets["odd"])
     assert any("notes" in columns for columns in shuffles(written, "REBALANCE"))
+
+
+@pytest.fixture(scope="module")
+def one_gage_backlog(spark, frame, tmp_path_factory) -> str:
+    """One file with 3,000 rows of one serial. Made-up sheet names that do not compress bring it to 48 MB."""
+    folder = tmp_path_factory.mktemp("backlog")
+    noise = "array_join(transform(sequence(1, 125), part -> sha2(concat(id, '/', part), 512)), '')"
+    lines = spark.range(3000).selectExpr(f"lpad(id, 4, '0') || {noise} AS src_file", "STRING(id) AS notes")
+    backlog = lines.crossJoin(frame(SHEET_ROWS, [sheet_row(1, "G")]).drop(*lines.columns))
+    backlog.coalesce(1).write.option("parquet.block.size", 2**20).parquet(str(folder / f"{SHEET_ROWS.name}.parquet"))
+    flat_row = {"id": 7, "serial_number": "G", "date_calibrated": date(2099, 1, 1)}
+    frame(SNAPSHOT, [flat_row]).write.parquet(str(folder / f"{SNAPSHOT.name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["upsert_snapshot", "sync_snapshot", "preview_snapshot_changes", "stale_overwrites"])
+def test_no_task_sorts_a_long_split_of_one_serial_whole(session, one_gage_backlog, monkeypatch, name):
+    tallies = []
+
+    def counted_shares(rows, *keys):
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        shares, tally = observed(in_even_shares(rows, *keys), rows=F.count("*"), most=F.max(place_in_task + 1))
+        tallies.append(tally)
+        return shares
+
+    monkeypatch.setattr("gageledger.operators.sheets.in_even_shares", counted_shares)
+    # As with a large table, Spark has no idle cores to shorten the splits for.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    result = QUERIES[name](session, one_gage_backlog)
+    winner = "notes" if "notes" in result.columns else "left(src_file, 4)"
+    assert set(result.selectExpr(winner).collect()) == {("2999",)}
+    [tally] = tallies
+    assert tally()["rows"] == 3000
+    assert tally()["most"] < 1500
+
+
+@pytest.mark.parametrize(("given", "used"), [("1g", 16 * 2**20), ("1k", 2**10)])
+def test_small_shares_only_lower_the_share_size_and_put_it_back_after_a_failure(session, given, used):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(setting, given)
+    with pytest.raises(InterruptedError), small_shares(session):
+        assert session.conf.get(setting) == str(used)
+        raise InterruptedError
+    assert session.conf.get(setting) == given
+
+
+def test_the_dry_run_picks_its_winners_without_the_readings(session, datasets, written, capsys):
+    QUERIES["preview_snapshot_changes"](session, datasets["odd"])
+    [winners] = written
+    winners.explain("formatted")
+    [read] = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
+    assert "notes:" in read and not re.search(r"\b[abc][123]:", read)
